@@ -13,7 +13,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from clickmart.sources import fs
 
@@ -71,8 +72,17 @@ def export_csv(df: DataFrame, dest: str, single_file: bool = False) -> str:
     return dest
 
 
+# The reader maps an unquoted empty field to null. A quoted empty field would
+# map to null as well, so it is read as this marker and turned back into "".
+_EMPTY_MARKER = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by ``export_csv`` back with the given types."""
-    options = dict(CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST",
+    options = dict(CSV_OPTIONS, emptyValue=_EMPTY_MARKER, multiLine="true", mode="FAILFAST",
                    enforceSchema="false")
-    return spark.read.schema(schema).options(**options).csv(path)
+    raw = spark.read.schema(schema).options(**options).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields])
