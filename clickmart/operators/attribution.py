@@ -52,6 +52,16 @@ def paid_sessions(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
                                                         "medium", "campaign"))
 
 
+def latest_paid_visit_for_attribution(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The latest paid visit of each identified visitor.
+
+    A visit without a visitor id belongs to nobody. Dropping it before the
+    ranking also makes both uses of this frame in ``attribute_visits`` the
+    same plan, so Spark shuffles the visit log once and reuses the exchange.
+    """
+    return latest_visit(paid_sessions(sessions, rules).where(F.col("visitor_id").isNotNull()))
+
+
 def latest_visit(paid: DataFrame) -> DataFrame:
     """One row per visitor: the best visit under ``visit_order``."""
     ranked = paid.select(*VISIT_COLUMNS).withColumn(
@@ -116,7 +126,7 @@ def attribute_visits(visits: DataFrame, leads: DataFrame) -> DataFrame:
 def attribute_last_paid_click(sessions: DataFrame, leads: DataFrame,
                               rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The attributed-visitor table: one row per visitor with a paid visit."""
-    return attribute_visits(latest_paid_visit(sessions, rules), leads)
+    return attribute_visits(latest_paid_visit_for_attribution(sessions, rules), leads)
 
 
 def top_visitors_by_amount(attributed: DataFrame, n: int = 10) -> DataFrame:
