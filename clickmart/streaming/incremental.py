@@ -84,9 +84,9 @@ class SnapshotStore:
         fs.write_marker(self.spark, f"{self.root}/commits/{version}", str(version))
 
 
-ATTRIBUTION_TABLES = {"visits": VISITS_STATE, "leads": LEADS_STATE, "target": ATTRIBUTION}
-MART_TABLES = {**ATTRIBUTION_TABLES, "costs": COSTS_STATE, "mart": MART, "touched": StructType(
-    [StructField("visitor_id", StringType())])}
+ATTRIBUTION_TABLES = {"batch_visits": VISITS_STATE, "visits": VISITS_STATE, "leads": LEADS_STATE,
+                      "target": ATTRIBUTION}
+MART_TABLES = {**ATTRIBUTION_TABLES, "costs": COSTS_STATE, "mart": MART}
 
 
 def _advance_attribution(store: SnapshotStore, prev: int | None, version: int,
@@ -96,12 +96,10 @@ def _advance_attribution(store: SnapshotStore, prev: int | None, version: int,
     Returns the new target and the visitors the batch touched, both read back
     from the snapshot.
     """
-    batch_visits = latest_visit(paid_sessions(sessions, rules))
+    batch_visits = store.put(version, "batch_visits", latest_visit(paid_sessions(sessions, rules)))
     batch_leads = leads.where(F.col("visitor_id").isNotNull()).select(*LEADS_STATE.fieldNames())
     ids = [f.select("visitor_id") for f in (batch_visits, batch_leads)]
     touched = reduce(DataFrame.unionByName, ids).where(F.col("visitor_id").isNotNull()).distinct()
-    if "touched" in store.tables:
-        touched = store.put(version, "touched", touched)
 
     visits = store.put(version, "visits",
                        latest_visit(store.read(prev, "visits").unionByName(batch_visits)))
