@@ -42,26 +42,35 @@ def daily_lead_outcomes(leads: DataFrame, rules: Rules = DEFAULT_RULES,
     return leads.groupBy(to_day("created_at").alias("visit_date")).agg(*aggs)
 
 
+def join_daily_visits_leads(visits: DataFrame, leads: DataFrame) -> DataFrame:
+    """Daily visits with the same day's lead count.
+
+    A day without leads keeps a null count (not 0); a day without visits is
+    absent; the null-date visit row matches nothing.
+    """
+    return visits.join(leads, "visit_date", "left").select("visit_date", "visits_count", "leads_count")
+
+
 def click_to_lead_conversion(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Leads created per day over visits that day, in percent.
 
-    Visits and leads are not matched, so the rate can exceed 100. A day
-    without leads keeps null (not 0); a day without visits is absent.
+    Visits and leads are not matched, so the rate can exceed 100.
     """
-    visits = daily_visits(sessions)
-    created = daily_leads(leads).where(F.col("visit_date").isNotNull())
-    joined = visits.join(created, "visit_date", "left")
-    return joined.select("visit_date", "visits_count", "leads_count",
-                         percent("leads_count", "visits_count").alias("cr"))
+    joined = join_daily_visits_leads(daily_visits(sessions), daily_leads(leads))
+    return joined.withColumn("cr", percent("leads_count", "visits_count"))
+
+
+def order_by_day(series: DataFrame, key: str = "visit_date", *then: str) -> DataFrame:
+    """A chart series in ascending day order (unknown day last), then ``then`` keys."""
+    return series.orderBy(F.col(key).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in then])
 
 
 def lead_to_payment_conversion(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Successful sales over leads per creation day, in percent, ordered by day."""
     outcomes = daily_lead_outcomes(leads, rules, with_any_rule=False)
-    return outcomes.select(
+    return order_by_day(outcomes.select(
         "visit_date", "leads_count", "purchases_count",
-        percent("purchases_count", "leads_count").alias("leads_to_payment_cr"),
-    ).orderBy(F.col("visit_date").asc_nulls_last())
+        percent("purchases_count", "leads_count").alias("leads_to_payment_cr")))
 
 
 def campaign_funnel_counts(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -44,9 +44,9 @@ def daily_total_spend(ads: DataFrame) -> DataFrame:
 
 def channel_spend_daily(ads: DataFrame) -> DataFrame:
     """Spend per source per day, ordered by day then source."""
-    return (ads.groupBy("utm_source", F.col("campaign_date").alias("visit_date"))
-            .agg(F.sum("daily_spent").alias("cost"))
-            .orderBy(F.col("visit_date").asc_nulls_last(), F.col("utm_source").asc_nulls_last()))
+    daily = ads.groupBy("utm_source", F.col("campaign_date").alias("visit_date")).agg(
+        F.sum("daily_spent").alias("cost"))
+    return daily.orderBy(F.col("visit_date").asc_nulls_last(), F.col("utm_source").asc_nulls_last())
 
 
 def channel_spend_monthly(ads: DataFrame) -> DataFrame:
