@@ -1,9 +1,10 @@
-"""Last-paid-click attribution.
+"""Last-paid-click attribution, and first-paid-click for comparison.
 
 Each visitor who has a paid visit is credited to the latest of those visits,
 and that visit receives at most one of the visitor's leads created at or after
 it. Attribution is per visitor, not per lead: a later paid click takes the
-credit even when only an earlier click preceded the lead.
+credit even when only an earlier click preceded the lead. The first-click
+model applies the same rule to the visitor's earliest paid visit instead.
 
 Plan shape: the latest visit is picked before any join (a ``row_number``
 window that Spark pre-limits per map partition, so a visitor with a huge
@@ -39,6 +40,18 @@ def visit_order() -> list:
     ]
 
 
+def first_visit_order() -> list:
+    """Order of visits for first-click credit, best first: earliest time (an
+    unknown time counts as latest, so it wins only when no visit has a time),
+    then channel labels ascending."""
+    return [
+        F.col("visit_date").asc_nulls_last(),
+        F.col("utm_source").asc_nulls_last(),
+        F.col("utm_medium").asc_nulls_last(),
+        F.col("utm_campaign").asc_nulls_last(),
+    ]
+
+
 def project_utm(sessions: DataFrame) -> DataFrame:
     """Name the channel columns as the spend exports do."""
     return sessions.withColumnsRenamed(
@@ -62,13 +75,24 @@ def latest_paid_visit_for_attribution(sessions: DataFrame, rules: Rules = DEFAUL
     return latest_visit(paid_sessions(sessions, rules).where(F.col("visitor_id").isNotNull()))
 
 
-def latest_visit(paid: DataFrame) -> DataFrame:
-    """One row per visitor: the best visit under ``visit_order``."""
+def first_paid_visit_for_attribution(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The earliest paid visit of each identified visitor."""
+    return best_visit(paid_sessions(sessions, rules).where(F.col("visitor_id").isNotNull()),
+                      first_visit_order())
+
+
+def best_visit(paid: DataFrame, order: list) -> DataFrame:
+    """One row per visitor: the first visit under ``order``."""
     ranked = paid.select(*VISIT_COLUMNS).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("visitor_id").orderBy(*visit_order())))
+        "_rank", F.row_number().over(Window.partitionBy("visitor_id").orderBy(*order)))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_visit(paid: DataFrame) -> DataFrame:
+    """One row per visitor: the best visit under ``visit_order``."""
+    return best_visit(paid, visit_order())
+
+
 def latest_paid_visit(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return latest_visit(paid_sessions(sessions, rules))
 
@@ -129,6 +153,13 @@ def attribute_last_paid_click(sessions: DataFrame, leads: DataFrame,
     return attribute_visits(latest_paid_visit_for_attribution(sessions, rules), leads)
 
 
+def attribute_first_paid_click(sessions: DataFrame, leads: DataFrame,
+                               rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per visitor with a paid visit, credited to the earliest paid
+    visit and the first lead at or after it."""
+    return attribute_visits(first_paid_visit_for_attribution(sessions, rules), leads)
+
+
 def top_visitors_by_amount(attributed: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` attributed visitors with the largest deals, in report order."""
     order = [

@@ -1,11 +1,14 @@
 """Views over the campaign mart: unit economics, rollups and running totals.
 
 The mart has one row per day and utm triple, so everything here works on a
-small, already aggregated table.
+small, already aggregated table. The payback report works on the same grain,
+from the funnel counts and the full spend rather than the mart's cost.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from clickmart.functions.metrics import (
 )
 from clickmart.functions.predicates import week_start
 from clickmart.operators.funnel import converting_campaign_days
-from clickmart.sources.schemas import UTM
+from clickmart.sources.schemas import MART_KEY, UTM
 
 COUNT_SUMS = ["visitors_count", "leads_count", "purchases_count", "revenue"]
 
@@ -56,6 +59,61 @@ def source_unit_economics(mart: DataFrame) -> DataFrame:
         metric_roi("revenue", "total_cost").alias("roi"))
 
 
+def source_daily_roi(mart: DataFrame) -> DataFrame:
+    """Funnel, cost, ROI and cost per paying user per day and utm_source."""
+    totals = _sum_counts(mart, ["visit_date", "utm_source"])
+    return totals.select(
+        "visit_date", "utm_source", *COUNT_SUMS, "total_cost",
+        metric_roi("revenue", "total_cost").alias("roi"),
+        metric_cppu("total_cost", "purchases_count").alias("cppu"))
+
+
+def campaign_payback_days(funnel_counts: DataFrame, costs: DataFrame) -> DataFrame:
+    """Days from each campaign's first spend until its revenue covers its cost.
+
+    The daily series of a utm triple joins attributed revenue (on the click
+    day) with all of its spend, including days without attributed visitors, so
+    no cost is left out. Running sums go over days in order; the payback day
+    is the first day on or after the first day with spend where cumulative
+    revenue reaches cumulative cost. ``payback_date`` and ``payback_days`` are
+    null for a campaign that has not paid back. Only triples with spend above
+    zero appear. A row with an unknown day or label cannot be placed on a
+    campaign's timeline and is left out of the series.
+    """
+    # A null key matches nothing in the full join, so such rows come out
+    # unmatched and are dropped after it. Filtering there rather than on the
+    # inputs keeps the attribution plan identical to the mart's, so Spark can
+    # reuse its visit-log exchange.
+    placed = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in MART_KEY])
+    zero = F.lit(0).cast("bigint")
+    daily = funnel_counts.select(*MART_KEY, "revenue").join(
+        costs.select(*MART_KEY, "total_cost"), MART_KEY, "full").where(placed).select(
+        *MART_KEY,
+        F.coalesce("revenue", zero).alias("revenue"),
+        F.coalesce("total_cost", zero).alias("cost"))
+    campaign = Window.partitionBy(*UTM)
+    running = campaign.orderBy("visit_date").rowsBetween(Window.unboundedPreceding,
+                                                         Window.currentRow)
+    series = daily.select(
+        *MART_KEY, "revenue", "cost",
+        F.sum("revenue").over(running).alias("cumulative_revenue"),
+        F.sum("cost").over(running).alias("cumulative_cost"),
+        F.min(F.when(F.col("cost") > 0, F.col("visit_date"))).over(campaign)
+        .alias("first_spend_date"))
+    covered = ((F.col("visit_date") >= F.col("first_spend_date"))
+               & (F.col("cumulative_cost") > 0)
+               & (F.col("cumulative_revenue") >= F.col("cumulative_cost")))
+    per_campaign = series.groupBy(*UTM).agg(
+        F.min("first_spend_date").alias("first_spend_date"),
+        F.min(F.when(covered, F.col("visit_date"))).alias("payback_date"),
+        F.sum("cost").alias("total_cost"),
+        F.sum("revenue").alias("total_revenue"))
+    return per_campaign.where(F.col("first_spend_date").isNotNull()).select(
+        *UTM, "first_spend_date", "payback_date",
+        F.datediff("payback_date", "first_spend_date").alias("payback_days"),
+        "total_cost", "total_revenue")
+
+
 def weekly_campaign_funnel(mart: DataFrame) -> DataFrame:
     """The mart rolled up to Monday-started weeks."""
     totals = _sum_counts(mart, [week_start("visit_date").alias("week_start"), *UTM])

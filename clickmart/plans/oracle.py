@@ -41,7 +41,7 @@ PAID_CTE = """paid AS (
     WHERE medium IS NOT NULL AND medium <> 'organic'
 )"""
 
-ATTRIBUTED_CTE = PAID_CTE + """, attributed AS (
+ATTRIBUTION_TEMPLATE = """{name} AS (
     SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign, lead_id, created_at,
            amount, closing_reason, status_id, learning_format
     FROM (
@@ -49,7 +49,7 @@ ATTRIBUTED_CTE = PAID_CTE + """, attributed AS (
                l.learning_format,
                row_number() OVER (
                    PARTITION BY p.visitor_id
-                   ORDER BY p.visit_date DESC NULLS FIRST, p.utm_source ASC NULLS LAST,
+                   ORDER BY p.visit_date {visit_order}, p.utm_source ASC NULLS LAST,
                             p.utm_medium ASC NULLS LAST, p.utm_campaign ASC NULLS LAST,
                             l.created_at ASC NULLS LAST, l.lead_id ASC NULLS LAST,
                             l.amount ASC NULLS LAST, l.closing_reason ASC NULLS LAST,
@@ -62,6 +62,14 @@ ATTRIBUTED_CTE = PAID_CTE + """, attributed AS (
     WHERE rn = 1
 )"""
 
+# Last-click credit: latest visit first, an unknown time counting as latest.
+ATTRIBUTED_CTE = PAID_CTE + ", " + ATTRIBUTION_TEMPLATE.format(
+    name="attributed", visit_order="DESC NULLS FIRST")
+
+# First-click credit: earliest visit first, an unknown time still counting as latest.
+FIRST_ATTRIBUTED_CTE = PAID_CTE + ", " + ATTRIBUTION_TEMPLATE.format(
+    name="first_attributed", visit_order="ASC NULLS LAST")
+
 ADS_CTE = """ads AS (
     SELECT campaign_date, utm_source, utm_medium, utm_campaign, daily_spent FROM vk_ads
     UNION ALL
@@ -150,6 +158,9 @@ UNIT_METRICS_INTEGER = ",\n       ".join([
 LAST_PAID_CLICK_ATTRIBUTION_SQL = f"""WITH {ATTRIBUTED_CTE}
 SELECT * FROM attributed"""
 
+FIRST_PAID_CLICK_ATTRIBUTION_SQL = f"""WITH {FIRST_ATTRIBUTED_CTE}
+SELECT * FROM first_attributed"""
+
 LAST_PAID_CLICK_TOP10_SQL = f"""WITH {ATTRIBUTED_CTE}
 SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign, lead_id, created_at, amount,
        closing_reason, status_id
@@ -307,6 +318,64 @@ SELECT *,
        {_ratio('(CAST(revenue AS HUGEINT) - total_cost) * 100', 'total_cost')} AS roi
 FROM totals"""
 
+SOURCE_DAILY_ROI_SQL = f"""WITH {MART_CTE}, totals AS (
+    SELECT visit_date, utm_source,
+           {_SUMS}
+    FROM mart
+    GROUP BY 1, 2
+)
+SELECT *,
+       {_ratio('(CAST(revenue AS HUGEINT) - total_cost) * 100', 'total_cost')} AS roi,
+       {_ratio('total_cost', 'purchases_count')} AS cppu
+FROM totals"""
+
+_KNOWN_KEY = ("visit_date IS NOT NULL AND utm_source IS NOT NULL AND utm_medium IS NOT NULL "
+              "AND utm_campaign IS NOT NULL")
+_SAME_TRIPLE = ("{a}.utm_source = {b}.utm_source AND {a}.utm_medium = {b}.utm_medium "
+                "AND {a}.utm_campaign = {b}.utm_campaign")
+
+# Payback written as a self-join: the running sums of a day are the sums over
+# all days of the same triple up to it.
+CAMPAIGN_PAYBACK_DAYS_SQL = f"""WITH {ATTRIBUTED_CTE}, {COSTS_CTE}, {FUNNEL_CTE}, daily AS (
+    SELECT COALESCE(f.visit_date, c.visit_date) AS visit_date,
+           COALESCE(f.utm_source, c.utm_source) AS utm_source,
+           COALESCE(f.utm_medium, c.utm_medium) AS utm_medium,
+           COALESCE(f.utm_campaign, c.utm_campaign) AS utm_campaign,
+           COALESCE(f.revenue, 0) AS revenue, COALESCE(c.total_cost, 0) AS cost
+    FROM (SELECT * FROM funnel WHERE {_KNOWN_KEY}) AS f
+    FULL JOIN (SELECT * FROM costs WHERE {_KNOWN_KEY}) AS c
+        ON f.visit_date = c.visit_date AND {_SAME_TRIPLE.format(a="f", b="c")}
+), first_spend AS (
+    SELECT utm_source, utm_medium, utm_campaign, MIN(visit_date) AS first_spend_date
+    FROM daily
+    WHERE cost > 0
+    GROUP BY 1, 2, 3
+), cumulative AS (
+    SELECT a.utm_source, a.utm_medium, a.utm_campaign, a.visit_date,
+           SUM(b.revenue) AS cumulative_revenue, SUM(b.cost) AS cumulative_cost
+    FROM daily AS a
+    JOIN daily AS b ON {_SAME_TRIPLE.format(a="a", b="b")} AND b.visit_date <= a.visit_date
+    GROUP BY 1, 2, 3, 4
+), payback AS (
+    SELECT c.utm_source, c.utm_medium, c.utm_campaign, MIN(c.visit_date) AS payback_date
+    FROM cumulative AS c
+    JOIN first_spend AS s ON {_SAME_TRIPLE.format(a="c", b="s")}
+    WHERE c.visit_date >= s.first_spend_date AND c.cumulative_cost > 0
+      AND c.cumulative_revenue >= c.cumulative_cost
+    GROUP BY 1, 2, 3
+), totals AS (
+    SELECT utm_source, utm_medium, utm_campaign, SUM(cost) AS total_cost,
+           SUM(revenue) AS total_revenue
+    FROM daily
+    GROUP BY 1, 2, 3
+)
+SELECT s.utm_source, s.utm_medium, s.utm_campaign, s.first_spend_date, p.payback_date,
+       CAST(p.payback_date - s.first_spend_date AS INTEGER) AS payback_days,
+       CAST(t.total_cost AS BIGINT) AS total_cost, CAST(t.total_revenue AS BIGINT) AS total_revenue
+FROM first_spend AS s
+JOIN totals AS t ON {_SAME_TRIPLE.format(a="s", b="t")}
+LEFT JOIN payback AS p ON {_SAME_TRIPLE.format(a="s", b="p")}"""
+
 WEEKLY_CAMPAIGN_FUNNEL_SQL = f"""WITH {MART_CTE}
 SELECT CAST(date_trunc('week', visit_date) AS DATE) AS week_start, utm_source, utm_medium,
        utm_campaign,
@@ -560,6 +629,7 @@ def oracle_queries() -> dict[str, str]:
     return {
         "last_paid_click_attribution": LAST_PAID_CLICK_ATTRIBUTION_SQL,
         "last_paid_click_top10": LAST_PAID_CLICK_TOP10_SQL,
+        "first_paid_click_attribution": FIRST_PAID_CLICK_ATTRIBUTION_SQL,
         "latest_paid_visit_per_visitor": LATEST_PAID_VISIT_PER_VISITOR_SQL,
         "sessions_leads_range_join": SESSIONS_LEADS_RANGE_JOIN_SQL,
         "paid_sessions": PAID_SESSIONS_SQL,
@@ -580,6 +650,8 @@ def oracle_queries() -> dict[str, str]:
         "campaign_unit_metrics_all": CAMPAIGN_UNIT_METRICS_ALL_SQL,
         "campaign_totals": CAMPAIGN_TOTALS_SQL,
         "source_unit_economics": SOURCE_UNIT_ECONOMICS_SQL,
+        "source_daily_roi": SOURCE_DAILY_ROI_SQL,
+        "campaign_payback_days": CAMPAIGN_PAYBACK_DAYS_SQL,
         "weekly_campaign_funnel": WEEKLY_CAMPAIGN_FUNNEL_SQL,
         "campaign_cumulative_revenue": CAMPAIGN_CUMULATIVE_REVENUE_SQL,
         "campaign_daily_conversion": CAMPAIGN_DAILY_CONVERSION_SQL,

@@ -69,6 +69,13 @@ def last_paid_click_attribution(spark: SparkSession, data_dir: str, output: str
     return read_table(spark, path, ATTRIBUTION)
 
 
+def first_paid_click_attribution(spark: SparkSession, data_dir: str,
+                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Credit each visitor's first paid click with the first lead at or after it."""
+    t = load_tables(spark, data_dir)
+    return attr.attribute_first_paid_click(t.sessions, t.leads, rules)
+
+
 def last_paid_click_top10(spark: SparkSession, data_dir: str, output: str | None = None,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ten attributed visitors with the largest deals; exported as CSV."""
@@ -186,6 +193,19 @@ def source_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     return econ.source_unit_economics(mart(load_tables(spark, data_dir)))
 
 
+def source_daily_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROI and cost per paying user per source and day."""
+    return econ.source_daily_roi(mart(load_tables(spark, data_dir)))
+
+
+def campaign_payback_days(spark: SparkSession, data_dir: str,
+                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Days from each campaign's first spend until cumulative revenue covers cumulative cost."""
+    t = load_tables(spark, data_dir)
+    return econ.campaign_payback_days(funnel.campaign_funnel_counts(attributed(t, rules), rules),
+                                      spend.campaign_daily_costs(ad_spend(t)))
+
+
 def weekly_campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart per Monday-started week and utm triple."""
     return econ.weekly_campaign_funnel(mart(load_tables(spark, data_dir)))

@@ -30,6 +30,38 @@ def test_last_paid_click_top10(spark, fixture_dir):
     ]
 
 
+def test_first_paid_click_attribution(spark, fixture_dir):
+    got = {row[0]: row[1:7] for row in rows(r.first_paid_click_attribution(spark, fixture_dir))}
+    assert got == {
+        "v1": (t(1, 9), "vk", "cpc", "a", "L1", t(2, 12)),        # the earlier click wins now
+        "v2": (t(1, 11), "yandex", "cpc", "a", "L2", t(2, 13)),   # keeps the purchase
+        "v3": (t(1, 12), "yandex", "cpc", "a", "L3", t(1, 12)),
+        "v4": (t(2, 9), "telegram", "cpp", "b", "L5", t(2, 15)),
+        "v7": (t(2, 12), "vk", "cpc", None, None, None),
+        "v8": (t(4, 10), "vk", "cpc", "a", "L7", t(4, 11)),       # simultaneous: labels decide
+    }
+
+
+def test_campaign_payback_days(spark, fixture_dir):
+    got = sorted(rows(r.campaign_payback_days(spark, fixture_dir)), key=str)
+    assert got == sorted([
+        # spend on day 1 is covered the same day; day 3 spend has no visitors but counts
+        ("yandex", "cpc", "a", d(1), d(1), 0, 230, 1000),
+        # 50 spent on day 1 without credited visitors, paid back by day 4's purchase
+        ("vk", "cpc", "a", d(1), d(4), 3, 50, 200),
+    ], key=str)
+
+
+def test_source_daily_roi(spark, fixture_dir):
+    got = sorted(rows(r.source_daily_roi(spark, fixture_dir)), key=str)
+    assert got == sorted([
+        (d(1), "yandex", 2, 2, 1, 1000, 160, 525.0, 160.0),
+        (d(2), "telegram", 1, 1, 1, 500, None, None, None),
+        (d(2), "vk", 1, 0, 0, 0, None, None, None),
+        (d(4), "vk", 2, 1, 1, 200, 0, None, 0.0),
+    ], key=str)
+
+
 def test_top15_mart(spark, fixture_dir):
     got = rows(r.campaign_top15_by_revenue(spark, fixture_dir))
     assert got == [

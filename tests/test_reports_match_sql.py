@@ -17,6 +17,7 @@ from compare import duckdb_rows, same_rows
 REPORTS = {
     "last_paid_click_attribution": r.last_paid_click_attribution,
     "last_paid_click_top10": r.last_paid_click_top10,
+    "first_paid_click_attribution": r.first_paid_click_attribution,
     "latest_paid_visit_per_visitor": r.latest_paid_visit_per_visitor,
     "sessions_leads_range_join": r.sessions_leads_range_join,
     "paid_sessions": r.paid_sessions,
@@ -37,6 +38,8 @@ REPORTS = {
     "campaign_unit_metrics_all": r.campaign_unit_metrics_all,
     "campaign_totals": r.campaign_totals,
     "source_unit_economics": r.source_unit_economics,
+    "source_daily_roi": r.source_daily_roi,
+    "campaign_payback_days": r.campaign_payback_days,
     "weekly_campaign_funnel": r.weekly_campaign_funnel,
     "campaign_cumulative_revenue": r.campaign_cumulative_revenue,
     "campaign_daily_conversion": r.campaign_daily_conversion,
