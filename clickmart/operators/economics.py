@@ -131,6 +131,28 @@ def campaign_cumulative_revenue(mart: DataFrame) -> DataFrame:
         F.sum("purchases_count").over(running).alias("cumulative_purchases"))
 
 
+def campaign_rolling_unit_economics(mart: DataFrame, days: int = 7) -> DataFrame:
+    """Trailing ``days``-calendar-day sums and ratios per campaign-day of the mart.
+
+    Each mart row sums the rows of the same utm triple (null labels grouped
+    together, as in the mart) dated from ``days - 1`` days before it up to it;
+    days without a mart row simply add nothing. Rows with an unknown day are
+    left out, as they have no place in a trailing window.
+    """
+    day_number = F.unix_date("visit_date")
+    trailing = (Window.partitionBy(*UTM).orderBy(day_number)
+                .rangeBetween(-(days - 1), Window.currentRow))
+    suffix = f"_{days}d"
+    rolled = mart.where(F.col("visit_date").isNotNull()).select(
+        "visit_date", *UTM,
+        *[F.sum(c).over(trailing).alias(f"{c}{suffix}") for c in [*COUNT_SUMS, "total_cost"]])
+    return rolled.select(
+        "*",
+        metric_cpl(f"total_cost{suffix}", f"leads_count{suffix}").alias(f"cpl{suffix}"),
+        metric_cppu(f"total_cost{suffix}", f"purchases_count{suffix}").alias(f"cppu{suffix}"),
+        metric_roi(f"revenue{suffix}", f"total_cost{suffix}").alias(f"roi{suffix}"))
+
+
 def campaign_daily_conversion(mart: DataFrame) -> DataFrame:
     """Visitor-to-lead and lead-to-purchase rates per campaign-day."""
     return mart.select(

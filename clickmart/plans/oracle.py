@@ -393,6 +393,30 @@ WINDOW w AS (PARTITION BY utm_source, utm_medium, utm_campaign
              ORDER BY visit_date ASC NULLS LAST
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+# Trailing seven days written as a self-join over the mart; labels match null-safely, as the
+# mart groups null labels together.
+CAMPAIGN_ROLLING_UNIT_ECONOMICS_SQL = f"""WITH {MART_CTE}, rolled AS (
+    SELECT a.visit_date, a.utm_source, a.utm_medium, a.utm_campaign,
+           CAST(SUM(b.visitors_count) AS BIGINT) AS visitors_count_7d,
+           CAST(SUM(b.leads_count) AS BIGINT) AS leads_count_7d,
+           CAST(SUM(b.purchases_count) AS BIGINT) AS purchases_count_7d,
+           CAST(SUM(b.revenue) AS BIGINT) AS revenue_7d,
+           CAST(SUM(b.total_cost) AS BIGINT) AS total_cost_7d
+    FROM mart AS a
+    JOIN mart AS b
+        ON b.utm_source IS NOT DISTINCT FROM a.utm_source
+       AND b.utm_medium IS NOT DISTINCT FROM a.utm_medium
+       AND b.utm_campaign IS NOT DISTINCT FROM a.utm_campaign
+       AND b.visit_date BETWEEN a.visit_date - 6 AND a.visit_date
+    WHERE a.visit_date IS NOT NULL
+    GROUP BY 1, 2, 3, 4
+)
+SELECT *,
+       {_ratio('total_cost_7d', 'leads_count_7d')} AS cpl_7d,
+       {_ratio('total_cost_7d', 'purchases_count_7d')} AS cppu_7d,
+       {_ratio('(CAST(revenue_7d AS HUGEINT) - total_cost_7d) * 100', 'total_cost_7d')} AS roi_7d
+FROM rolled"""
+
 CAMPAIGN_DAILY_CONVERSION_SQL = f"""WITH {MART_CTE}
 SELECT visit_date, utm_source, utm_medium, utm_campaign,
        {_percent('leads_count', 'visitors_count')} AS visitor_to_lead_cr,
@@ -654,6 +678,7 @@ def oracle_queries() -> dict[str, str]:
         "campaign_payback_days": CAMPAIGN_PAYBACK_DAYS_SQL,
         "weekly_campaign_funnel": WEEKLY_CAMPAIGN_FUNNEL_SQL,
         "campaign_cumulative_revenue": CAMPAIGN_CUMULATIVE_REVENUE_SQL,
+        "campaign_rolling_unit_economics": CAMPAIGN_ROLLING_UNIT_ECONOMICS_SQL,
         "campaign_daily_conversion": CAMPAIGN_DAILY_CONVERSION_SQL,
         "unattributed_spend": UNATTRIBUTED_SPEND_SQL,
         "spend_reconciliation_daily": SPEND_RECONCILIATION_DAILY_SQL,

@@ -216,6 +216,11 @@ def campaign_cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     return econ.campaign_cumulative_revenue(mart(load_tables(spark, data_dir)))
 
 
+def campaign_rolling_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day funnel sums, cost per lead, cost per paying user and ROI per campaign-day."""
+    return econ.campaign_rolling_unit_economics(mart(load_tables(spark, data_dir)))
+
+
 def campaign_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor-to-lead and lead-to-purchase rates per campaign-day."""
     return econ.campaign_daily_conversion(mart(load_tables(spark, data_dir)))
