@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from clickmart.functions.metrics import (
     metric_aov, metric_cpl, metric_cppu, metric_cpu, metric_roi, percent, unit_metric_columns,
 )
-from clickmart.functions.predicates import week_start
+from clickmart.functions.predicates import is_attributed_purchase, to_day, week_start
 from clickmart.operators.funnel import converting_campaign_days
+from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.sources.schemas import MART_KEY, UTM
 
 COUNT_SUMS = ["visitors_count", "leads_count", "purchases_count", "revenue"]
@@ -159,3 +160,38 @@ def campaign_daily_conversion(mart: DataFrame) -> DataFrame:
         "visit_date", *UTM,
         percent("leads_count", "visitors_count").alias("visitor_to_lead_cr"),
         percent("purchases_count", "leads_count").alias("lead_to_purchase_cr"))
+
+
+def first_click_cohorts(first_visits: DataFrame, leads: DataFrame, ads: DataFrame,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Visitors grouped by the week and source of their first paid click.
+
+    ``first_visits`` has one row per visitor (the earliest paid visit). Every
+    lead of a visitor created at or after that click counts for the cohort,
+    not only the credited one, so this is the cohort's whole later value.
+    Weekly spend of the same source (both platforms, by spend day) sits beside
+    it; it is null where the source spent nothing that week.
+
+    Each lead meets at most one first visit, so rows never multiply; leads are
+    reduced per visitor before they are joined back to the cohort table.
+    """
+    visits = first_visits.select("visitor_id", "visit_date", "utm_source")
+    matched = leads.where(F.col("visitor_id").isNotNull()).join(
+        visits.select(F.col("visitor_id").alias("_v"), F.col("visit_date").alias("_first")),
+        (F.col("visitor_id") == F.col("_v")) & (F.col("created_at") >= F.col("_first")))
+    per_visitor = matched.groupBy("visitor_id").agg(
+        F.count("lead_id").alias("leads_count"),
+        F.count(F.when(is_attributed_purchase(rules), True)).alias("purchases_count"),
+        F.sum(F.when(is_attributed_purchase(rules), F.col("amount"))).alias("revenue"))
+    zero = F.lit(0).cast("bigint")
+    cohorts = visits.join(per_visitor, "visitor_id", "left").groupBy(
+        week_start(to_day("visit_date")).alias("cohort_week"), "utm_source").agg(
+        F.count(F.lit(1)).alias("visitors_count"),
+        F.coalesce(F.sum("leads_count"), zero).alias("leads_count"),
+        F.coalesce(F.sum("purchases_count"), zero).alias("purchases_count"),
+        F.coalesce(F.sum("revenue"), zero).alias("revenue"))
+    weekly_spend = ads.groupBy(week_start("campaign_date").alias("cohort_week"), "utm_source").agg(
+        F.sum("daily_spent").alias("spend"))
+    return cohorts.join(weekly_spend, ["cohort_week", "utm_source"], "left").select(
+        "cohort_week", "utm_source", "visitors_count", "leads_count", "purchases_count",
+        "revenue", "spend", metric_roi("revenue", "spend").alias("roi"))

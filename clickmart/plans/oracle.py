@@ -161,6 +161,38 @@ SELECT * FROM attributed"""
 FIRST_PAID_CLICK_ATTRIBUTION_SQL = f"""WITH {FIRST_ATTRIBUTED_CTE}
 SELECT * FROM first_attributed"""
 
+FIRST_CLICK_COHORTS_SQL = f"""WITH {PAID_CTE}, first_visit AS (
+    SELECT visitor_id, visit_date, utm_source
+    FROM (
+        SELECT *, row_number() OVER (
+                   PARTITION BY visitor_id
+                   ORDER BY visit_date ASC NULLS LAST, utm_source ASC NULLS LAST,
+                            utm_medium ASC NULLS LAST, utm_campaign ASC NULLS LAST) AS rn
+        FROM paid
+        WHERE visitor_id IS NOT NULL
+    ) AS ranked
+    WHERE rn = 1
+), {ADS_CTE}, spend AS (
+    SELECT CAST(date_trunc('week', campaign_date) AS DATE) AS cohort_week, utm_source,
+           CAST(SUM(daily_spent) AS BIGINT) AS spend
+    FROM ads
+    GROUP BY 1, 2
+), cohorts AS (
+    SELECT CAST(date_trunc('week', CAST(f.visit_date AS DATE)) AS DATE) AS cohort_week, f.utm_source,
+           COUNT(DISTINCT f.visitor_id) AS visitors_count,
+           COUNT(l.lead_id) AS leads_count,
+           COUNT(l.lead_id) FILTER (WHERE {PURCHASE}) AS purchases_count,
+           CAST(COALESCE(SUM(l.amount) FILTER (WHERE l.lead_id IS NOT NULL AND {PURCHASE}), 0) AS BIGINT)
+               AS revenue
+    FROM first_visit AS f
+    LEFT JOIN leads AS l ON l.visitor_id = f.visitor_id AND l.created_at >= f.visit_date
+    GROUP BY 1, 2
+)
+SELECT c.*, s.spend,
+       {_ratio('(CAST(c.revenue AS HUGEINT) - s.spend) * 100', 's.spend')} AS roi
+FROM cohorts AS c
+LEFT JOIN spend AS s ON s.cohort_week = c.cohort_week AND s.utm_source = c.utm_source"""
+
 LAST_PAID_CLICK_TOP10_SQL = f"""WITH {ATTRIBUTED_CTE}
 SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign, lead_id, created_at, amount,
        closing_reason, status_id
@@ -654,6 +686,7 @@ def oracle_queries() -> dict[str, str]:
         "last_paid_click_attribution": LAST_PAID_CLICK_ATTRIBUTION_SQL,
         "last_paid_click_top10": LAST_PAID_CLICK_TOP10_SQL,
         "first_paid_click_attribution": FIRST_PAID_CLICK_ATTRIBUTION_SQL,
+        "first_click_cohorts": FIRST_CLICK_COHORTS_SQL,
         "latest_paid_visit_per_visitor": LATEST_PAID_VISIT_PER_VISITOR_SQL,
         "sessions_leads_range_join": SESSIONS_LEADS_RANGE_JOIN_SQL,
         "paid_sessions": PAID_SESSIONS_SQL,

@@ -76,6 +76,14 @@ def first_paid_click_attribution(spark: SparkSession, data_dir: str,
     return attr.attribute_first_paid_click(t.sessions, t.leads, rules)
 
 
+def first_click_cohorts(spark: SparkSession, data_dir: str,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Visitors, leads, revenue and same-week spend per week and source of the first paid click."""
+    t = load_tables(spark, data_dir)
+    return econ.first_click_cohorts(attr.first_paid_visit_for_attribution(t.sessions, rules),
+                                    t.leads, ad_spend(t), rules)
+
+
 def last_paid_click_top10(spark: SparkSession, data_dir: str, output: str | None = None,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ten attributed visitors with the largest deals; exported as CSV."""

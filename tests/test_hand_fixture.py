@@ -1,5 +1,7 @@
 """Golden results on the hand-sized tables: ties, gaps, NULL versus 0."""
 
+import datetime as dt
+
 import pytest
 
 from clickmart.plans import reports as r
@@ -42,6 +44,16 @@ def test_first_paid_click_attribution(spark, fixture_dir):
     }
 
 
+def test_first_click_cohorts(spark, fixture_dir):
+    got = sorted(rows(r.first_click_cohorts(spark, fixture_dir)), key=str)
+    week = dt.date(2023, 5, 29)  # the Monday before June 1 to 4
+    assert got == sorted([
+        (week, "vk", 3, 2, 2, 1200, 90, 1233.33),       # v1, v7, v8; spend includes the null tag
+        (week, "yandex", 2, 3, 2, 1600, 230, 595.65),   # v3's later purchase counts too
+        (week, "telegram", 1, 1, 1, 500, None, None),   # no spend that week
+    ], key=str)
+
+
 def test_campaign_payback_days(spark, fixture_dir):
     got = sorted(rows(r.campaign_payback_days(spark, fixture_dir)), key=str)
     assert got == sorted([
