@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.predicates import (
@@ -124,3 +124,71 @@ def lead_attribution_coverage(leads: DataFrame, attributed: DataFrame) -> DataFr
         F.count(F.when(F.col("credited"), True)).alias("credited_leads"))
     return per_day.withColumn("credited_share",
                               F.col("credited_leads").cast("double") / F.col("leads_count").cast("double"))
+
+
+TOUCH_COUNTS = ["visits_before", "paid_visits_before", "organic_visits_before"]
+
+
+def touches_before_lead(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For every lead row, the visits of its visitor at or before the lead's creation.
+
+    ``visits_before`` counts every visit, ``paid_visits_before`` the paid ones
+    (by medium) and ``organic_visits_before`` the organic ones (by source).
+    A visit without a time never counts; a lead without a visitor has 0, one
+    without a time has null counts. Repeated lead rows each get their row.
+
+    The counts are prefix sums over each visitor's timeline, taken in two
+    levels so that no window ever holds a visitor's raw visits: whole earlier
+    days come from one row per visitor and day, and the lead's own day from
+    one row per visitor and distinct time. Window sizes therefore follow the
+    calendar and the distinct times within one day, not the number of visits,
+    and each lead joins exactly one row of each level.
+    """
+    zero = _zero()
+    flags = [F.lit(1), F.when(is_paid("medium", rules), 1).otherwise(0),
+             F.when(is_organic_source("source", rules), 1).otherwise(0)]
+    timed = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    per_time = timed.groupBy("visitor_id", F.col("visit_date").alias("t")).agg(
+        *[F.sum(flag).cast("bigint").alias(c) for flag, c in zip(flags, TOUCH_COUNTS)])
+    per_day = per_time.groupBy("visitor_id", to_day("t").alias("day")).agg(
+        *[F.sum(c).alias(c) for c in TOUCH_COUNTS])
+
+    known = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+    lead_times = known.select("visitor_id", F.col("created_at").alias("t")).distinct()
+    lead_days = lead_times.select("visitor_id", to_day("t").alias("day")).distinct()
+    markers = [zero.alias(c) for c in TOUCH_COUNTS]
+
+    # Level 1: visits on days strictly before the lead's day.
+    days = per_day.withColumn("_lead", F.lit(False)).unionByName(
+        lead_days.select("visitor_id", "day", *markers, F.lit(True).alias("_lead")))
+    earlier = (Window.partitionBy("visitor_id").orderBy(F.unix_date("day"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    before_day = days.select(
+        F.col("visitor_id").alias("_dv"), F.col("day").alias("_dd"), "_lead",
+        *[F.coalesce(F.sum(c).over(earlier), zero).alias(f"_d_{c}") for c in TOUCH_COUNTS],
+    ).where("_lead").drop("_lead")
+
+    # Level 2: visits earlier on the lead's day or at the same instant, which
+    # sort before the lead marker.
+    times = per_time.withColumn("_kind", F.lit(0)).unionByName(
+        lead_times.select("visitor_id", "t", *markers, F.lit(1).alias("_kind")))
+    same_day = (Window.partitionBy("visitor_id", to_day("t")).orderBy("t", "_kind")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before_time = times.select(
+        F.col("visitor_id").alias("_tv"), F.col("t").alias("_tt"), "_kind",
+        *[F.sum(c).over(same_day).alias(f"_s_{c}") for c in TOUCH_COUNTS],
+    ).where(F.col("_kind") == 1).drop("_kind")
+
+    rows = leads.select("visitor_id", "lead_id", "created_at",
+                        is_purchase(rules=rules).alias("purchase"),
+                        to_day("created_at").alias("_day"))
+    joined = rows.join(
+        before_day, (F.col("visitor_id") == F.col("_dv")) & (F.col("_day") == F.col("_dd")), "left",
+    ).join(
+        before_time, (F.col("visitor_id") == F.col("_tv")) & (F.col("created_at") == F.col("_tt")),
+        "left")
+    timed_lead = F.col("created_at").isNotNull()
+    return joined.select(
+        "visitor_id", "lead_id", "created_at", "purchase",
+        *[F.when(timed_lead, F.coalesce(F.col(f"_d_{c}"), zero) + F.coalesce(F.col(f"_s_{c}"), zero))
+          .alias(c) for c in TOUCH_COUNTS])

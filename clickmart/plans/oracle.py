@@ -267,6 +267,23 @@ FROM attributed
 WHERE lead_id IS NOT NULL
 GROUP BY 1, 2"""
 
+# Touches written as the direct join of each lead row with all earlier visits of its visitor.
+TOUCHES_BEFORE_LEAD_SQL = f"""WITH numbered AS (
+    SELECT *, row_number() OVER () AS row_no FROM leads
+)
+SELECT l.visitor_id, l.lead_id, l.created_at,
+       COALESCE({PURCHASE}, FALSE) AS purchase,
+       CASE WHEN l.created_at IS NOT NULL THEN COUNT(s.visitor_id) END AS visits_before,
+       CASE WHEN l.created_at IS NOT NULL THEN
+           COUNT(s.visitor_id) FILTER (WHERE s.medium IS NOT NULL AND s.medium <> 'organic') END
+           AS paid_visits_before,
+       CASE WHEN l.created_at IS NOT NULL THEN
+           COUNT(s.visitor_id) FILTER (WHERE s.source IS NOT NULL AND s.source NOT IN ('yandex', 'vk')) END
+           AS organic_visits_before
+FROM numbered AS l
+LEFT JOIN sessions AS s ON s.visitor_id = l.visitor_id AND s.visit_date <= l.created_at
+GROUP BY l.row_no, l.visitor_id, l.lead_id, l.created_at, l.closing_reason, l.status_id"""
+
 LEAD_ATTRIBUTION_COVERAGE_SQL = f"""WITH {ATTRIBUTED_CTE}, created AS (
     SELECT DISTINCT CAST(created_at AS DATE) AS created_day, lead_id
     FROM leads WHERE lead_id IS NOT NULL
@@ -696,6 +713,7 @@ def oracle_queries() -> dict[str, str]:
         "learning_format_revenue_by_source": LEARNING_FORMAT_REVENUE_BY_SOURCE_SQL,
         "days_to_lead_distribution": DAYS_TO_LEAD_DISTRIBUTION_SQL,
         "lead_attribution_coverage": LEAD_ATTRIBUTION_COVERAGE_SQL,
+        "touches_before_lead": TOUCHES_BEFORE_LEAD_SQL,
         "campaign_funnel_counts": CAMPAIGN_FUNNEL_COUNTS_SQL,
         "campaign_daily_costs": CAMPAIGN_DAILY_COSTS_SQL,
         "campaign_performance_mart": CAMPAIGN_PERFORMANCE_MART_SQL,

@@ -130,6 +130,12 @@ def days_to_lead_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.days_to_lead_distribution(attributed(load_tables(spark, data_dir)))
 
 
+def touches_before_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lead row, the visitor's visits, paid visits and organic visits up to the lead."""
+    t = load_tables(spark, data_dir)
+    return diag.touches_before_lead(t.sessions, t.leads)
+
+
 def lead_attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lead-creation day, how many leads receive credit."""
     t = load_tables(spark, data_dir)

@@ -54,6 +54,19 @@ def test_first_click_cohorts(spark, fixture_dir):
     ], key=str)
 
 
+def test_touches_before_lead(spark, fixture_dir):
+    got = sorted(rows(r.touches_before_lead(spark, fixture_dir)), key=str)
+    assert got == sorted([
+        ("v1", "L1", t(2, 12), True, 3, 2, 1),    # two paid clicks and a later organic visit
+        ("v2", "L2", t(2, 13), True, 1, 1, 0),    # the later click does not count
+        ("v3", "L3", t(1, 12), False, 1, 1, 0),   # a visit at the same instant counts
+        ("v3", "L4", t(3, 9), True, 1, 1, 0),
+        ("v4", "L5", t(2, 15), True, 1, 1, 1),    # paid by medium and organic by source
+        ("v5", "L6", t(2, 16), True, 1, 0, 0),    # neither paid nor organic
+        ("v8", "L7", t(4, 11), True, 2, 2, 0),    # simultaneous visits both count
+    ], key=str)
+
+
 def test_campaign_payback_days(spark, fixture_dir):
     got = sorted(rows(r.campaign_payback_days(spark, fixture_dir)), key=str)
     assert got == sorted([

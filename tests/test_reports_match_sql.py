@@ -28,6 +28,7 @@ REPORTS = {
     "learning_format_revenue_by_source": r.learning_format_revenue_by_source,
     "days_to_lead_distribution": r.days_to_lead_distribution,
     "lead_attribution_coverage": r.lead_attribution_coverage,
+    "touches_before_lead": r.touches_before_lead,
     "campaign_funnel_counts": r.campaign_funnel_counts,
     "campaign_daily_costs": r.campaign_daily_costs,
     "campaign_performance_mart": r.campaign_performance_mart,
