@@ -138,11 +138,13 @@ def touches_before_lead(sessions: DataFrame, leads: DataFrame, rules: Rules = DE
     without a time has null counts. Repeated lead rows each get their row.
 
     The counts are prefix sums over each visitor's timeline, taken in two
-    levels so that no window ever holds a visitor's raw visits: whole earlier
-    days come from one row per visitor and day, and the lead's own day from
-    one row per visitor and distinct time. Window sizes therefore follow the
-    calendar and the distinct times within one day, not the number of visits,
-    and each lead joins exactly one row of each level.
+    levels so that no window ever holds a visitor's raw visits: the lead's own
+    day comes from one row per visitor and distinct time, whole earlier days
+    from one row per visitor and day. Window sizes therefore follow the
+    distinct times within one day and the calendar, not the number of visits,
+    and each lead joins exactly one row of each level. One window pass over
+    (visitor, day) yields both the running sums and the day totals, so the
+    visit log is read and shuffled once.
     """
     zero = _zero()
     flags = [F.lit(1), F.when(is_paid("medium", rules), 1).otherwise(0),
@@ -150,34 +152,35 @@ def touches_before_lead(sessions: DataFrame, leads: DataFrame, rules: Rules = DE
     timed = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
     per_time = timed.groupBy("visitor_id", F.col("visit_date").alias("t")).agg(
         *[F.sum(flag).cast("bigint").alias(c) for flag, c in zip(flags, TOUCH_COUNTS)])
-    per_day = per_time.groupBy("visitor_id", to_day("t").alias("day")).agg(
-        *[F.sum(c).alias(c) for c in TOUCH_COUNTS])
-
     known = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
     lead_times = known.select("visitor_id", F.col("created_at").alias("t")).distinct()
-    lead_days = lead_times.select("visitor_id", to_day("t").alias("day")).distinct()
-    markers = [zero.alias(c) for c in TOUCH_COUNTS]
 
-    # Level 1: visits on days strictly before the lead's day.
-    days = per_day.withColumn("_lead", F.lit(False)).unionByName(
-        lead_days.select("visitor_id", "day", *markers, F.lit(True).alias("_lead")))
+    # One timeline of distinct visit times and lead markers per visitor and
+    # day; at equal times visits sort before the marker, so they count.
+    timeline = per_time.withColumn("_kind", F.lit(0)).unionByName(
+        lead_times.select("visitor_id", "t", *[zero.alias(c) for c in TOUCH_COUNTS],
+                          F.lit(1).alias("_kind"))).withColumn("day", to_day("t"))
+    by_day = Window.partitionBy("visitor_id", "day").orderBy("t", "_kind")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_day = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cells = timeline.select(
+        "visitor_id", "t", "day", "_kind",
+        F.row_number().over(by_day).alias("_first"),
+        *[F.sum(c).over(running).alias(f"_s_{c}") for c in TOUCH_COUNTS],
+        *[F.sum(c).over(whole_day).alias(f"_day_{c}") for c in TOUCH_COUNTS])
+
+    # Level 2: the lead's own day, read at each lead marker.
+    before_time = cells.where(F.col("_kind") == 1).select(
+        F.col("visitor_id").alias("_tv"), F.col("t").alias("_tt"),
+        *[f"_s_{c}" for c in TOUCH_COUNTS])
+
+    # Level 1: whole days strictly before, from one row per visitor and day.
     earlier = (Window.partitionBy("visitor_id").orderBy(F.unix_date("day"))
                .rangeBetween(Window.unboundedPreceding, -1))
-    before_day = days.select(
-        F.col("visitor_id").alias("_dv"), F.col("day").alias("_dd"), "_lead",
-        *[F.coalesce(F.sum(c).over(earlier), zero).alias(f"_d_{c}") for c in TOUCH_COUNTS],
-    ).where("_lead").drop("_lead")
-
-    # Level 2: visits earlier on the lead's day or at the same instant, which
-    # sort before the lead marker.
-    times = per_time.withColumn("_kind", F.lit(0)).unionByName(
-        lead_times.select("visitor_id", "t", *markers, F.lit(1).alias("_kind")))
-    same_day = (Window.partitionBy("visitor_id", to_day("t")).orderBy("t", "_kind")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before_time = times.select(
-        F.col("visitor_id").alias("_tv"), F.col("t").alias("_tt"), "_kind",
-        *[F.sum(c).over(same_day).alias(f"_s_{c}") for c in TOUCH_COUNTS],
-    ).where(F.col("_kind") == 1).drop("_kind")
+    before_day = cells.where(F.col("_first") == 1).select(
+        F.col("visitor_id").alias("_dv"), F.col("day").alias("_dd"),
+        *[F.coalesce(F.sum(f"_day_{c}").over(earlier), zero).alias(f"_d_{c}")
+          for c in TOUCH_COUNTS])
 
     rows = leads.select("visitor_id", "lead_id", "created_at",
                         is_purchase(rules=rules).alias("purchase"),
