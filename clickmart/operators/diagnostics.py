@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.predicates import (
     is_attributed_purchase, is_organic_source, is_paid, is_purchase, to_day,
 )
+from clickmart.operators.attribution import paid_sessions
 from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.sources.schemas import MART_KEY, UTM
 
@@ -195,3 +198,36 @@ def touches_before_lead(sessions: DataFrame, leads: DataFrame, rules: Rules = DE
         "visitor_id", "lead_id", "created_at", "purchase",
         *[F.when(timed_lead, F.coalesce(F.col(f"_d_{c}"), zero) + F.coalesce(F.col(f"_s_{c}"), zero))
           .alias(c) for c in TOUCH_COUNTS])
+
+
+def campaign_assists(sessions: DataFrame, attributed: DataFrame,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Purchases each utm triple was credited with, and those it only assisted.
+
+    A triple assists a credited purchase when the buyer also clicked it on a
+    paid visit but the credit went to another triple. The credited click is
+    the buyer's latest paid visit, so every other paid click came before it.
+    Labels compare null-safely; null labels group together.
+
+    A visitor has at most one credited purchase, and the visit log is reduced
+    to distinct (visitor, triple) pairs before it meets the purchases, so a
+    buyer's rows grow with the campaigns they clicked, not with their visits.
+    """
+    purchases = attributed.where(is_attributed_purchase(rules)).select(
+        "visitor_id", *[F.col(c).alias(f"_c_{c}") for c in UTM], "amount")
+    clicked = (paid_sessions(sessions, rules).where(F.col("visitor_id").isNotNull())
+               .select("visitor_id", *UTM).distinct())
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in UTM])
+    assists = clicked.join(purchases, "visitor_id").where(~same).select(
+        *UTM, F.lit(1).alias("_assist"), F.col("amount").alias("_assist_amount"),
+        F.lit(0).alias("_credit"), F.lit(None).cast("bigint").alias("_credit_amount"))
+    credits = purchases.select(
+        *[F.col(f"_c_{c}").alias(c) for c in UTM], F.lit(0).alias("_assist"),
+        F.lit(None).cast("bigint").alias("_assist_amount"), F.lit(1).alias("_credit"),
+        F.col("amount").alias("_credit_amount"))
+    zero = _zero()
+    return assists.unionByName(credits).groupBy(*UTM).agg(
+        F.sum("_credit").cast("bigint").alias("credited_purchases"),
+        F.coalesce(F.sum("_credit_amount"), zero).alias("credited_revenue"),
+        F.sum("_assist").cast("bigint").alias("assisted_purchases"),
+        F.coalesce(F.sum("_assist_amount"), zero).alias("assisted_revenue"))

@@ -284,6 +284,40 @@ FROM numbered AS l
 LEFT JOIN sessions AS s ON s.visitor_id = l.visitor_id AND s.visit_date <= l.created_at
 GROUP BY l.row_no, l.visitor_id, l.lead_id, l.created_at, l.closing_reason, l.status_id"""
 
+CAMPAIGN_ASSISTS_SQL = f"""WITH {ATTRIBUTED_CTE}, purchases AS (
+    SELECT visitor_id, utm_source, utm_medium, utm_campaign, amount
+    FROM attributed
+    WHERE lead_id IS NOT NULL AND COALESCE({PURCHASE}, FALSE)
+), clicked AS (
+    SELECT DISTINCT visitor_id, utm_source, utm_medium, utm_campaign FROM paid WHERE visitor_id IS NOT NULL
+), assists AS (
+    SELECT c.utm_source, c.utm_medium, c.utm_campaign, COUNT(*) AS assisted_purchases,
+           CAST(COALESCE(SUM(p.amount), 0) AS BIGINT) AS assisted_revenue
+    FROM clicked AS c
+    JOIN purchases AS p ON p.visitor_id = c.visitor_id
+    WHERE NOT (c.utm_source IS NOT DISTINCT FROM p.utm_source
+               AND c.utm_medium IS NOT DISTINCT FROM p.utm_medium
+               AND c.utm_campaign IS NOT DISTINCT FROM p.utm_campaign)
+    GROUP BY 1, 2, 3
+), credits AS (
+    SELECT utm_source, utm_medium, utm_campaign, COUNT(*) AS credited_purchases,
+           CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS credited_revenue
+    FROM purchases
+    GROUP BY 1, 2, 3
+)
+SELECT COALESCE(c.utm_source, a.utm_source) AS utm_source,
+       COALESCE(c.utm_medium, a.utm_medium) AS utm_medium,
+       COALESCE(c.utm_campaign, a.utm_campaign) AS utm_campaign,
+       COALESCE(c.credited_purchases, 0) AS credited_purchases,
+       COALESCE(c.credited_revenue, 0) AS credited_revenue,
+       COALESCE(a.assisted_purchases, 0) AS assisted_purchases,
+       COALESCE(a.assisted_revenue, 0) AS assisted_revenue
+FROM credits AS c
+FULL JOIN assists AS a
+    ON c.utm_source IS NOT DISTINCT FROM a.utm_source
+   AND c.utm_medium IS NOT DISTINCT FROM a.utm_medium
+   AND c.utm_campaign IS NOT DISTINCT FROM a.utm_campaign"""
+
 LEAD_ATTRIBUTION_COVERAGE_SQL = f"""WITH {ATTRIBUTED_CTE}, created AS (
     SELECT DISTINCT CAST(created_at AS DATE) AS created_day, lead_id
     FROM leads WHERE lead_id IS NOT NULL
@@ -713,6 +747,7 @@ def oracle_queries() -> dict[str, str]:
         "learning_format_revenue_by_source": LEARNING_FORMAT_REVENUE_BY_SOURCE_SQL,
         "days_to_lead_distribution": DAYS_TO_LEAD_DISTRIBUTION_SQL,
         "lead_attribution_coverage": LEAD_ATTRIBUTION_COVERAGE_SQL,
+        "campaign_assists": CAMPAIGN_ASSISTS_SQL,
         "touches_before_lead": TOUCHES_BEFORE_LEAD_SQL,
         "campaign_funnel_counts": CAMPAIGN_FUNNEL_COUNTS_SQL,
         "campaign_daily_costs": CAMPAIGN_DAILY_COSTS_SQL,

@@ -136,6 +136,12 @@ def touches_before_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.touches_before_lead(t.sessions, t.leads)
 
 
+def campaign_assists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases credited to each utm triple beside those it assisted without credit."""
+    t = load_tables(spark, data_dir)
+    return diag.campaign_assists(t.sessions, attributed(t))
+
+
 def lead_attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lead-creation day, how many leads receive credit."""
     t = load_tables(spark, data_dir)

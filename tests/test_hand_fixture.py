@@ -67,6 +67,15 @@ def test_touches_before_lead(spark, fixture_dir):
     ], key=str)
 
 
+def test_campaign_assists(spark, fixture_dir):
+    got = sorted(rows(r.campaign_assists(spark, fixture_dir)), key=str)
+    assert got == sorted([
+        ("yandex", "cpc", "a", 1, 1000, 1, 200),    # v1's purchase; assists v8's vk purchase
+        ("vk", "cpc", "a", 1, 200, 1, 1000),        # v8's purchase; v1 clicked vk before yandex
+        ("telegram", "cpp", "b", 1, 500, 0, 0),     # no other campaign clicked
+    ], key=str)
+
+
 def test_campaign_payback_days(spark, fixture_dir):
     got = sorted(rows(r.campaign_payback_days(spark, fixture_dir)), key=str)
     assert got == sorted([
