@@ -231,3 +231,50 @@ def campaign_assists(sessions: DataFrame, attributed: DataFrame,
         F.coalesce(F.sum("_credit_amount"), zero).alias("credited_revenue"),
         F.sum("_assist").cast("bigint").alias("assisted_purchases"),
         F.coalesce(F.sum("_assist_amount"), zero).alias("assisted_revenue"))
+
+
+DEFAULT_HALF_LIFE_DAYS = 7.0
+
+
+def time_decay_attribution(sessions: DataFrame, attributed: DataFrame,
+                           half_life_days: float = DEFAULT_HALF_LIFE_DAYS,
+                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each credited purchase shared over the buyer's paid clicks by recency.
+
+    A click made d days before the credited (last) click weighs
+    2 ** (-d / half_life_days), and each purchase is split over the buyer's
+    clicks in proportion to their weights, so the last click keeps the largest
+    share and every earlier campaign gets some. The shares of one purchase
+    add up to 1, and decay revenue adds up to the credited revenue. Measuring
+    from the last click rather than the sale gives the same shares, and keeps
+    every weight in (0, 1]. Last-click counts sit beside it for comparison.
+
+    A buyer has one credited purchase, so the join yields one row per click
+    of a buyer, reduced per (visitor, triple) before the per-visitor sum; that
+    window holds at most the campaigns one buyer clicked.
+    """
+    purchases = attributed.where(is_attributed_purchase(rules) & F.col("visit_date").isNotNull()).select(
+        "visitor_id", F.col("visit_date").alias("_last"),
+        *[F.col(c).alias(f"_c_{c}") for c in UTM], "amount")
+    clicks = (paid_sessions(sessions, rules)
+              .where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+              .select("visitor_id", "visit_date", *UTM))
+    half_life_micros = float(half_life_days) * 86400 * 1_000_000
+    age = F.timestamp_diff("MICROSECOND", F.col("visit_date"), F.col("_last"))
+    weighted = clicks.join(purchases, "visitor_id").where(F.col("visit_date") <= F.col("_last")).select(
+        "visitor_id", *UTM, "amount", F.pow(F.lit(2.0), -age / F.lit(half_life_micros)).alias("_w"))
+    per_campaign = weighted.groupBy("visitor_id", *UTM).agg(
+        F.sum("_w").alias("_w"), F.max("amount").alias("amount"))
+    share = F.col("_w") / F.sum("_w").over(Window.partitionBy("visitor_id"))
+    shares = per_campaign.select(
+        *UTM, F.lit(0).alias("_credit"), F.lit(None).cast("bigint").alias("_credit_amount"),
+        share.alias("_share"), (share * F.col("amount")).alias("_share_amount"))
+    credits = purchases.select(
+        *[F.col(f"_c_{c}").alias(c) for c in UTM], F.lit(1).alias("_credit"),
+        F.col("amount").alias("_credit_amount"), F.lit(0.0).alias("_share"),
+        F.lit(None).cast("double").alias("_share_amount"))
+    return credits.unionByName(shares).groupBy(*UTM).agg(
+        F.sum("_credit").cast("bigint").alias("credited_purchases"),
+        F.coalesce(F.sum("_credit_amount"), _zero()).alias("credited_revenue"),
+        F.sum("_share").alias("decay_purchases"),
+        F.coalesce(F.sum("_share_amount"), F.lit(0.0)).alias("decay_revenue"))

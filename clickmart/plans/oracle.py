@@ -318,6 +318,44 @@ FULL JOIN assists AS a
    AND c.utm_medium IS NOT DISTINCT FROM a.utm_medium
    AND c.utm_campaign IS NOT DISTINCT FROM a.utm_campaign"""
 
+# Time decay written per click: each click's weight over the sum of its buyer's weights.
+TIME_DECAY_ATTRIBUTION_SQL = f"""WITH {ATTRIBUTED_CTE}, purchases AS (
+    SELECT visitor_id, visit_date AS last_click, utm_source, utm_medium, utm_campaign, amount
+    FROM attributed
+    WHERE lead_id IS NOT NULL AND COALESCE({PURCHASE}, FALSE) AND visit_date IS NOT NULL
+), weighted AS (
+    SELECT p.visitor_id, c.utm_source, c.utm_medium, c.utm_campaign, p.amount,
+           pow(2.0, -date_diff('microsecond', c.visit_date, p.last_click) / (7.0 * 86400 * 1000000)) AS w
+    FROM paid AS c
+    JOIN purchases AS p ON c.visitor_id = p.visitor_id AND c.visit_date <= p.last_click
+), shares AS (
+    SELECT utm_source, utm_medium, utm_campaign, amount,
+           w / SUM(w) OVER (PARTITION BY visitor_id) AS share
+    FROM weighted
+), decay AS (
+    SELECT utm_source, utm_medium, utm_campaign, SUM(share) AS decay_purchases,
+           COALESCE(SUM(share * amount), 0.0) AS decay_revenue
+    FROM shares
+    GROUP BY 1, 2, 3
+), credits AS (
+    SELECT utm_source, utm_medium, utm_campaign, COUNT(*) AS credited_purchases,
+           CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS credited_revenue
+    FROM purchases
+    GROUP BY 1, 2, 3
+)
+SELECT COALESCE(c.utm_source, d.utm_source) AS utm_source,
+       COALESCE(c.utm_medium, d.utm_medium) AS utm_medium,
+       COALESCE(c.utm_campaign, d.utm_campaign) AS utm_campaign,
+       COALESCE(c.credited_purchases, 0) AS credited_purchases,
+       COALESCE(c.credited_revenue, 0) AS credited_revenue,
+       COALESCE(d.decay_purchases, 0.0) AS decay_purchases,
+       COALESCE(d.decay_revenue, 0.0) AS decay_revenue
+FROM credits AS c
+FULL JOIN decay AS d
+    ON c.utm_source IS NOT DISTINCT FROM d.utm_source
+   AND c.utm_medium IS NOT DISTINCT FROM d.utm_medium
+   AND c.utm_campaign IS NOT DISTINCT FROM d.utm_campaign"""
+
 LEAD_ATTRIBUTION_COVERAGE_SQL = f"""WITH {ATTRIBUTED_CTE}, created AS (
     SELECT DISTINCT CAST(created_at AS DATE) AS created_day, lead_id
     FROM leads WHERE lead_id IS NOT NULL
@@ -748,6 +786,7 @@ def oracle_queries() -> dict[str, str]:
         "days_to_lead_distribution": DAYS_TO_LEAD_DISTRIBUTION_SQL,
         "lead_attribution_coverage": LEAD_ATTRIBUTION_COVERAGE_SQL,
         "campaign_assists": CAMPAIGN_ASSISTS_SQL,
+        "time_decay_attribution": TIME_DECAY_ATTRIBUTION_SQL,
         "touches_before_lead": TOUCHES_BEFORE_LEAD_SQL,
         "campaign_funnel_counts": CAMPAIGN_FUNNEL_COUNTS_SQL,
         "campaign_daily_costs": CAMPAIGN_DAILY_COSTS_SQL,

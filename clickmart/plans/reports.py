@@ -142,6 +142,12 @@ def campaign_assists(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.campaign_assists(t.sessions, attributed(t))
 
 
+def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited purchases shared over each buyer's paid clicks with a seven-day half-life."""
+    t = load_tables(spark, data_dir)
+    return diag.time_decay_attribution(t.sessions, attributed(t))
+
+
 def lead_attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lead-creation day, how many leads receive credit."""
     t = load_tables(spark, data_dir)

@@ -76,6 +76,17 @@ def test_campaign_assists(spark, fixture_dir):
     ], key=str)
 
 
+def test_time_decay_attribution(spark, fixture_dir):
+    got = {row[:3]: row[3:] for row in rows(r.time_decay_attribution(spark, fixture_dir))}
+    earlier = 2 ** (-1 / (7 * 24))      # v1's vk click, one hour before the credited one
+    vk_share = earlier / (1 + earlier)  # v8's two clicks at the same instant split evenly
+    assert set(got) == {("yandex", "cpc", "a"), ("vk", "cpc", "a"), ("telegram", "cpp", "b")}
+    assert got[("yandex", "cpc", "a")] == pytest.approx((1, 1000, 1 - vk_share + 0.5,
+                                                         1000 * (1 - vk_share) + 100))
+    assert got[("vk", "cpc", "a")] == pytest.approx((1, 200, vk_share + 0.5, 1000 * vk_share + 100))
+    assert got[("telegram", "cpp", "b")] == pytest.approx((1, 500, 1.0, 500.0))
+
+
 def test_campaign_payback_days(spark, fixture_dir):
     got = sorted(rows(r.campaign_payback_days(spark, fixture_dir)), key=str)
     assert got == sorted([
