@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,21 +59,18 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
-def spread(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions of all members of runs ``codes``, where run c begins at starts[c]."""
-    size = sizes[codes]
-    ends = np.cumsum(size)
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of all members of the given runs, one run after the other."""
+    ends = np.cumsum(sizes)
     total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(starts[codes] - (ends - size), size) + np.arange(total)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(total)
 
 
-class TextEncoder:
-    def __init__(self, file: TokenizerFile):
-        self.file = file
-        self.library = Tokenizer.from_file(file.path)
-        self.library.encode_special_tokens = True
-        self.pattern = regex.compile(file.pieces)
-        self.letters = _byte_letters()
+class PieceIds:
+    """Ids of text pieces, each computed once while it is remembered."""
+
+    def __init__(self, encode_piece: Callable[[str], list[int]]):
+        self.encode_piece = encode_piece
         self._forget()
 
     def _forget(self) -> None:
@@ -81,13 +78,38 @@ class TextEncoder:
         self.ids, self.ends = array("I"), array("q", [0])  # ids of all pieces in a row; where each ends
 
     def _learn(self, pieces: list[str]) -> None:
-        tokenize, letters = self.library.model.tokenize, self.letters
         for piece in pieces:
-            shown = piece if piece.isascii() and piece.isalnum() else piece.encode("utf-8").decode("latin-1").translate(letters)
-            self.ids.extend([t.id for t in tokenize(shown)])
+            self.ids.extend(self.encode_piece(piece))
             self.slots[piece] = len(self.ends) - 1
             self.ends.append(len(self.ids))
 
+    def of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the pieces in a row, and the number of ids of each piece."""
+        codes, distinct = pd.factorize(np.array(pieces, dtype=object))
+        if len(self.slots) > MAX_PIECES:
+            self._forget()
+        self._learn([p for p in distinct if p not in self.slots])
+        slots = np.fromiter(map(self.slots.__getitem__, distinct), dtype=np.int64, count=len(distinct))[codes]
+        starts = np.frombuffer(self.ends, np.int64)[slots]
+        sizes = np.frombuffer(self.ends, np.int64)[slots + 1] - starts
+        where = spread(starts, sizes)
+        return (np.frombuffer(self.ids, np.uint32)[where] if len(where) else np.empty(0, np.uint32)), sizes
+
+
+class TextEncoder:
+    def __init__(self, file: TokenizerFile):
+        self.file = file
+        self.library = Tokenizer.from_file(file.path)
+        self.library.encode_special_tokens = True
+        self.pattern = regex.compile(file.pieces)
+        self.letters = _byte_letters()
+        self.pieces = PieceIds(self._piece_ids)
+
+    def _piece_ids(self, piece: str) -> list[int]:
+        if not (piece.isascii() and piece.isalnum()):
+            piece = piece.encode("utf-8").decode("latin-1").translate(self.letters)
+        return [t.id for t in self.library.model.tokenize(piece)]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
         pieces: list[str] = []
@@ -99,18 +121,11 @@ class TextEncoder:
             else:
                 whole[i] = np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
             ends[i + 1] = len(pieces)
-        codes, distinct = pd.factorize(np.array(pieces, dtype=object))
-        if len(self.slots) > MAX_PIECES:
-            self._forget()
-        self._learn([p for p in distinct if p not in self.slots])
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), dtype=np.int64, count=len(distinct))[codes]
-        edges = np.array(self.ends)
-        sizes = np.diff(edges)
-        ids = np.array(self.ids, dtype=np.uint32)[spread(slots, edges, sizes)]
-        before = np.concatenate([[0], np.cumsum(sizes[slots])])
-        counts = np.diff(before[ends])
+        ids, sizes = self.pieces.of(pieces)
+        before = np.concatenate([[0], np.cumsum(sizes)])[ends]
+        counts = np.diff(before)
         if whole:
-            parts = np.split(ids, before[ends][1:-1])
+            parts = np.split(ids, before[1:-1])
             parts = [whole.get(i, part) for i, part in enumerate(parts)]
             ids, counts = np.concatenate(parts), np.array([len(p) for p in parts], dtype=np.int64)
         return ids, counts
