@@ -26,7 +26,7 @@ BYTE_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 WORD_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 
 # Characters that every Unicode version classifies alike and that NFC leaves alone.
-PLAIN = regex.compile(r"[\t\n\r\x20-\x7EÀ-įı-ž]*")
+PLAIN = regex.compile(r"[\t\n\r\x20-\x7E\u00C0-\u012F\u0131-\u017E]*")
 
 MAX_PIECES = 400_000  # pieces remembered by one Python worker (about 80 MB)
 CHUNK_CHARS = 4_000_000  # characters split at a time
