@@ -68,6 +68,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
-            return links.select(F.col("a").alias("item"), F.col("b").alias("component"))
+            return links.union(links.select("b", "b").distinct()).toDF("item", "component")
         state = now
         links = written(_toward_smallest(_toward_smallest(links, True), False).where("a != b").distinct(), "links")

@@ -32,23 +32,24 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     lines are grouped, so a line in a third of all documents is summed up before it
     is shuffled.
     """
-    hashes = F.array_compact(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)))
-    lines = docs.select("doc_id", F.explode(hashes).alias("line"))
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    # Whole rows travel as one struct, so their other columns may have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"))
+    hashes = F.array_compact(F.array_distinct(F.transform(F.split("doc.text", "\n"), _line_hash)))
+    lines = rows.select("doc.doc_id", F.explode(hashes).alias("line"))
     common = lines.groupBy("line").count().where(F.col("count") >= min_documents).select("line")
-    drops = (lines.join(common, "line").groupBy("doc_id")
-             .agg(F.collect_set("line").alias("common_lines")).withColumnRenamed("doc_id", "dropped_from"))
-    joined = docs.drop("n_lines", "n_dropped").join(drops, F.col("doc_id").eqNullSafe(F.col("dropped_from")), "left")
-    all_lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    kept = F.when(F.col("common_lines").isNull(), all_lines).otherwise(F.filter(
-        all_lines, lambda line: ~F.coalesce(F.array_contains("common_lines", _line_hash(line)), F.lit(False))))
-    columns = [F.array_join("kept_lines", "\n").alias("text") if c == "text" else F.col(f"`{c}`")
-               for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return joined.withColumn("kept_lines", kept).select(
-        *columns, F.size(all_lines).cast("bigint").alias("n_lines"),
-        (F.size(all_lines) - F.size("kept_lines")).cast("bigint").alias("n_dropped"))
+    drops = lines.join(common, "line").groupBy("doc_id").agg(F.collect_set("line").alias("common"))
+    joined = rows.join(drops, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    all_lines = F.split(F.coalesce("doc.text", F.lit("")), "\n")
+    kept = F.when(F.col("common").isNull(), all_lines).otherwise(F.filter(
+        all_lines, lambda line: ~F.coalesce(F.array_contains("common", _line_hash(line)), F.lit(False))))
+    counted = joined.select("doc", F.size(all_lines).alias("before"), kept.alias("kept"))
+    return counted.select(
+        *[F.array_join("kept", "\n").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in columns],
+        F.col("before").cast("bigint").alias("n_lines"), (F.col("before") - F.size("kept")).cast("bigint").alias("n_dropped"))
 
 
 def documents_without_common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Line counts of all documents, and the checksum of the text that stays."""
-    kept = drop_common_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    kept = drop_common_lines(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -44,15 +44,14 @@ def assign_shards(docs: DataFrame, shards: list[str], key: str = "doc_id", slots
     columns, so that they don't meet in one shard.
     """
     spark = docs.sparkSession
-    docs = docs.drop("shard")
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != "shard"]
     owners = ",".join(map(str, slot_table(shards, slots)))
     table = (spark.range(1)
-             .select(F.posexplode(F.split(F.lit(owners), ",").cast("array<int>")).alias("claimed_slot", "owner"))
-             .select("claimed_slot", F.get(F.array(*map(F.lit, shards)), "owner").alias("shard")))
-    whole_row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    hashed = F.when(F.col(key).isNull(), whole_row).otherwise(F.xxhash64(key))
-    slot = F.pmod(hashed, F.lit(slots)).cast("int")
-    return docs.join(F.broadcast(table), slot == table.claimed_slot, "left").drop("claimed_slot")
+             .select(F.posexplode(F.split(F.lit(owners), ",").cast("array<int>")).alias("slot", "owner"))
+             .select("slot", F.get(F.array(*map(F.lit, shards)), "owner").alias("shard")))
+    hashed = F.when(F.col(key).isNull(), F.xxhash64(*columns)).otherwise(F.xxhash64(key))
+    placed = docs.select(F.struct(*columns).alias("doc"), F.pmod(hashed, F.lit(slots)).cast("int").alias("slot"))
+    return placed.join(F.broadcast(table), "slot").select("doc.*", "shard")
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
