@@ -46,17 +46,15 @@ def shared_dir(spark: SparkSession) -> str:
     one gets a fresh private folder (and uses it as its checkpoint folder);
     a cluster session must name one.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="clickmart-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickmart-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
