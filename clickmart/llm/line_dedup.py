@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.llm.storage import written
+
 MIN_DOCUMENTS = 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def line_key(line: Column) -> Column:
-    """What makes lines alike: no ASCII white space at the ends, A-Z in lower case."""
-    bare = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
-    ascii_only = F.length(bare) == F.octet_length(bare)
-    return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
+def _lower(line: Column) -> Column:
+    ascii_only = F.length(line) == F.octet_length(line)
+    return F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
+
 
+def line_hashes(text: Column) -> Column:
+    """For each line of a text, 96 bits of hash of what makes lines alike: no ASCII white
+    space at the ends, and A-Z in lower case. Null where nothing is left.
 
-def _line_hash(line: Column) -> Column:
-    """96 bits of hash, null for an empty key; a stray match among billions of lines is unlikely."""
-    key = line_key(line)
-    return F.when(key != "", F.struct(F.xxhash64(key).alias("high"), F.hash(key).alias("low")))
+    A stray match among billions of lines is unlikely. Each step is an array of its
+    own, so that it is computed once for each line.
+    """
+    bare = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")))
+    return F.transform(F.transform(bare, _lower), lambda key: F.when(
+        F.octet_length(key) > 0, F.struct(F.xxhash64(key).alias("high"), F.hash(key).alias("low"))))
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -35,14 +41,15 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     # Whole rows travel as one struct, so their other columns may have any names.
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"))
-    hashes = F.array_compact(F.array_distinct(F.transform(F.split("doc.text", "\n"), _line_hash)))
-    lines = rows.select("doc.doc_id", F.explode(hashes).alias("line"))
+    hashes = F.explode(F.array_compact(F.array_distinct(line_hashes(F.col("doc.text")))))
+    lines = written(rows.select("doc.doc_id", hashes.alias("line")), "line_hashes")
     common = lines.groupBy("line").count().where(F.col("count") >= min_documents).select("line")
     drops = lines.join(common, "line").groupBy("doc_id").agg(F.collect_set("line").alias("common"))
     joined = rows.join(drops, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
     all_lines = F.split(F.coalesce("doc.text", F.lit("")), "\n")
-    kept = F.when(F.col("common").isNull(), all_lines).otherwise(F.filter(
-        all_lines, lambda line: ~F.coalesce(F.array_contains("common", _line_hash(line)), F.lit(False))))
+    own = F.arrays_zip(all_lines.alias("line"), line_hashes(F.col("doc.text")).alias("hash"))
+    uncommon = F.filter(own, lambda x: x["hash"].isNull() | ~F.array_contains("common", x["hash"]))
+    kept = F.when(F.col("common").isNull(), all_lines).otherwise(uncommon["line"])
     counted = joined.select("doc", F.size(all_lines).alias("before"), kept.alias("kept"))
     return counted.select(
         *[F.array_join("kept", "\n").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in columns],
