@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from clickmart.llm.tokens import PieceIds, chunks, spread
+from clickmart.llm.tokens import BYTE_PIECES, PLAIN, PieceIds, chunks, spread
 
 # \s is spelled out as Unicode's white space, since libraries differ on control characters.
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
@@ -88,7 +89,7 @@ class BytePairs:
         self.numbers = [number for number, _ in ranked]
         self.whole = PerfectHash(self.tokens)
         self.ranks = dict(zip(self.tokens, self.numbers))
-        self.pattern = regex.compile(PIECES)
+        self.any_pieces, self.plain_pieces = regex.compile(PIECES), re.compile(BYTE_PIECES)
         self.pieces = PieceIds(self.encode_piece)
         sizes = np.zeros(self.numbers[-1] + 1, dtype=np.int64)
         sizes[self.numbers] = [len(t) for t in self.tokens]
@@ -125,7 +126,7 @@ class BytePairs:
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = [self.pattern.findall(text) for text in texts]
+        found = [(self.plain_pieces if PLAIN.fullmatch(text) else self.any_pieces).findall(text) for text in texts]
         ids, sizes = self.pieces.of([piece for own in found for piece in own])
         before = np.concatenate([[0], np.cumsum(sizes)])
         return np.split(ids, before[np.cumsum([len(own) for own in found])][:-1])

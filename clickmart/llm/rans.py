@@ -62,7 +62,9 @@ def _encode(places: np.ndarray, table: Table) -> list[bytes]:
 
 def encode(tokens: np.ndarray, table: Table) -> list[bytes]:
     """One byte string for every BLOCK ids; the last may hold fewer."""
-    places = np.searchsorted(table.ids, tokens)
+    place_of = np.zeros(int(table.ids[-1]) + 1 if len(table.ids) else 0, dtype=np.int32)
+    place_of[table.ids] = np.arange(len(table.ids))
+    places = place_of[tokens]
     full = len(tokens) // BLOCK
     out = _encode(places[:full * BLOCK].reshape(full, -1, LANES), table) if full else []
     if len(rest := places[full * BLOCK:]):

@@ -12,23 +12,24 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import regex
 from tokenizers import Tokenizer
 
-# How the two kinds of tokenizer file split a text into pieces.
-BYTE_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
-
 # Characters that every Unicode version classifies alike and that NFC leaves alone.
-PLAIN = regex.compile(r"[\t\n\r\x20-\x7E\u00C0-\u012F\u0131-\u017E]*")
+LETTERS = r"A-Za-zÀ-ÖØ-öø-įı-ž"
+PLAIN = re.compile(r"[\t\n\r\x20-\x7EÀ-įı-ž]*")
+
+# How the two kinds of tokenizer file split a text of such characters into pieces.
+BYTE_PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+"
+WORD_PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\s{LETTERS}0-9]+"
 
-MAX_PIECES = 400_000  # pieces remembered by one Python worker (about 80 MB)
+MAX_PIECES = 1_000_000  # pieces remembered by one Python worker (about 200 MB)
 CHUNK_CHARS = 4_000_000  # characters split at a time
 
 
@@ -101,14 +102,17 @@ class TextEncoder:
         self.file = file
         self.library = Tokenizer.from_file(file.path)
         self.library.encode_special_tokens = True
-        self.pattern = regex.compile(file.pieces)
+        self.pattern = re.compile(file.pieces)
         self.letters = _byte_letters()
         self.pieces = PieceIds(self._piece_ids)
 
     def _piece_ids(self, piece: str) -> list[int]:
-        if not (piece.isascii() and piece.isalnum()):
-            piece = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-        return [t.id for t in self.library.model.tokenize(piece)]
+        word = piece[1:] if piece[0] == " " else piece
+        if word.isascii() and word.isalnum():
+            shown = piece if word is piece else self.letters[0x20] + word
+        else:
+            shown = piece.encode("utf-8").decode("latin-1").translate(self.letters)
+        return [t.id for t in self.library.model.tokenize(shown)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
