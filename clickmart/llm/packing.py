@@ -93,26 +93,23 @@ def evolve(lengths: list[int], elites: list[Packing], capacity: int, seed: int)
     rng = random.Random(seed)
     fewest = fewest_bins(np.array(lengths, dtype=np.int64), capacity)
 
-    def rank(packing: Packing) -> tuple[int, int]:
-        return len(packing), -sum(sum(lengths[i] for i in inside) ** 2 for inside in packing)
+    def ranked(packing: Packing) -> tuple[int, int, Packing]:
+        """Fewer bins are better, then bins filled less evenly."""
+        return len(packing), -sum(sum([lengths[i] for i in inside]) ** 2 for inside in packing), packing
 
-    population = list(elites)
     by_length = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    while len(population) < POPULATION:
-        if population and len(min(population, key=len)) <= fewest:
-            break
-        # The first packing places the longest pieces first, the others blur that order.
-        blur = capacity / 8 * bool(population or seed % ISLANDS)
-        order = sorted(by_length, key=lambda i: -lengths[i] + rng.uniform(0, blur)) if blur else by_length
-        population.append(place(order, [], lengths, capacity))
-    population.sort(key=rank)
+    population = [ranked(p) for p in elites or [place(by_length, [], lengths, capacity)]]
+    while len(population) < POPULATION and min(population)[0] > fewest:
+        # Blurring the order of lengths gives each island packings of its own.
+        order = sorted(by_length, key=lambda i: -lengths[i] + rng.uniform(0, capacity / 8))
+        population.append(ranked(place(order, [], lengths, capacity)))
     for _ in range(GENERATIONS):
-        if len(population[0]) <= fewest:
+        if min(population)[0] <= fewest:
             break
-        first, second = rng.sample(population, 2)
-        population.append(crossover(first, second, lengths, capacity, rng))
-        population = sorted(population, key=rank)[:POPULATION]
-    return population[0]
+        (_, _, first), (_, _, second) = rng.sample(population, 2)
+        population.append(ranked(crossover(first, second, lengths, capacity, rng)))
+        population = sorted(population)[:POPULATION]
+    return min(population)[2]
 
 
 def _bins_of(packing: Packing, n: int) -> np.ndarray:
@@ -184,7 +181,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             islands = islands.join(guests, ["group", "island"]).select(
                 "group", "island", "lengths", F.concat("elites", "guests").alias("elites"))
         # One island is one row; spread them, since evolving takes far longer than moving.
-        spread = islands.repartition(max(1, min(groups * ISLANDS, 10_000)), "group", "island")
+        tasks = min(groups * ISLANDS, 10_000)
+        spread = islands.repartitionById(tasks, F.pmod(F.col("group") * ISLANDS + F.col("island"), F.lit(tasks)).cast("int"))
         islands = written(_evolved(spread, capacity), "packing_islands")
     best = islands.groupBy("group").agg(F.min_by(
         F.struct(F.get("elites", F.lit(0)).alias("bins"), "offsets"),

@@ -18,7 +18,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from tokenizers import Tokenizer
 
 # Characters that every Unicode version classifies alike and that NFC leaves alone.
@@ -67,32 +66,31 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - sizes), sizes) + np.arange(total)
 
 
-class PieceIds:
-    """Ids of text pieces, each computed once while it is remembered."""
+class PieceIds(dict):
+    """Numbers text pieces as they are looked up, and keeps the ids of each."""
 
     def __init__(self, encode_piece: Callable[[str], list[int]]):
+        super().__init__()
         self.encode_piece = encode_piece
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}  # piece -> its number
+        self.clear()
         self.ids, self.ends = array("I"), array("q", [0])  # ids of all pieces in a row; where each ends
 
-    def _learn(self, pieces: list[str]) -> None:
-        for piece in pieces:
-            self.ids.extend(self.encode_piece(piece))
-            self.slots[piece] = len(self.ends) - 1
-            self.ends.append(len(self.ids))
+    def __missing__(self, piece: str) -> int:
+        self.ids.extend(self.encode_piece(piece))
+        self.ends.append(len(self.ids))
+        self[piece] = number = len(self.ends) - 2
+        return number
 
     def of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces in a row, and the number of ids of each piece."""
-        codes, distinct = pd.factorize(np.array(pieces, dtype=object))
-        if len(self.slots) > MAX_PIECES:
+        if len(self) > MAX_PIECES:
             self._forget()
-        self._learn([p for p in distinct if p not in self.slots])
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), dtype=np.int64, count=len(distinct))[codes]
-        starts = np.frombuffer(self.ends, np.int64)[slots]
-        sizes = np.frombuffer(self.ends, np.int64)[slots + 1] - starts
+        numbers = np.fromiter(map(self.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        starts = np.frombuffer(self.ends, np.int64)[numbers]
+        sizes = np.frombuffer(self.ends, np.int64)[numbers + 1] - starts
         where = spread(starts, sizes)
         return (np.frombuffer(self.ids, np.uint32)[where] if len(where) else np.empty(0, np.uint32)), sizes
 
