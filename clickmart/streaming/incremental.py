@@ -6,14 +6,15 @@ batch the target equals the full recomputation over every row received so far.
 
 State lives under ``state_dir``:
 
-* ``snapshots/v=<n>/<table>`` - the state after batch ``n``, written in full;
-* ``commits/<n>``             - a marker written once snapshot ``n`` is complete.
+* ``snapshots/v=<n>/<table>`` - the state after ``n`` batches, written in full;
+* ``commits/<n>.batch=<id>``   - a marker written once snapshot ``n`` is complete.
 
-Applying batch ``n`` reads the latest committed snapshot, writes snapshot ``n``
-and then its marker. A batch whose marker exists is skipped, and a batch that
-stopped half way is redone from the previous snapshot, so every batch counts
-exactly once across stops and restarts. Each snapshot is a written table, so
-lineage never grows across batches.
+Applying a batch reads the latest committed snapshot, writes the next one and
+then its marker, which names the batch. Only a batch named by some marker is
+skipped, so batches may arrive in any order. A batch that stopped half way is
+redone from the previous snapshot, so every batch counts exactly once across
+stops and restarts. Each snapshot is a written table, so lineage never grows
+across batches. One job at a time may write to a state folder.
 
 Attribution state is two tables: each visitor's best paid visit so far and the
 visitor's leads that may still be credited. The best visit only ever moves to
@@ -23,6 +24,7 @@ Only visitors touched by the batch are re-attributed and upserted.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,9 @@ COSTS_STATE = StructType([StructField("visit_date", DateType()),
                           StructField("total_cost", LongType())])
 
 
+COMMIT = re.compile(r"(?P<version>\d+)\.batch=(?P<batch>-?\d+)")
+
+
 class SnapshotStore:
     """Numbered, fully written snapshots of a few named tables with commit markers."""
 
@@ -57,13 +62,18 @@ class SnapshotStore:
         self.root = state_dir.rstrip("/")
         self.tables = tables
 
+    def _commits(self) -> dict[int, int]:
+        """The batch that each complete snapshot applied."""
+        found = (COMMIT.fullmatch(name) for name in fs.list_names(self.spark, f"{self.root}/commits"))
+        return {int(m["version"]): int(m["batch"]) for m in found if m}
+
     def committed(self) -> list[int]:
-        return sorted(int(name) for name in fs.list_names(self.spark, f"{self.root}/commits")
-                      if name.isdigit())
+        """Ids of the applied batches."""
+        return sorted(self._commits().values())
 
     def latest(self) -> int | None:
-        done = self.committed()
-        return done[-1] if done else None
+        """Number of the last complete snapshot."""
+        return max(self._commits(), default=None)
 
     def path(self, version: int, table: str) -> str:
         return f"{self.root}/snapshots/v={version}/{table}"
@@ -80,8 +90,8 @@ class SnapshotStore:
                     mode="overwrite")
         return self.read(version, table)
 
-    def commit(self, version: int) -> None:
-        fs.write_marker(self.spark, f"{self.root}/commits/{version}", str(version))
+    def commit(self, version: int, batch_id: int) -> None:
+        fs.write_marker(self.spark, f"{self.root}/commits/{version}.batch={batch_id}")
 
 
 ATTRIBUTION_TABLES = {"batch_visits": VISITS_STATE, "visits": VISITS_STATE, "leads": LEADS_STATE,
@@ -123,11 +133,12 @@ def apply_attribution_batch(spark: SparkSession, state_dir: str, batch_id: int,
                             rules: Rules = DEFAULT_RULES) -> bool:
     """Apply one batch of visits and leads; False if it was applied before."""
     store = SnapshotStore(spark, state_dir, ATTRIBUTION_TABLES)
-    prev = store.latest()
-    if prev is not None and batch_id <= prev:
+    if batch_id in store.committed():
         return False
-    _advance_attribution(store, prev, batch_id, sessions, leads, rules)
-    store.commit(batch_id)
+    prev = store.latest()
+    version = 0 if prev is None else prev + 1
+    _advance_attribution(store, prev, version, sessions, leads, rules)
+    store.commit(version, batch_id)
     return True
 
 
@@ -139,7 +150,7 @@ def attribution_target(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def merge_attribution_batches(spark: SparkSession, batches, state_dir: str,
                               rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Apply ``(batch_id, sessions, leads)`` batches in order; return the target."""
+    """Apply ``(batch_id, sessions, leads)`` batches in the given order; return the target."""
     for batch_id, sessions, leads in batches:
         apply_attribution_batch(spark, state_dir, batch_id, sessions, leads, rules)
     return attribution_target(spark, state_dir)
@@ -162,14 +173,15 @@ def apply_mart_batch(spark: SparkSession, state_dir: str, batch_id: int, session
     batch. Groups left without visitors disappear.
     """
     store = SnapshotStore(spark, state_dir, MART_TABLES)
-    prev = store.latest()
-    if prev is not None and batch_id <= prev:
+    if batch_id in store.committed():
         return False
+    prev = store.latest()
+    version = 0 if prev is None else prev + 1
     prev_target = store.read(prev, "target")
-    target, touched = _advance_attribution(store, prev, batch_id, sessions, leads, rules)
+    target, touched = _advance_attribution(store, prev, version, sessions, leads, rules)
 
     batch_costs = campaign_daily_costs(ads.select("campaign_date", *UTM, "daily_spent"))
-    costs = store.put(batch_id, "costs", store.read(prev, "costs").unionByName(batch_costs)
+    costs = store.put(version, "costs", store.read(prev, "costs").unionByName(batch_costs)
                       .groupBy(*MART_KEY).agg(F.sum("total_cost").alias("total_cost")))
 
     def group_keys(rows: DataFrame) -> DataFrame:
@@ -183,8 +195,8 @@ def apply_mart_batch(spark: SparkSession, state_dir: str, batch_id: int, session
     members = _key_join(day_target, affected, "left_semi", ["_day", *UTM]).drop("_day")
     refreshed = join_campaign_costs(campaign_funnel_counts(members, rules), costs)
     kept = _key_join(store.read(prev, "mart"), affected, "left_anti", MART_KEY)
-    store.put(batch_id, "mart", kept.select(*MART_COLUMNS).unionByName(refreshed.select(*MART_COLUMNS)))
-    store.commit(batch_id)
+    store.put(version, "mart", kept.select(*MART_COLUMNS).unionByName(refreshed.select(*MART_COLUMNS)))
+    store.commit(version, batch_id)
     return True
 
 

@@ -46,6 +46,18 @@ def test_attribution_merge_equals_full_run(spark, sources, scratch, which):
     assert ok, why
 
 
+def test_batches_count_in_any_order(spark, sources, scratch):
+    t = load_tables(spark, sources[2])
+    batches = list(zip([7, 0, 9, 3], split(t.sessions, 7), split(t.leads, 11), split(t.vk_ads, 3), split(t.ya_ads, 4)))
+    for batch_id, sessions, leads, _, _ in batches:
+        assert apply_attribution_batch(spark, f"{scratch}/state", batch_id, sessions, leads)
+        assert not apply_attribution_batch(spark, f"{scratch}/state", batch_id, sessions, leads)
+    ok, why = same_rows(attribution_target(spark, f"{scratch}/state").collect(), r.attributed(t).collect())
+    assert ok, why
+    ok, why = same_rows(upsert_mart_batches(spark, batches, f"{scratch}/mart").collect(), r.mart(t).collect())
+    assert ok, why
+
+
 def test_attribution_merge_restarts_without_double_apply(spark, sources, scratch):
     t = load_tables(spark, sources[0])
     batches = list(zip(range(N_BATCHES), split(t.sessions, 3), split(t.leads, 5)))
