@@ -152,7 +152,9 @@ def touches_before_lead(sessions: DataFrame, leads: DataFrame, rules: Rules = DE
     zero = _zero()
     flags = [F.lit(1), F.when(is_paid("medium", rules), 1).otherwise(0),
              F.when(is_organic_source("source", rules), 1).otherwise(0)]
-    timed = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    with_lead = leads.where(F.col("created_at").isNotNull()).select("visitor_id")
+    timed = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).join(
+        with_lead, "visitor_id", "left_semi")
     per_time = timed.groupBy("visitor_id", F.col("visit_date").alias("t")).agg(
         *[F.sum(flag).cast("bigint").alias(c) for flag, c in zip(flags, TOUCH_COUNTS)])
     known = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
@@ -278,3 +280,30 @@ def time_decay_attribution(sessions: DataFrame, attributed: DataFrame,
         F.coalesce(F.sum("_credit_amount"), _zero()).alias("credited_revenue"),
         F.sum("_share").alias("decay_purchases"),
         F.coalesce(F.sum("_share_amount"), F.lit(0.0)).alias("decay_revenue"))
+
+
+def leads_by_click_hour(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Credited leads and purchases per weekday (1 is Monday) and hour of the click."""
+    return attributed.where(F.col("lead_id").isNotNull()).groupBy(
+        (F.weekday("visit_date") + 1).alias("click_weekday"), F.hour("visit_date").alias("click_hour")).agg(
+        F.count(F.lit(1)).alias("leads_count"),
+        F.count(F.when(is_attributed_purchase(rules), True)).alias("purchases_count"))
+
+
+def reactivated_buyers(attributed: DataFrame, visits: DataFrame, days: int = 30,
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Purchases whose credited click came ``days`` or more after the visitor's last visit.
+
+    ``visits`` has all visits, archived ones too. Buyers without an earlier visit are
+    new, not reactivated. Each visit meets at most one purchase, and only the latest
+    earlier visit is kept while visits are still where they were read.
+    """
+    buyers = attributed.where(F.col("lead_id").isNotNull() & is_attributed_purchase(rules)).select(
+        "visitor_id", "visit_date", *UTM, "lead_id", "amount")
+    clicks = buyers.select("visitor_id", F.col("visit_date").alias("_click"))
+    previous = visits.join(clicks, "visitor_id").where(F.col("visit_date") < F.col("_click")).groupBy("visitor_id").agg(
+        F.max("visit_date").alias("previous_visit_date"))
+    away = F.floor(F.expr("timestampdiff(SECOND, previous_visit_date, visit_date)") / 86_400).cast("int")
+    return buyers.join(previous, "visitor_id").select(
+        "visitor_id", "previous_visit_date", "visit_date", away.alias("days_away"), *UTM, "lead_id", "amount").where(
+        F.col("days_away") >= days)

@@ -17,6 +17,7 @@ from clickmart.functions.metrics import (
 )
 from clickmart.functions.predicates import is_attributed_purchase, to_day, week_start
 from clickmart.operators.funnel import converting_campaign_days
+from clickmart.operators.quality import leads_current_state
 from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.sources.schemas import MART_KEY, UTM
 
@@ -132,21 +133,28 @@ def campaign_cumulative_revenue(mart: DataFrame) -> DataFrame:
         F.sum("purchases_count").over(running).alias("cumulative_purchases"))
 
 
-def campaign_rolling_unit_economics(mart: DataFrame, days: int = 7) -> DataFrame:
+def campaign_rolling_unit_economics(mart: DataFrame, costs: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-calendar-day sums and ratios per campaign-day of the mart.
 
     Each mart row sums the rows of the same utm triple (null labels grouped
-    together, as in the mart) dated from ``days - 1`` days before it up to it;
-    days without a mart row simply add nothing. Rows with an unknown day are
-    left out, as they have no place in a trailing window.
+    together, as in the mart) dated from ``days - 1`` days before it up to it.
+    Spend comes from ``costs``, so days without a credited visitor count too;
+    as in the mart, spend without a full triple matches nothing. Rows with an
+    unknown day are left out, as they have no place in a trailing window.
     """
     day_number = F.unix_date("visit_date")
     trailing = (Window.partitionBy(*UTM).orderBy(day_number)
                 .rangeBetween(-(days - 1), Window.currentRow))
     suffix = f"_{days}d"
-    rolled = mart.where(F.col("visit_date").isNotNull()).select(
-        "visit_date", *UTM,
-        *[F.sum(c).over(trailing).alias(f"{c}{suffix}") for c in [*COUNT_SUMS, "total_cost"]])
+    counts = mart.where(F.col("visit_date").isNotNull()).select("visit_date", *UTM, *COUNT_SUMS)
+    spent = costs.select("visit_date", *UTM, "total_cost").dropna(subset=["visit_date", *UTM])
+    # Both sides have one row per campaign-day; visitors_count marks the days of the mart.
+    daily = counts.unionByName(spent, allowMissingColumns=True).groupBy("visit_date", *UTM).agg(
+        *[F.sum(c).alias(c) for c in [*COUNT_SUMS, "total_cost"]])
+    rolled = daily.select(
+        "visit_date", *UTM, F.col("visitors_count").isNotNull().alias("_in_mart"),
+        *[F.sum(c).over(trailing).alias(f"{c}{suffix}") for c in [*COUNT_SUMS, "total_cost"]]
+    ).where("_in_mart").drop("_in_mart")
     return rolled.select(
         "*",
         metric_cpl(f"total_cost{suffix}", f"leads_count{suffix}").alias(f"cpl{suffix}"),
@@ -168,7 +176,8 @@ def first_click_cohorts(first_visits: DataFrame, leads: DataFrame, ads: DataFram
 
     ``first_visits`` has one row per visitor (the earliest paid visit). Every
     lead of a visitor created at or after that click counts for the cohort,
-    not only the credited one, so this is the cohort's whole later value.
+    not only the credited one, so this is the cohort's whole later value. A lead
+    that was exported several times counts once, in its latest state.
     Weekly spend of the same source (both platforms, by spend day) sits beside
     it; it is null where the source spent nothing that week.
 
@@ -176,7 +185,7 @@ def first_click_cohorts(first_visits: DataFrame, leads: DataFrame, ads: DataFram
     reduced per visitor before they are joined back to the cohort table.
     """
     visits = first_visits.select("visitor_id", "visit_date", "utm_source")
-    matched = leads.where(F.col("visitor_id").isNotNull()).join(
+    matched = leads_current_state(leads, rules).where(F.col("visitor_id").isNotNull()).join(
         visits.select(F.col("visitor_id").alias("_v"), F.col("visit_date").alias("_first")),
         (F.col("visitor_id") == F.col("_v")) & (F.col("created_at") >= F.col("_first")))
     per_visitor = matched.groupBy("visitor_id").agg(

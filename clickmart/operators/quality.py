@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.predicates import is_paid, is_purchase, is_successful_sale, to_day
@@ -54,3 +54,21 @@ def top_visitors_by_visits(sessions: DataFrame, n: int = 20, rules: Rules = DEFA
         F.sum("visits").alias("visits"), F.sum("paid_visits").alias("paid_visits"),
         F.count("day").alias("active_days"))
     return per_visitor.orderBy(F.col("visits").desc(), F.col("visitor_id").asc_nulls_last()).limit(n)
+
+
+def leads_current_state(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One whole row per lead_id: the latest state that the export shows.
+
+    The export has no time of change, but a lead is exported again once it is won.
+    So rows that look won by reason and by status come first, then those won by one
+    of them; then a known reason, the largest amount and the latest creation. The
+    remaining columns only settle ties. Repeated rows change nothing.
+    """
+    won = [F.coalesce(c, F.lit(False)).cast("int") for c in (
+        is_successful_sale(rules=rules), F.col("status_id") == rules.purchase_status)]
+    latest = Window.partitionBy("lead_id").orderBy(
+        (won[0] + won[1]).desc(), F.col("closing_reason").isNull(), F.col("amount").desc_nulls_last(),
+        F.col("created_at").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("visitor_id", "closing_reason", "status_id", "learning_format")])
+    return leads.withColumn("_place", F.row_number().over(latest)).where("_place = 1").select(
+        "lead_id", "visitor_id", "created_at", "amount", "closing_reason", "status_id", "learning_format")

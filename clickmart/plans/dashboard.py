@@ -8,6 +8,7 @@ at most the report being written.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from clickmart.plans.reports import lag_correlation_from, mart_from
 from clickmart.session import new_output_dir
 from clickmart.sources.readers import load_tables
 from clickmart.sources.schemas import ATTRIBUTION, MART
-from clickmart.sources.sinks import read_table, write_table
+from clickmart.sources.sinks import publish, read_table, write_table
 from clickmart.operators.attribution import attribute_last_paid_click
 
 DASHBOARD_REPORTS = [
@@ -36,11 +37,14 @@ DASHBOARD_REPORTS = [
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the seven dashboard reports under ``output``.
+    """Write the seven dashboard reports under ``output``, replacing an earlier set.
 
-    Returns one row per report: its name, folder and row count.
+    The set is written aside and moved into place when it is complete, so a run that
+    stops leaves the earlier reports as they were. Returns one row per report: its
+    name, folder and row count.
     """
-    root = (output or new_output_dir(spark, "dashboard_refresh")).rstrip("/")
+    dest = (output or new_output_dir(spark, "dashboard_refresh")).rstrip("/")
+    root = f"{dest}.inprogress-{uuid.uuid4().hex}"
     t = load_tables(spark, data_dir)
     ads = spend.union_ad_spend(t.vk_ads, t.ya_ads)
 
@@ -58,6 +62,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     write_table(lag_correlation_from(spark, t.sessions, ads), paths["spend_organic_lag_correlation"])
     write_table(diag.leads_by_learning_format(attributed), paths["leads_by_learning_format"])
 
+    publish(spark, root, dest)
+    paths = {name: f"{dest}/{name}" for name in DASHBOARD_REPORTS}
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")

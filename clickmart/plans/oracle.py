@@ -161,7 +161,46 @@ SELECT * FROM attributed"""
 FIRST_PAID_CLICK_ATTRIBUTION_SQL = f"""WITH {FIRST_ATTRIBUTED_CTE}
 SELECT * FROM first_attributed"""
 
-FIRST_CLICK_COHORTS_SQL = f"""WITH {PAID_CTE}, first_visit AS (
+LEADS_CURRENT_STATE_CTE = f"""current_leads AS (
+    SELECT lead_id, visitor_id, created_at, amount, closing_reason, status_id, learning_format
+    FROM leads
+    QUALIFY row_number() OVER (
+        PARTITION BY lead_id
+        ORDER BY COALESCE(closing_reason = {SUCCESS}, FALSE)::INT + COALESCE(status_id = 142, FALSE)::INT DESC,
+                 closing_reason IS NULL, amount DESC NULLS LAST, created_at DESC NULLS LAST,
+                 visitor_id ASC NULLS LAST, closing_reason ASC NULLS LAST, status_id ASC NULLS LAST,
+                 learning_format ASC NULLS LAST) = 1
+)"""
+
+LEADS_CURRENT_STATE_SQL = f"""WITH {LEADS_CURRENT_STATE_CTE}
+SELECT * FROM current_leads"""
+
+LEADS_BY_CLICK_HOUR_SQL = f"""WITH {ATTRIBUTED_CTE}
+SELECT CAST(isodow(visit_date) AS INT) AS click_weekday, CAST(hour(visit_date) AS INT) AS click_hour,
+       COUNT(*) AS leads_count, COUNT(*) FILTER (WHERE {PURCHASE}) AS purchases_count
+FROM attributed
+WHERE lead_id IS NOT NULL
+GROUP BY 1, 2"""
+
+REACTIVATED_BUYERS_SQL = f"""WITH {ATTRIBUTED_CTE}, visits AS (
+    SELECT visitor_id, visit_date FROM sessions
+    UNION ALL
+    SELECT visitor_id, visit_date FROM past_sessions
+), returned AS (
+    SELECT a.visitor_id,
+           (SELECT MAX(v.visit_date) FROM visits AS v
+            WHERE v.visitor_id = a.visitor_id AND v.visit_date < a.visit_date) AS previous_visit_date,
+           a.visit_date, a.utm_source, a.utm_medium, a.utm_campaign, a.lead_id, a.amount
+    FROM attributed AS a
+    WHERE a.lead_id IS NOT NULL AND {PURCHASE}
+)
+SELECT visitor_id, previous_visit_date, visit_date,
+       CAST(floor(epoch(visit_date - previous_visit_date) / 86400) AS INT) AS days_away,
+       utm_source, utm_medium, utm_campaign, lead_id, amount
+FROM returned
+WHERE visit_date - previous_visit_date >= INTERVAL 720 HOURS"""
+
+FIRST_CLICK_COHORTS_SQL = f"""WITH {PAID_CTE}, {LEADS_CURRENT_STATE_CTE}, first_visit AS (
     SELECT visitor_id, visit_date, utm_source
     FROM (
         SELECT *, row_number() OVER (
@@ -185,7 +224,7 @@ FIRST_CLICK_COHORTS_SQL = f"""WITH {PAID_CTE}, first_visit AS (
            CAST(COALESCE(SUM(l.amount) FILTER (WHERE l.lead_id IS NOT NULL AND {PURCHASE}), 0) AS BIGINT)
                AS revenue
     FROM first_visit AS f
-    LEFT JOIN leads AS l ON l.visitor_id = f.visitor_id AND l.created_at >= f.visit_date
+    LEFT JOIN current_leads AS l ON l.visitor_id = f.visitor_id AND l.created_at >= f.visit_date
     GROUP BY 1, 2
 )
 SELECT c.*, s.spend,
@@ -522,7 +561,11 @@ CAMPAIGN_ROLLING_UNIT_ECONOMICS_SQL = f"""WITH {MART_CTE}, rolled AS (
            CAST(SUM(b.leads_count) AS BIGINT) AS leads_count_7d,
            CAST(SUM(b.purchases_count) AS BIGINT) AS purchases_count_7d,
            CAST(SUM(b.revenue) AS BIGINT) AS revenue_7d,
-           CAST(SUM(b.total_cost) AS BIGINT) AS total_cost_7d
+           (SELECT CAST(SUM(c.total_cost) AS BIGINT)
+            FROM costs AS c
+            WHERE c.utm_source = a.utm_source AND c.utm_medium = a.utm_medium
+              AND c.utm_campaign = a.utm_campaign
+              AND c.visit_date BETWEEN a.visit_date - 6 AND a.visit_date) AS total_cost_7d
     FROM mart AS a
     JOIN mart AS b
         ON b.utm_source IS NOT DISTINCT FROM a.utm_source
@@ -775,6 +818,9 @@ def oracle_queries() -> dict[str, str]:
         "last_paid_click_attribution": LAST_PAID_CLICK_ATTRIBUTION_SQL,
         "last_paid_click_top10": LAST_PAID_CLICK_TOP10_SQL,
         "first_paid_click_attribution": FIRST_PAID_CLICK_ATTRIBUTION_SQL,
+        "leads_current_state": LEADS_CURRENT_STATE_SQL,
+        "leads_by_click_hour": LEADS_BY_CLICK_HOUR_SQL,
+        "reactivated_buyers": REACTIVATED_BUYERS_SQL,
         "first_click_cohorts": FIRST_CLICK_COHORTS_SQL,
         "latest_paid_visit_per_visitor": LATEST_PAID_VISIT_PER_VISITOR_SQL,
         "sessions_leads_range_join": SESSIONS_LEADS_RANGE_JOIN_SQL,

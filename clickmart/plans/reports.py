@@ -35,6 +35,11 @@ def ad_spend(t: Tables) -> DataFrame:
     return spend.union_ad_spend(t.vk_ads, t.ya_ads)
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a stored table, for results that are both exported and returned."""
+    return read_table(df.sparkSession, write_table(df, new_output_dir(df.sparkSession, job)), df.schema)
+
+
 def attributed(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return attr.attribute_last_paid_click(t.sessions, t.leads, rules)
 
@@ -88,7 +93,8 @@ def last_paid_click_top10(spark: SparkSession, data_dir: str, output: str | None
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ten attributed visitors with the largest deals; exported as CSV."""
     top = attr.top_visitors_by_amount(attributed(load_tables(spark, data_dir), rules), 10)
-    top = top.select(*TOP10_COLUMNS)
+    rows = written_once(top, "last_paid_click_top10_rows")
+    top = attr.top_visitors_by_amount(rows, 10).select(*TOP10_COLUMNS)
     export_csv(top, output or new_output_dir(spark, "last_paid_click_top10"), single_file=True)
     return top
 
@@ -98,6 +104,23 @@ def latest_paid_visit_per_visitor(spark: SparkSession, data_dir: str) -> DataFra
     return attr.latest_paid_visit_with_count(scan_sessions(spark, data_dir))
 
 
+def leads_by_click_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited leads and purchases per weekday and hour of the credited click."""
+    return diag.leads_by_click_hour(attributed(load_tables(spark, data_dir)))
+
+
+def reactivated_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited purchases whose click came after thirty or more days without a visit."""
+    t = load_tables(spark, data_dir)
+    visits = [x.select("visitor_id", "visit_date") for x in (t.sessions, t.past_sessions)]
+    return diag.reactivated_buyers(attributed(t), visits[0].unionByName(visits[1]))
+
+
+def leads_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per CRM lead, in its latest known state."""
+    return quality.leads_current_state(scan_leads(spark, data_dir))
+
+
 def sessions_leads_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid visit with every lead of its visitor created at or after it."""
     t = load_tables(spark, data_dir)
@@ -177,7 +200,8 @@ def campaign_performance_mart(spark: SparkSession, data_dir: str, output: str |
 def campaign_top15_by_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The fifteen campaign-days with the most revenue; exported as CSV."""
     top = funnel.rank_campaigns_by_revenue(mart(load_tables(spark, data_dir)), 15)
-    top = top.select(*funnel.TOP_COLUMNS)
+    rows = written_once(top, "campaign_top15_rows")
+    top = funnel.rank_campaigns_by_revenue(rows, 15).select(*funnel.TOP_COLUMNS)
     export_csv(top, output or new_output_dir(spark, "campaign_top15_by_revenue"), single_file=True)
     return top
 
@@ -244,7 +268,8 @@ def campaign_cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 
 def campaign_rolling_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day funnel sums, cost per lead, cost per paying user and ROI per campaign-day."""
-    return econ.campaign_rolling_unit_economics(mart(load_tables(spark, data_dir)))
+    t = load_tables(spark, data_dir)
+    return econ.campaign_rolling_unit_economics(mart(t), spend.campaign_daily_costs(ad_spend(t)))
 
 
 def campaign_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@ them as day-partitioned Parquet tables.
 
 Every input row is kept as it is (no trimming, case folding or dedup); the
 readers reject files whose columns do not have the declared types. Rows are
-sorted by the partition column inside each task instead of being shuffled, so
-each task keeps one file open at a time and no day is funnelled into a single
-task, however unevenly the days are filled.
+rebalanced by day: small days share a task and write one file each, and a day
+with far more rows than others is split over several tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ AD_SPEND_TABLE = StructType([StructField("platform", StringType(), True), *AD_SP
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> str:
-    (df.sortWithinPartitions(partition_col)
+    (df.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col)
        .write.mode("errorifexists")
        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
        .partitionBy(partition_col)

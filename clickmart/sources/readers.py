@@ -8,14 +8,14 @@ than silent nulls.
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmart.sources.schemas import AD_PLATFORMS, AD_SPEND, INPUT_SCHEMAS, LEADS, SESSIONS
+from clickmart.sources.schemas import AD_PLATFORMS, AD_SPEND, INPUT_SCHEMAS, LEADS, PAST_SESSIONS, SESSIONS
 
 
 class SchemaMismatchError(ValueError):
@@ -69,20 +69,37 @@ def scan_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-class Tables(NamedTuple):
-    sessions: DataFrame
-    leads: DataFrame
-    vk_ads: DataFrame
-    ya_ads: DataFrame
+@dataclass(frozen=True)
+class Tables:
+    """The input tables of a folder. Each is opened when first used, so a report runs
+    where only the tables it reads are present."""
+
+    spark: SparkSession
+    data_dir: str
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        return scan_sessions(self.spark, self.data_dir)
+
+    @cached_property
+    def past_sessions(self) -> DataFrame:
+        return read_declared(self.spark, table_path(self.data_dir, "past_sessions"), PAST_SESSIONS)
+
+    @cached_property
+    def leads(self) -> DataFrame:
+        return scan_leads(self.spark, self.data_dir)
+
+    @cached_property
+    def vk_ads(self) -> DataFrame:
+        return scan_ads(self.spark, self.data_dir, "vk_ads")
+
+    @cached_property
+    def ya_ads(self) -> DataFrame:
+        return scan_ads(self.spark, self.data_dir, "ya_ads")
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(
-        sessions=scan_sessions(spark, data_dir),
-        leads=scan_leads(spark, data_dir),
-        vk_ads=scan_ads(spark, data_dir, "vk_ads"),
-        ya_ads=scan_ads(spark, data_dir, "ya_ads"),
-    )
+    return Tables(spark, data_dir)
 
 
 __all__ = [

@@ -59,6 +59,15 @@ INPUT_SCHEMAS = {
 # Ad platform label of each spend export.
 AD_PLATFORMS = {"vk_ads": "vk", "ya_ads": "ya"}
 
+# Visits archived before the visit log begins.
+PAST_SESSIONS = _struct(
+    ("visitor_id", StringType()),
+    ("visit_date", TimestampNTZType()),
+    ("source", StringType()),
+    ("medium", StringType()),
+    ("campaign", StringType()),
+)
+
 UTM = ["utm_source", "utm_medium", "utm_campaign"]
 
 # The attributed-visitor table: one row per visitor with a paid visit.

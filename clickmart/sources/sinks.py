@@ -51,7 +51,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _publish(spark: SparkSession, staged: str, dest: str) -> None:
+def publish(spark: SparkSession, staged: str, dest: str) -> None:
     """Move a completed folder to ``dest``, keeping any previous one aside."""
     if fs.exists(spark, dest):
         fs.rename(spark, dest, f"{dest}.replaced-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
@@ -68,7 +68,7 @@ def export_csv(df: DataFrame, dest: str, single_file: bool = False) -> str:
     staged = f"{dest.rstrip('/')}.inprogress-{uuid.uuid4().hex}"
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(staged)
-    _publish(spark, staged, dest.rstrip("/"))
+    publish(spark, staged, dest.rstrip("/"))
     return dest
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("sessions", "leads", "vk_ads", "ya_ads")
+TABLES = ("sessions", "past_sessions", "leads", "vk_ads", "ya_ads")
 
 
 def _norm(value):

@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from clickmart.sources.schemas import AD_SPEND, LEADS, SESSIONS
+from clickmart.sources.schemas import AD_SPEND, LEADS, PAST_SESSIONS, SESSIONS
 
 SUCCESS = "Успешная продажа"
 
@@ -68,9 +68,17 @@ YA_ROWS = [
 ]
 
 
+PAST_ROWS = [
+    ("v1", dt.datetime(2023, 4, 1, 9), "dzen", "organic", None),  # long before v1's purchase
+    ("v1", dt.datetime(2023, 3, 1, 9), "dzen", "organic", None),
+    ("v4", dt.datetime(2023, 5, 20, 9), "vk", "cpc", "a"),        # not long enough away
+]
+
+
 def write_fixture(spark: SparkSession, folder: str) -> str:
-    """Write the four tables as Parquet files into ``folder``; return it."""
-    for name, rows, schema in (("sessions", SESSION_ROWS, SESSIONS), ("leads", LEAD_ROWS, LEADS),
+    """Write the input tables as Parquet files into ``folder``; return it."""
+    for name, rows, schema in (("sessions", SESSION_ROWS, SESSIONS),
+                               ("past_sessions", PAST_ROWS, PAST_SESSIONS), ("leads", LEAD_ROWS, LEADS),
                                ("vk_ads", VK_ROWS, AD_SPEND), ("ya_ads", YA_ROWS, AD_SPEND)):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder

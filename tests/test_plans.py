@@ -1,5 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from clickmart.plans import reports as r
@@ -48,7 +50,8 @@ def test_filters_and_columns_reach_the_scan(spark, tables):
 def test_reports_do_not_depend_on_partitioning(spark, data_root):
     from compare import same_rows
     t = load_tables(spark, str(data_root / "odd"))
-    shuffled = t._replace(sessions=t.sessions.repartition(7), leads=t.leads.repartition(3))
+    shuffled = SimpleNamespace(sessions=t.sessions.repartition(7), leads=t.leads.repartition(3),
+                               vk_ads=t.vk_ads, ya_ads=t.ya_ads)
     ok, why = same_rows(r.mart(shuffled).collect(), r.mart(t).collect())
     assert ok, why
 

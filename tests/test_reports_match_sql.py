@@ -18,6 +18,9 @@ REPORTS = {
     "last_paid_click_attribution": r.last_paid_click_attribution,
     "last_paid_click_top10": r.last_paid_click_top10,
     "first_paid_click_attribution": r.first_paid_click_attribution,
+    "leads_current_state": r.leads_current_state,
+    "leads_by_click_hour": r.leads_by_click_hour,
+    "reactivated_buyers": r.reactivated_buyers,
     "first_click_cohorts": r.first_click_cohorts,
     "latest_paid_visit_per_visitor": r.latest_paid_visit_per_visitor,
     "sessions_leads_range_join": r.sessions_leads_range_join,

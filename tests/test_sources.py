@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from clickmart.plans import reports
+from clickmart.sources import ingest
 from clickmart.sources.readers import SchemaMismatchError, scan_leads, scan_sessions
 from clickmart.sources.schemas import MART
 from clickmart.sources.sinks import export_csv, read_csv
@@ -59,3 +61,18 @@ def test_export_replaces_folder_only_when_complete(spark, scratch):
     export_csv(first, dest)
     export_csv(second, dest)
     assert [r.utm_source for r in read_csv(spark, dest, MART).collect()] == ["b"]
+
+
+def test_reports_open_only_the_tables_they_read(spark, data_root, tmp_path):
+    for name in ("vk_ads", "ya_ads"):
+        (tmp_path / f"{name}.parquet").write_bytes((data_root / "sf0.001" / f"{name}.parquet").read_bytes())
+    assert reports.channel_spend_daily(spark, str(tmp_path)).count() > 0
+
+
+def test_files_follow_days_not_input_tasks(spark, data_root, tmp_path):
+    rows = spark.read.parquet(str(data_root / "sf0.01" / "sessions.parquet"))
+    rows.repartition(40).write.parquet(str(tmp_path / "sessions.parquet"))
+    table = ingest.ingest_sessions(spark, str(tmp_path), str(tmp_path / "table"))
+    assert table.count() == rows.count()
+    files, days = len(table.inputFiles()), table.select("visit_day").distinct().count()
+    assert files <= 2 * days
