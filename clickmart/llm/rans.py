@@ -76,7 +76,7 @@ def encode(tokens: np.ndarray, table: Table) -> list[bytes]:
 def decode(blocks: list[bytes], sizes: list[int], table: Table) -> np.ndarray:
     """The ids of the given blocks, in order; ``sizes`` has the ids in each."""
     parts: list[np.ndarray] = [np.empty(0, "<u4")]
-    symbol = np.repeat(np.arange(len(table.ids)), table.shares)
+    symbol = np.repeat(np.arange(len(table.ids), dtype=np.int32), table.shares)
     for first, last in _runs(sizes):
         parts.append(_decode(blocks[first:last], sizes[first], table, symbol))
     return np.concatenate(parts)

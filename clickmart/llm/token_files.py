@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clickmart.llm import rans
 from clickmart.llm.storage import parallelism, range_bounds, range_bucket
@@ -33,8 +34,8 @@ SEGMENT_SCHEMA = (
     "checkpoints array<struct<at: bigint, n_tokens: int, crc32: bigint>>, payload binary")
 
 
-def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
-    """Adds nothing but ids: (shard, doc_id, ids) with ids as little-endian 32-bit."""
+def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, width: str) -> DataFrame:
+    """Rows (shard, doc_id, ids) with ids as little-endian integers of numpy type ``width``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
@@ -42,7 +43,7 @@ def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) ->
             for start, texts in chunks(batch["text"].to_pylist()):
                 ids, counts = encoder.encode(texts)
                 ends = np.cumsum(counts)
-                ids = np.insert(ids, ends, end_id).astype("<u4")
+                ids = np.insert(ids, ends, end_id).astype(width)
                 edges = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
                 rows = [ids[a:b].tobytes() for a, b in zip(edges, edges[1:])]
                 kept = batch.slice(start, len(texts))
@@ -52,14 +53,14 @@ def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) ->
     return docs.mapInArrow(encode, "shard int, doc_id bigint, ids binary")
 
 
-def _segment(shard: int, number: int, first: int, doc_ids: list, parts: list[bytes]) -> dict:
-    tokens = np.frombuffer(b"".join(parts), "<u4")
+def _segment(shard: int, number: int, first: int, doc_ids: list, parts: list[np.ndarray]) -> dict:
+    tokens = np.concatenate(parts)
     table = rans.Table.of(tokens)
     blocks = rans.encode(tokens, table)
     starts = np.cumsum([0, *map(len, blocks)])
     return {
         "shard": shard, "segment": number, "first": first, "n_tokens": len(tokens),
-        "doc_ids": doc_ids, "doc_tokens": [len(p) // 4 for p in parts],
+        "doc_ids": doc_ids, "doc_tokens": [len(p) for p in parts],
         "table_ids": table.ids.tobytes(), "table_shares": table.shares.tobytes(),
         "checkpoints": [{"at": int(at), "n_tokens": min(rans.BLOCK, len(tokens) - k * rans.BLOCK), "crc32": zlib.crc32(b)}
                         for k, (at, b) in enumerate(zip(starts, blocks))],
@@ -73,7 +74,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: TokenizerFile | Non
     """
     bounds = range_bounds(docs, "doc_id", parallelism(docs))
     placed = docs.select(range_bucket(F.col("doc_id"), bounds).alias("shard"), F.col("doc_id").cast("bigint"), "text")
-    ids = encode_documents(placed, tokenizer or byte_bpe(), end_id)
+    tokenizer = tokenizer or byte_bpe()
+    # Two bytes hold the ids of small vocabularies, which halves what is shuffled.
+    largest = max(Tokenizer.from_file(tokenizer.path).get_vocab_size(), end_id + 1)
+    width = "<u2" if largest <= 1 << 16 else "<u4"
+    ids = encode_documents(placed, tokenizer, end_id, width)
     ordered = ids.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("shard", "doc_id", "ids")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +92,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: TokenizerFile | Non
                 if own != shard:
                     shard, number, first = own, 0, 0
                 doc_ids.append(doc_id)
-                parts.append(ids)
-                size += len(ids) // 4
+                parts.append(np.frombuffer(ids, width))
+                size += len(parts[-1])
         if parts:
             yield pa.RecordBatch.from_pylist([_segment(shard, number, first, doc_ids, parts)], schema)
 
