@@ -29,6 +29,8 @@ PIECES = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{
           rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 KEYS_PER_BUCKET = 2
+MAX_PIECES = 300_000  # pieces remembered by one Python worker; decoding runs beside it in another
+DECODED_ROWS = 500  # rows decoded at a time
 MASK = (1 << 64) - 1
 
 
@@ -90,7 +92,7 @@ class BytePairs:
         self.whole = PerfectHash(self.tokens)
         self.ranks = dict(zip(self.tokens, self.numbers))
         self.any_pieces, self.plain_pieces = regex.compile(PIECES), re.compile(BYTE_PIECES)
-        self.pieces = PieceIds(self.encode_piece)
+        self.pieces = PieceIds(self.encode_piece, MAX_PIECES)
         sizes = np.zeros(self.numbers[-1] + 1, dtype=np.int64)
         sizes[self.numbers] = [len(t) for t in self.tokens]
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
@@ -171,7 +173,7 @@ def decode_ids(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_pairs(ranks)
-        for batch in batches:
+        for batch in (whole.slice(k, DECODED_ROWS) for whole in batches for k in range(0, whole.num_rows, DECODED_ROWS)):
             texts = [encoder.decode(np.frombuffer(ids or b"", "<u4")) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
 

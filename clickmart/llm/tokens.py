@@ -69,9 +69,9 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class PieceIds(dict):
     """Numbers text pieces as they are looked up, and keeps the ids of each."""
 
-    def __init__(self, encode_piece: Callable[[str], list[int]]):
+    def __init__(self, encode_piece: Callable[[str], list[int]], most: int = MAX_PIECES):
         super().__init__()
-        self.encode_piece = encode_piece
+        self.encode_piece, self.most = encode_piece, most
         self._forget()
 
     def _forget(self) -> None:
@@ -86,7 +86,7 @@ class PieceIds(dict):
 
     def of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces in a row, and the number of ids of each piece."""
-        if len(self) > MAX_PIECES:
+        if len(self) > self.most:
             self._forget()
         numbers = np.fromiter(map(self.__getitem__, pieces), dtype=np.int64, count=len(pieces))
         starts = np.frombuffer(self.ends, np.int64)[numbers]
