@@ -4,7 +4,8 @@ Sources are folders where export files land; each stream picks the files of
 one table by name (``sessions*.parquet`` and so on), with the declared
 schema. No watermark is set: late rows are never dropped, and the state is
 one row per reported key (day, or day and source), which stays small.
-Exact distinct visitors keep one state row per (day, visitor).
+Exact distinct visitors are kept as written (day, visitor) pairs instead, so
+their number is not bound by executor memory.
 
 Results go through ``foreachBatch`` into a change log: batch ``n`` writes the
 rows it updated to ``result/batch_id=n`` (a rerun of the batch replaces
@@ -46,10 +47,13 @@ def read_stream(spark: SparkSession, folder: str, table: str, schema: StructType
     return reader.parquet(folder)
 
 
-def run_changelog(updates: DataFrame, result_dir: str, checkpoint_dir: str) -> None:
-    """Run ``updates`` (an update-mode streaming aggregation) until its input is drained."""
+def run_changelog(updates: DataFrame, result_dir: str, checkpoint_dir: str, distinct: bool = False) -> None:
+    """Run the stream ``updates`` until its input is drained, writing what each batch updates.
+
+    ``distinct`` writes equal rows of a batch once.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
+        (batch.distinct() if distinct else batch).write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
 
     query = (updates.writeStream.outputMode("update")
              .foreachBatch(write_batch)
@@ -100,14 +104,21 @@ def stream_channel_spend_daily(spark: SparkSession, data_dir: str, output: str |
 def stream_daily_organic_users(spark: SparkSession, data_dir: str, output: str | None = None,
                                max_files_per_trigger: int | None = None,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Exact distinct organic visitors per day, kept as visits stream in."""
+    """Exact distinct organic visitors per day, kept as visits stream in.
+
+    Each batch writes its distinct (day, visitor) pairs. Both the batch and the
+    final count collapse pairs before they shuffle, so a visitor with very many
+    visits a day sends one row per task.
+    """
     output = (output or new_output_dir(spark, "stream_daily_organic_users")).rstrip("/")
     visits = read_stream(spark, data_dir, "sessions", SESSIONS, max_files_per_trigger)
-    pairs = (visits.where(is_organic_source("source", rules))
-             .select(to_day("visit_date").alias("visit_day"), "visitor_id")
-             .dropDuplicates(["visit_day", "visitor_id"]))
-    updates = pairs.groupBy("visit_day").agg(F.count("visitor_id").alias("organic_users"))
-    return _run(spark, updates, output, ["visit_day"])
+    pairs = visits.where(is_organic_source("source", rules)).select(
+        to_day("visit_date").alias("visit_day"), "visitor_id")
+    run_changelog(pairs, f"{output}/pairs", f"{output}/checkpoint", distinct=True)
+    if not fs.exists(spark, f"{output}/pairs"):
+        return spark.createDataFrame([], "visit_day date, organic_users bigint")
+    seen = spark.read.schema(pairs.schema).parquet(f"{output}/pairs").select(*pairs.columns).distinct()
+    return seen.groupBy("visit_day").agg(F.count("visitor_id").alias("organic_users"))
 
 
 def stream_lead_to_payment_conversion(spark: SparkSession, data_dir: str, output: str | None = None,

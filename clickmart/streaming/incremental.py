@@ -4,148 +4,201 @@ Inputs arrive in numbered batches (any split of the rows: late rows, repeats
 and rows of the same visitor in different batches are all fine). After each
 batch the target equals the full recomputation over every row received so far.
 
-State lives under ``state_dir``:
-
-* ``snapshots/v=<n>/<table>`` - the state after ``n`` batches, written in full;
-* ``commits/<n>.batch=<id>``   - a marker written once snapshot ``n`` is complete.
-
-Applying a batch reads the latest committed snapshot, writes the next one and
-then its marker, which names the batch. Only a batch named by some marker is
-skipped, so batches may arrive in any order. A batch that stopped half way is
-redone from the previous snapshot, so every batch counts exactly once across
-stops and restarts. Each snapshot is a written table, so lineage never grows
-across batches. One job at a time may write to a state folder.
-
-Attribution state is two tables: each visitor's best paid visit so far and the
-visitor's leads that may still be credited. The best visit only ever moves to
-a later (or untimed) visit, so leads created before it are dropped for good.
-Only visitors touched by the batch are re-attributed and upserted.
+State lives under ``state_dir`` and only ever grows by what changed:
+
+* ``parts/<folder>/<table>`` - the rows that one batch added or changed;
+* ``commits/<n>.batch=<id>.at=<folder>`` - a marker written once part ``n`` is
+  complete; ``commits/<n>.base.at=<folder>`` marks a part that holds the whole
+  state and replaces all parts before it.
+
+Only a batch named by some marker is skipped, so batches may arrive in any
+order. A batch that stopped half way leaves a folder that no marker names; it
+is redone in a folder of its own, so every batch counts exactly once across
+stops and restarts. One job at a time may write to a state folder.
+
+How the parts of a table make up its current rows:
+
+* ``visits`` - each batch's best paid visit per visitor; the best one counts;
+* ``leads`` - the leads as they came;
+* ``target`` - attributed visitors; the newest row of a visitor counts;
+* ``costs`` - spend per mart key; all rows add up;
+* ``mart`` - mart groups; the newest row of a group counts, and one without
+  visitors says that the group is gone.
+
+A batch reads the state of the visitors and groups that it touches, and writes
+only visitors and groups whose rows it changes.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from clickmart.operators.attribution import (
-    ATTRIBUTED_COLUMNS, LEAD_COLUMNS, VISIT_COLUMNS, attribute_visits, latest_visit, paid_sessions,
-)
+from clickmart.operators.attribution import attribute_visits, latest_visit, paid_sessions
 from clickmart.operators.funnel import MART_COLUMNS, campaign_funnel_counts, join_campaign_costs
 from clickmart.operators.spend import campaign_daily_costs, union_ad_spend
-from clickmart.functions.predicates import to_day
 from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.sources import fs
-from clickmart.sources.schemas import ATTRIBUTION, LEADS, MART, MART_KEY, UTM
-from clickmart.sources.sinks import read_table, write_table
+from clickmart.sources.schemas import ATTRIBUTION, LEADS, MART, MART_KEY, UTM, with_field
+from clickmart.sources.sinks import write_table
 
 VISITS_STATE = StructType([
     StructField("visitor_id", StringType()), StructField("visit_date", TimestampNTZType()),
     *[StructField(c, StringType()) for c in UTM]])
-LEADS_STATE = LEADS
 COSTS_STATE = StructType([StructField("visit_date", DateType()),
                           *[StructField(c, StringType()) for c in UTM],
                           StructField("total_cost", LongType())])
 
+ATTRIBUTION_TABLES = {"visits": VISITS_STATE, "leads": LEADS, "target": ATTRIBUTION}
+MART_TABLES = {**ATTRIBUTION_TABLES, "costs": COSTS_STATE, "mart": MART}
+
+FUNNEL_COUNTS = ["visitors_count", "leads_count", "purchases_count", "revenue"]
+
+# Parts that may pile up before they are merged into one.
+MAX_PARTS = 24
 
-COMMIT = re.compile(r"(?P<version>\d+)\.batch=(?P<batch>-?\d+)")
+COMMIT = re.compile(r"(?P<version>\d+)\.(batch=(?P<batch>-?\d+)|base)\.at=(?P<folder>\w+)")
 
 
-class SnapshotStore:
-    """Numbered, fully written snapshots of a few named tables with commit markers."""
+class StateLog:
+    """The committed parts of a few named tables, and one new part being written."""
 
     def __init__(self, spark: SparkSession, state_dir: str, tables: dict[str, StructType]):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.tables = tables
+        found = (COMMIT.fullmatch(name) for name in fs.list_names(spark, f"{self.root}/commits"))
+        self.commits = sorted((m for m in found if m), key=lambda m: int(m["version"]))
+        self.version = int(self.commits[-1]["version"]) + 1 if self.commits else 0
+        self.folder = uuid.uuid4().hex
 
-    def _commits(self) -> dict[int, int]:
-        """The batch that each complete snapshot applied."""
-        found = (COMMIT.fullmatch(name) for name in fs.list_names(self.spark, f"{self.root}/commits"))
-        return {int(m["version"]): int(m["batch"]) for m in found if m}
-
-    def committed(self) -> list[int]:
+    def applied(self) -> set[int]:
         """Ids of the applied batches."""
-        return sorted(self._commits().values())
+        return {int(m["batch"]) for m in self.commits if m["batch"] is not None}
 
-    def latest(self) -> int | None:
-        """Number of the last complete snapshot."""
-        return max(self._commits(), default=None)
+    def live(self) -> list[str]:
+        """Folders that make up the current state: the last full one and all after it."""
+        bases = [i for i, m in enumerate(self.commits) if m["batch"] is None]
+        return [m["folder"] for m in self.commits[bases[-1] if bases else 0:]]
 
-    def path(self, version: int, table: str) -> str:
-        return f"{self.root}/snapshots/v={version}/{table}"
-
-    def read(self, version: int | None, table: str) -> DataFrame:
-        schema = self.tables[table]
-        if version is None:
+    def _read(self, folders: list[str], table: str) -> DataFrame:
+        schema = with_field(self.tables[table], "_version", LongType())
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return read_table(self.spark, self.path(version, table), schema)
+        return self.spark.read.schema(schema).parquet(
+            *[f"{self.root}/parts/{folder}/{table}" for folder in folders])
 
-    def put(self, version: int, table: str, df: DataFrame) -> DataFrame:
-        """Write one table of snapshot ``version`` (replacing a partial attempt) and read it back."""
-        write_table(df.select(*self.tables[table].fieldNames()), self.path(version, table),
-                    mode="overwrite")
-        return self.read(version, table)
+    def rows(self, table: str) -> DataFrame:
+        """All committed rows of a table, with the ``_version`` that wrote them."""
+        return self._read(self.live(), table)
 
-    def commit(self, version: int, batch_id: int) -> None:
-        fs.write_marker(self.spark, f"{self.root}/commits/{version}.batch={batch_id}")
+    def add(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a table of the new part and read it back."""
+        stamped = rows.select(*self.tables[table].fieldNames(),
+                              F.lit(self.version).cast("bigint").alias("_version"))
+        write_table(stamped, f"{self.root}/parts/{self.folder}/{table}")
+        return self._read([self.folder], table)
 
+    def commit(self, batch_id: int | None) -> None:
+        """Make the new part count: as a batch, or without an id as the whole state."""
+        kind = "base" if batch_id is None else f"batch={batch_id}"
+        fs.write_marker(self.spark, f"{self.root}/commits/{self.version}.{kind}.at={self.folder}")
 
-ATTRIBUTION_TABLES = {"batch_visits": VISITS_STATE, "visits": VISITS_STATE, "leads": LEADS_STATE,
-                      "target": ATTRIBUTION}
-MART_TABLES = {**ATTRIBUTION_TABLES, "costs": COSTS_STATE, "mart": MART}
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The last written row of each key."""
+    columns = [c for c in rows.columns if c != "_version"]
+    return rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*columns), "_version").alias("_row")).select("_row.*")
 
 
-def _advance_attribution(store: SnapshotStore, prev: int | None, version: int,
-                         sessions: DataFrame, leads: DataFrame, rules: Rules):
-    """Write the visits, leads and target state after one batch.
+def _current_target(log: StateLog) -> DataFrame:
+    return _newest(log.rows("target"), ["visitor_id"])
 
-    Returns the new target and the visitors the batch touched, both read back
-    from the snapshot.
+
+def _current_mart(log: StateLog) -> DataFrame:
+    return _newest(log.rows("mart"), MART_KEY).where("visitors_count > 0")
+
+
+def _costs_per_key(costs: DataFrame) -> DataFrame:
+    return costs.groupBy(*MART_KEY).agg(F.sum("total_cost").alias("total_cost"))
+
+
+def merge_parts(spark: SparkSession, state_dir: str, tables: dict[str, StructType]) -> None:
+    """Write the current state as one part, which later batches build on.
+
+    Leads created before their visitor's best visit are left out: that visit
+    only ever moves to a later one, so they can never be credited again.
     """
-    batch_visits = store.put(version, "batch_visits", latest_visit(paid_sessions(sessions, rules)))
-    batch_leads = leads.where(F.col("visitor_id").isNotNull()).select(*LEADS_STATE.fieldNames())
-    ids = [f.select("visitor_id") for f in (batch_visits, batch_leads)]
-    touched = reduce(DataFrame.unionByName, ids).where(F.col("visitor_id").isNotNull()).distinct()
+    log = StateLog(spark, state_dir, tables)
+    visits = log.add("visits", latest_visit(log.rows("visits")))
+    best = visits.select("visitor_id", F.col("visit_date").alias("_visited"), F.lit(True).alias("_known"))
+    leads = log.rows("leads").drop("_version").distinct().join(best, "visitor_id", "left")
+    log.add("leads", leads.where("_known is null or created_at >= _visited"))
+    log.add("target", _current_target(log))
+    if "mart" in tables:
+        log.add("costs", _costs_per_key(log.rows("costs")))
+        log.add("mart", _current_mart(log))
+    log.commit(None)
+
+
+def unused_folders(spark: SparkSession, state_dir: str) -> list[str]:
+    """Folders that the current state does not need: merged parts and stopped attempts.
+
+    They can be deleted once no reader uses an older state and no batch is running.
+    """
+    log = StateLog(spark, state_dir, {})
+    return sorted(f"{log.root}/parts/{name}"
+                  for name in set(fs.list_names(spark, f"{log.root}/parts")) - set(log.live()))
+
+
+def _advance_attribution(log: StateLog, sessions: DataFrame, leads: DataFrame,
+                         rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """Add a batch's visits and leads, and the target rows that they change.
+
+    Returns the changed visitors' rows before and after the batch.
+    """
+    known = F.col("visitor_id").isNotNull()
+    new_visits = log.add("visits", latest_visit(paid_sessions(sessions, rules).where(known)))
+    new_leads = log.add("leads", leads.where(known).select(*LEADS.fieldNames()).distinct())
+    touched = new_visits.select("visitor_id").unionByName(new_leads.select("visitor_id")).distinct()
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "visitor_id", "left_semi")
 
-    visits = store.put(version, "visits",
-                       latest_visit(store.read(prev, "visits").unionByName(batch_visits)))
+    visits = latest_visit(of_touched(log.rows("visits").unionByName(new_visits)))
+    pool = of_touched(log.rows("leads").unionByName(new_leads))
+    before = _newest(of_touched(log.rows("target")), ["visitor_id"])
+    after = log.add("target", attribute_visits(visits, pool).subtract(before))
+    return before.join(after, "visitor_id", "left_semi"), after.drop("_version")
 
-    # Keep the leads that the current or a future best visit may still receive.
-    pool = store.read(prev, "leads").unionByName(batch_leads).distinct()
-    threshold = visits.select(F.col("visitor_id").alias("_v"), F.col("visit_date").alias("_t"))
-    pool = pool.join(threshold, pool.visitor_id == threshold._v, "left").where(
-        F.col("_v").isNull() | (F.col("_t").isNotNull() & (F.col("created_at") >= F.col("_t"))))
-    pool = store.put(version, "leads", pool.select(*LEADS_STATE.fieldNames()))
 
-    refreshed = attribute_visits(visits.join(touched, "visitor_id", "left_semi"),
-                                 pool.join(touched, "visitor_id", "left_semi"))
-    kept = store.read(prev, "target").join(touched, "visitor_id", "left_anti")
-    target = store.put(version, "target", kept.unionByName(refreshed.select(*ATTRIBUTED_COLUMNS)))
-    return target, touched
+def _finish(log: StateLog, batch_id: int) -> None:
+    log.commit(batch_id)
+    if len(log.live()) + 1 >= MAX_PARTS:
+        merge_parts(log.spark, log.root, log.tables)
 
 
 def apply_attribution_batch(spark: SparkSession, state_dir: str, batch_id: int,
                             sessions: DataFrame, leads: DataFrame,
                             rules: Rules = DEFAULT_RULES) -> bool:
     """Apply one batch of visits and leads; False if it was applied before."""
-    store = SnapshotStore(spark, state_dir, ATTRIBUTION_TABLES)
-    if batch_id in store.committed():
+    log = StateLog(spark, state_dir, ATTRIBUTION_TABLES)
+    if batch_id in log.applied():
         return False
-    prev = store.latest()
-    version = 0 if prev is None else prev + 1
-    _advance_attribution(store, prev, version, sessions, leads, rules)
-    store.commit(version, batch_id)
+    _advance_attribution(log, sessions, leads, rules)
+    _finish(log, batch_id)
     return True
 
 
 def attribution_target(spark: SparkSession, state_dir: str) -> DataFrame:
     """The attributed-visitor table after the last committed batch."""
-    store = SnapshotStore(spark, state_dir, ATTRIBUTION_TABLES)
-    return store.read(store.latest(), "target").select(*ATTRIBUTED_COLUMNS)
+    return _current_target(StateLog(spark, state_dir, ATTRIBUTION_TABLES))
 
 
 def merge_attribution_batches(spark: SparkSession, batches, state_dir: str,
@@ -156,53 +209,45 @@ def merge_attribution_batches(spark: SparkSession, batches, state_dir: str,
     return attribution_target(spark, state_dir)
 
 
-def _key_join(left: DataFrame, keys: DataFrame, how: str, left_key: list[str]) -> DataFrame:
-    """Join on the mart key where nulls equal nulls (a mart group may have null labels)."""
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in MART_KEY])
-    cond = reduce(lambda a, b: a & b,
-                  [left[lc].eqNullSafe(k[f"_k_{c}"]) for lc, c in zip(left_key, MART_KEY)])
-    return left.join(k, cond, how)
+def _of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of some mart groups, whose labels may be null."""
+    wanted = groups.select(*[F.col(c).alias(f"_k_{c}") for c in MART_KEY])
+    same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(wanted[f"_k_{c}"]) for c in MART_KEY])
+    return rows.join(wanted, same, "left_semi")
 
 
 def apply_mart_batch(spark: SparkSession, state_dir: str, batch_id: int, sessions: DataFrame,
                      leads: DataFrame, ads: DataFrame, rules: Rules = DEFAULT_RULES) -> bool:
     """Apply one batch of visits, leads and spend rows to the campaign mart.
 
-    Only mart groups that the batch can change are recomputed: the groups of
-    touched visitors before and after the batch and the spend keys of the
-    batch. Groups left without visitors disappear.
+    The funnel counts of a group are sums over its visitors, so a group's new
+    counts are its last ones, less what the changed visitors gave before the
+    batch, plus what they give now. A group left without visitors disappears.
     """
-    store = SnapshotStore(spark, state_dir, MART_TABLES)
-    if batch_id in store.committed():
+    log = StateLog(spark, state_dir, MART_TABLES)
+    if batch_id in log.applied():
         return False
-    prev = store.latest()
-    version = 0 if prev is None else prev + 1
-    prev_target = store.read(prev, "target")
-    target, touched = _advance_attribution(store, prev, version, sessions, leads, rules)
-
-    batch_costs = campaign_daily_costs(ads.select("campaign_date", *UTM, "daily_spent"))
-    costs = store.put(version, "costs", store.read(prev, "costs").unionByName(batch_costs)
-                      .groupBy(*MART_KEY).agg(F.sum("total_cost").alias("total_cost")))
-
-    def group_keys(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "visitor_id", "left_semi").select(
-            to_day("visit_date").alias("visit_date"), *UTM)
-
-    affected = reduce(DataFrame.unionByName, [
-        group_keys(prev_target), group_keys(target), batch_costs.select(*MART_KEY)]).distinct()
-
-    day_target = target.withColumn("_day", to_day("visit_date"))
-    members = _key_join(day_target, affected, "left_semi", ["_day", *UTM]).drop("_day")
-    refreshed = join_campaign_costs(campaign_funnel_counts(members, rules), costs)
-    kept = _key_join(store.read(prev, "mart"), affected, "left_anti", MART_KEY)
-    store.put(version, "mart", kept.select(*MART_COLUMNS).unionByName(refreshed.select(*MART_COLUMNS)))
-    store.commit(version, batch_id)
+    before, after = _advance_attribution(log, sessions, leads, rules)
+    new_costs = log.add("costs", campaign_daily_costs(ads.select("campaign_date", *UTM, "daily_spent")))
+
+    gained = campaign_funnel_counts(after, rules)
+    lost = campaign_funnel_counts(before, rules).select(
+        *MART_KEY, *[(-F.col(c)).alias(c) for c in FUNNEL_COUNTS])
+    groups = reduce(DataFrame.unionByName, [
+        rows.select(*MART_KEY) for rows in (gained, lost, new_costs)]).distinct()
+
+    last = _newest(_of_groups(log.rows("mart"), groups), MART_KEY)
+    counts = reduce(DataFrame.unionByName, [last.select(*MART_KEY, *FUNNEL_COUNTS), gained, lost]).groupBy(
+        *MART_KEY).agg(*[F.sum(c).alias(c) for c in FUNNEL_COUNTS])
+    costs = _costs_per_key(_of_groups(log.rows("costs").unionByName(new_costs), groups))
+    log.add("mart", join_campaign_costs(counts, costs).subtract(last.select(*MART_COLUMNS)))
+    _finish(log, batch_id)
     return True
 
 
 def mart_target(spark: SparkSession, state_dir: str) -> DataFrame:
-    store = SnapshotStore(spark, state_dir, MART_TABLES)
-    return store.read(store.latest(), "mart")
+    """The campaign mart after the last committed batch."""
+    return _current_mart(StateLog(spark, state_dir, MART_TABLES))
 
 
 def upsert_mart_batches(spark: SparkSession, batches, state_dir: str,

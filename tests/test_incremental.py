@@ -9,8 +9,8 @@ from clickmart.plans import reports as r
 from clickmart.sources.readers import load_tables
 from clickmart.streaming import continuous as stream
 from clickmart.streaming.incremental import (
-    SnapshotStore, _advance_attribution, ATTRIBUTION_TABLES, apply_attribution_batch,
-    attribution_target, merge_attribution_batches, upsert_mart_batches,
+    ATTRIBUTION_TABLES, MART_TABLES, StateLog, _advance_attribution, apply_attribution_batch, apply_mart_batch,
+    attribution_target, mart_target, merge_attribution_batches, merge_parts, unused_folders, upsert_mart_batches,
 )
 
 from compare import same_rows
@@ -63,16 +63,17 @@ def test_attribution_merge_restarts_without_double_apply(spark, sources, scratch
     batches = list(zip(range(N_BATCHES), split(t.sessions, 3), split(t.leads, 5)))
     state = f"{scratch}/state"
     merge_attribution_batches(spark, batches[:2], state)
-    # batch 2 stops after writing part of its snapshot, before its commit
-    store = SnapshotStore(spark, state, ATTRIBUTION_TABLES)
-    _advance_attribution(store, store.latest(), 2, batches[2][1], batches[2][2], r.DEFAULT_RULES)
-    assert store.latest() == 1
+    # batch 2 stops after writing its rows, before its commit
+    stopped = StateLog(spark, state, ATTRIBUTION_TABLES)
+    _advance_attribution(stopped, batches[2][1], batches[2][2], r.DEFAULT_RULES)
+    assert StateLog(spark, state, ATTRIBUTION_TABLES).applied() == {0, 1}
     # the restarted job replays every batch; committed ones are skipped
     assert not apply_attribution_batch(spark, state, 0, batches[0][1], batches[0][2])
     got = merge_attribution_batches(spark, batches, state)
     ok, why = same_rows(got.collect(), r.attributed(t).collect())
     assert ok, why
-    assert store.committed() == [0, 1, 2, 3]
+    assert StateLog(spark, state, ATTRIBUTION_TABLES).applied() == {0, 1, 2, 3}
+    assert unused_folders(spark, state) == [f"{state}/parts/{stopped.folder}"]
 
 
 @pytest.mark.parametrize("which", [1, 2])
@@ -88,6 +89,41 @@ def test_mart_upsert_equals_full_run(spark, sources, scratch, which):
     assert ok, why
 
 
+def test_a_batch_writes_only_what_it_changes(spark, sources, scratch):
+    t = load_tables(spark, sources[0])
+    state = f"{scratch}/state"
+    upsert_mart_batches(spark, [(0, t.sessions, t.leads, t.vk_ads, t.ya_ads)], state)
+    credited = mart_target(spark, state).where("visit_date is not null").first()
+    visitor = r.attributed(t).where(F.to_date("visit_date") == credited.visit_date).where(
+        F.col("utm_campaign").eqNullSafe(credited.utm_campaign)).first()
+    click = t.sessions.where(F.col("visitor_id") == visitor.visitor_id).limit(1).withColumns({
+        "visit_date": F.lit("2031-01-01 10:00:00").cast("timestamp_ntz"), "medium": F.lit("cpc")})
+    none = t.vk_ads.limit(0)
+    apply_mart_batch(spark, state, 1, click, t.leads.limit(0), none)
+    log = StateLog(spark, state, MART_TABLES)
+    written = {name: log.rows(name).where("_version = 1").count() for name in MART_TABLES}
+    # the visitor's row, the group that lost the visitor and the one that gained it
+    assert written == {"visits": 1, "leads": 0, "target": 1, "costs": 0, "mart": 2}
+    # the same click again changes nothing
+    apply_mart_batch(spark, state, 2, click, t.leads.limit(0), none)
+    log = StateLog(spark, state, MART_TABLES)
+    assert log.rows("target").where("_version = 2").count() == log.rows("mart").where("_version = 2").count() == 0
+
+
+def test_merged_parts_hold_the_same_state(spark, sources, scratch):
+    t = load_tables(spark, sources[1])
+    batches = list(zip(range(N_BATCHES), split(t.sessions, 1), split(t.leads, 2),
+                       split(t.vk_ads, 3), split(t.ya_ads, 4)))
+    state = f"{scratch}/state"
+    upsert_mart_batches(spark, batches[:2], state)
+    merge_parts(spark, state, MART_TABLES)
+    assert len(unused_folders(spark, state)) == 2
+    got = upsert_mart_batches(spark, batches, state)
+    assert len(StateLog(spark, state, MART_TABLES).live()) == 3
+    ok, why = same_rows(got.collect(), r.mart(t).collect())
+    assert ok, why
+
+
 def land_files(src_dir: str, dest: str, table: str, parts: int) -> None:
     """Copy a table into ``parts`` export files named <table>-NNN.parquet."""
     data = pq.read_table(f"{src_dir}/{table}.parquet")
