@@ -93,15 +93,18 @@ def latest_visit(paid: DataFrame) -> DataFrame:
     return best_visit(paid, visit_order())
 
 
-def latest_paid_visit(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return latest_visit(paid_sessions(sessions, rules))
-
-
 def latest_paid_visit_with_count(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The latest paid visit of each visitor plus the visitor's paid visit count."""
-    paid = paid_sessions(sessions, rules)
-    counts = paid.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("paid_visits"))
-    return latest_visit(paid).join(counts, "visitor_id").select(*VISIT_COLUMNS, "paid_visits")
+    """The latest paid visit of each visitor plus the visitor's paid visit count.
+
+    The visit is the least key that sorts as ``visit_order`` does, so one
+    aggregation, partly done before the shuffle, gives both.
+    """
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("visit_date")
+    key = F.struct(age.isNotNull().alias("timed"), age.alias("age"), "visit_date", *[
+        column for c in UTM for column in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    best = paid_sessions(sessions, rules).groupBy("visitor_id").agg(
+        F.min(key).alias("_visit"), F.count(F.lit(1)).alias("paid_visits"))
+    return best.select("visitor_id", *[f"_visit.{c}" for c in VISIT_COLUMNS[1:]], "paid_visits")
 
 
 def join_visits_to_leads(visits: DataFrame, leads: DataFrame, how: str = "left") -> DataFrame:

@@ -57,13 +57,3 @@ def ingest_ad_spend(spark: SparkSession, data_dir: str, output: str | None = Non
     path = output or new_output_dir(spark, "ingest_ad_spend")
     write_partitioned(scan_ad_spend(spark, data_dir), path, "campaign_date")
     return spark.read.schema(AD_SPEND_TABLE).parquet(path).select(*AD_SPEND_TABLE.fieldNames())
-
-
-def load_ingested_sessions(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
-    """Read an ingested visit table; day bounds prune partitions."""
-    df = spark.read.schema(SESSIONS_TABLE).parquet(path)
-    if first_day is not None:
-        df = df.where(F.col("visit_day") >= F.lit(first_day))
-    if last_day is not None:
-        df = df.where(F.col("visit_day") <= F.lit(last_day))
-    return df

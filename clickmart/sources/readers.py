@@ -3,17 +3,23 @@
 A table is ``<data_dir>/<name>.parquet`` (one file or a folder of files). It is
 read with its declared schema; a file whose columns do not have the declared
 types is rejected instead of coerced, and missing columns are an error rather
-than silent nulls.
+than silent nulls. This holds for every file of a folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
+import pandas as pd
+import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from clickmart.sources.schemas import AD_PLATFORMS, AD_SPEND, INPUT_SCHEMAS, LEADS, PAST_SESSIONS, SESSIONS
 
@@ -26,7 +32,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(found: StructType, declared: StructType, source: str) -> None:
+# Files named in the error about a folder with unfit files.
+MAX_NAMED_FILES = 10
+
+# Footers that one task reads.
+FILES_PER_TASK = 500
+
+
+def schema_problems(found: StructType, declared: StructType) -> str:
+    """What keeps a file with the schema ``found`` from being read as ``declared``; empty if nothing."""
     present = {field.name: field.dataType for field in found.fields}
     problems = []
     for field in declared.fields:
@@ -36,14 +50,65 @@ def check_schema(found: StructType, declared: StructType, source: str) -> None:
             problems.append(
                 f"column {field.name} is {present[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
+    return "; ".join(problems)
+
+
+def check_schema(found: StructType, declared: StructType, source: str) -> None:
+    problems = schema_problems(found, declared)
     if problems:
-        raise SchemaMismatchError(f"{source}: " + "; ".join(problems))
+        raise SchemaMismatchError(f"{source}: {problems}")
+
+
+def _arrow_opens(path: str) -> bool:
+    try:
+        FileSystem.from_uri(path)
+    except (pa.ArrowInvalid, OSError):
+        return False
+    return True
+
+
+def check_files(table: DataFrame, declared: StructType) -> None:
+    """Reject ``table`` if any of its Parquet files does not carry the declared columns.
+
+    Tasks read the footers with Arrow. In a store that Arrow can't open, Spark merges
+    the footers instead, which finds conflicting types but not a column that only some
+    files lack.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    if not files:
+        return
+    if not _arrow_opens(files[0]):
+        check_schema(spark.read.option("mergeSchema", True).parquet(*files).schema, declared, files[0])
+        return
+
+    def unfit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for path in batch["path"]:
+                store, name = FileSystem.from_uri(path)
+                columns = [StructField(column.name, from_arrow_type(column.type, prefer_timestamp_ntz=True))
+                           for column in parquet.read_schema(name, filesystem=store)
+                           if column.name in declared.names]
+                problems = schema_problems(StructType(columns), declared)
+                if problems:
+                    rows.append((path, problems))
+            yield pd.DataFrame(rows, columns=["path", "problems"])
+
+    paths = spark.createDataFrame([(path,) for path in files], "path string")
+    found = paths.repartition(-(-len(files) // FILES_PER_TASK)).mapInPandas(
+        unfit, "path string, problems string").limit(MAX_NAMED_FILES).collect()
+    if found:
+        raise SchemaMismatchError("\n".join(f"{row.path}: {row.problems}" for row in found))
 
 
 def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``declared``, after checking the file schema."""
-    check_schema(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    """Read Parquet at ``path`` with ``declared``, after checking the schema of each file."""
+    found = spark.read.parquet(path)
+    check_schema(found.schema, declared, path)
+    table = spark.read.schema(declared).parquet(path)
+    if len(table.inputFiles()) > 1:
+        check_files(table, declared)
+    return table
 
 
 def scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +168,6 @@ def load_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 __all__ = [
-    "INPUT_SCHEMAS", "SchemaMismatchError", "Tables", "check_schema", "load_tables",
+    "INPUT_SCHEMAS", "SchemaMismatchError", "Tables", "check_files", "check_schema", "load_tables",
     "read_declared", "scan_ad_spend", "scan_ads", "scan_leads", "scan_sessions", "table_path",
 ]

@@ -29,18 +29,20 @@ from clickmart.functions.predicates import is_organic_source, is_successful_sale
 from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.session import new_output_dir
 from clickmart.sources import fs
-from clickmart.sources.readers import check_schema
+from clickmart.sources.readers import check_files
 from clickmart.sources.schemas import AD_SPEND, LEADS, SESSIONS
 from clickmart.streaming.incremental import apply_attribution_batch, attribution_target
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the ``<table>*.parquet`` files landing in ``folder``."""
+    """Stream the ``<table>*.parquet`` files landing in ``folder``.
+
+    Every file that is there when the stream starts must fit ``schema``.
+    """
     glob = f"{table}*.parquet"
     if fs.list_names(spark, folder):
-        existing = spark.read.option("pathGlobFilter", glob).parquet(folder)
-        check_schema(existing.schema, schema, f"{folder}/{glob}")
+        check_files(spark.read.schema(schema).option("pathGlobFilter", glob).parquet(folder), schema)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -5,6 +5,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickmart.plans import reports
 from clickmart.sources import ingest
@@ -37,6 +38,17 @@ def test_rejects_a_file_with_missing_columns(spark, scratch):
         scan_sessions(spark, scratch)
 
 
+def test_rejects_a_folder_with_one_unfit_file(spark, data_root, scratch):
+    leads = spark.read.parquet(str(data_root / "sf0.001" / "leads.parquet"))
+    folder = f"{scratch}/leads.parquet"
+    leads.repartition(3).write.parquet(folder)
+    assert scan_leads(spark, scratch).count() == leads.count()
+    leads.limit(5).coalesce(1).drop("amount").withColumn("status_id", F.col("status_id").cast("int")).write.mode(
+        "append").parquet(folder)
+    with pytest.raises(SchemaMismatchError, match="part-.*(missing column amount|status_id is int)"):
+        scan_leads(spark, scratch)
+
+
 def test_csv_round_trip_keeps_text_nulls_and_empty_strings(spark, scratch):
     # made-up labels with separators, quotes, line breaks and non-ASCII text
     rows = [
