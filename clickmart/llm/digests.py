@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StringType
 BUCKETS = 256
 LENGTH_STEPS = 8  # steps of the length code for each doubling
 LENGTH_WEIGHT = 4  # what a step of length counts, in steps of a bucket's quartile
+AT_ONCE = 1 << 20  # bytes of text counted at once, which bounds the memory that long texts take
 
 # Each byte value's part of a triplet's bucket, by its place in the triplet.
 MIX = np.random.default_rng(20250301).integers(0, BUCKETS, (3, 256), dtype=np.int32)
@@ -23,6 +24,13 @@ MIX = np.random.default_rng(20250301).integers(0, BUCKETS, (3, 256), dtype=np.in
 
 def counts_of(texts: list[bytes]) -> np.ndarray:
     """Triplets of each text in each bucket."""
+    if sum(map(len, texts)) > AT_ONCE:
+        if len(texts) > 1:
+            half = len(texts) // 2
+            return np.concatenate([counts_of(texts[:half]), counts_of(texts[half:])])
+        # Pieces overlap by two bytes, so each triplet lies in exactly one.
+        starts = range(0, len(texts[0]) - 2, AT_ONCE - 2)
+        return sum(counts_of([texts[0][start:start + AT_ONCE]]) for start in starts)
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     joined = np.frombuffer(b"".join(texts), np.uint8)
     if len(joined) < 3:
@@ -61,9 +69,8 @@ UNRELATED = 1.25 * BUCKETS
 def digest(text: pd.Series) -> pd.Series:
     """Digest of a text; a null text counts as empty."""
     out: list[str] = []
-    raw = [(t or "").encode("utf-8") for t in text]
-    for start in range(0, len(raw), 256):
-        out += digests_of(raw[start:start + 256])
+    for start in range(0, len(text), 256):
+        out += digests_of([(t or "").encode("utf-8") for t in text.iloc[start:start + 256]])
     return pd.Series(out, dtype=object)
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickmart.llm import digests
 from clickmart.llm.digests import digest, likeness
 from clickmart.llm.embeddings import link_vectors
 from clickmart.llm.groups import connected_components
@@ -120,6 +121,14 @@ def test_digests_tell_edits_from_other_texts(spark, sf_dir):
     assert all(r[2] == 1 and 0 <= r[0] <= 1 and 0 <= r[1] <= 1 for r in rows) and rows[-2][0] == 1
 
 
+def test_long_texts_count_alike_in_pieces(monkeypatch):
+    texts = [random.Random(n).randbytes(n) for n in (0, 1, 2, 3, 49, 50, 51, 1000, 7)]
+    whole = digests.counts_of(texts)
+    assert whole.sum(axis=1).tolist() == [max(0, len(t) - 2) for t in texts]
+    monkeypatch.setattr(digests, "AT_ONCE", 50)
+    assert (digests.counts_of(texts) == whole).all()
+
+
 def test_shards_are_even_and_stable(documents):
     names = [f"s{k}" for k in range(10)]
     before, after = slot_table(names, 10_007), slot_table(names[:-1], 10_007)
