@@ -89,7 +89,9 @@ def check_files(table: DataFrame, declared: StructType) -> None:
                 columns = [StructField(column.name, from_arrow_type(column.type, prefer_timestamp_ntz=True))
                            for column in parquet.read_schema(name, filesystem=store)
                            if column.name in declared.names]
-                problems = schema_problems(StructType(columns), declared)
+                # a column that partitions the folder is in the path, not in the file
+                in_file = StructType([field for field in declared if f"/{field.name}=" not in path])
+                problems = schema_problems(StructType(columns), in_file)
                 if problems:
                     rows.append((path, problems))
             yield pd.DataFrame(rows, columns=["path", "problems"])
@@ -103,11 +105,11 @@ def check_files(table: DataFrame, declared: StructType) -> None:
 
 def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``declared``, after checking the schema of each file."""
-    found = spark.read.parquet(path)
-    check_schema(found.schema, declared, path)
     table = spark.read.schema(declared).parquet(path)
     if len(table.inputFiles()) > 1:
         check_files(table, declared)
+    else:
+        check_schema(spark.read.parquet(path).schema, declared, path)
     return table
 
 
