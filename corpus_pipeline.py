@@ -23,8 +23,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share from all texts."""
-    kept = drop_common_lines(docs)
+    """Remove lines that ten or more different texts share from all texts. Copies count
+    once, so they keep their lines and the next stage finds them."""
+    kept = drop_common_lines(docs, count_copies=False)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

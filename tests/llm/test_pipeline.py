@@ -18,3 +18,15 @@ def test_stages_keep_clean_documents(spark, documents, tmp_path):
     assert seen["line_dedup"].where("text like '%Subscribe%'").count() == 0
     assert {r.doc_id for r in seen["near_duplicates"].collect()} == {*range(30)}
     assert {r.doc_id for r in docs.collect()} == {*range(30)}
+
+
+def test_text_copied_often_keeps_its_lines_once(spark, documents, tmp_path):
+    copied = "\n".join(f"line {k} of a text that many documents repeat" for k in range(6))
+    rows = [(k, f"{copied}\nSubscribe now") for k in range(15)]
+    rows += [(100 + k, f"text {k} has words {k * k} of its own\nSubscribe now") for k in range(12)]
+    docs = documents(rows).selectExpr("*", "length(text) as n_chars")
+    kept = corpus_pipeline.written(corpus_pipeline.drop_shared_lines(spark, docs, str(tmp_path)), "lines")
+    assert {r.text for r in kept.where("doc_id < 100").collect()} == {copied}
+    assert kept.where("text like '%Subscribe%'").count() == 0
+    left = corpus_pipeline.keep_one_of_near_copies(spark, kept, str(tmp_path)).collect()
+    assert [r.text for r in left if r.doc_id < 100] == [copied] and len(left) == 13
