@@ -17,9 +17,11 @@ from clickmart.llm.storage import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; give unlabelled ones their predicted language."""
-    found = add_language(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without any letter; give unlabelled ones their predicted language.
+    Where no document has a label, there is none to predict, and lang stays null."""
+    known = F.col("lang_pred") != UNDETERMINED
+    found = add_language(docs, fit_languages(docs)).where(known | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

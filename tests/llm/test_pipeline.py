@@ -30,3 +30,9 @@ def test_text_copied_often_keeps_its_lines_once(spark, documents, tmp_path):
     assert kept.where("text like '%Subscribe%'").count() == 0
     left = corpus_pipeline.keep_one_of_near_copies(spark, kept, str(tmp_path)).collect()
     assert [r.text for r in left if r.doc_id < 100] == [copied] and len(left) == 13
+
+
+def test_documents_without_any_label_stay(spark, documents, tmp_path):
+    rows = [(1, "a clean text"), (2, "12 !?\nя"), (3, "12 !?"), (4, ""), (5, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(rows), str(tmp_path)).collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (2, None)}
