@@ -32,9 +32,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    others = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates. Ids may
+    repeat or be null, so rows get numbers of their own, and one row of a group stays."""
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered_rows")
+    classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("n_links > 0")
+    linked = written(classes.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc.doc_id"), "row"), "linked_rows")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = linked.groupBy("class_id").agg(smallest.alias("first")).select("first.row")
+    others = linked.join(kept, "row", "left_anti").select("row")
+    return rows.join(others, "row", "left_anti").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """All pipeline stages on a small corpus whose right result is known."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -36,3 +37,11 @@ def test_documents_without_any_label_stay(spark, documents, tmp_path):
     rows = [(1, "a clean text"), (2, "12 !?\nя"), (3, "12 !?"), (4, ""), (5, None)]
     kept = corpus_pipeline.keep_known_languages(spark, documents(rows), str(tmp_path)).collect()
     assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (2, None)}
+
+
+def test_one_row_of_near_copies_stays_whatever_its_id(spark, documents, tmp_path):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    rows = [(None, a), (2, f"{a} end"), (1, a), (2, b), (None, c), (7, d), (7, d), (8, ""), (8, "")]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents(rows), str(tmp_path))
+    assert kept.columns == documents([]).columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(8, ""), (8, ""), (1, a), (2, b), (None, c), (7, d)])
