@@ -227,11 +227,15 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile | None = None, end_id
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Each piece of each document, the checksum of its ids, and its place in a sequence."""
-    pieces = token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(written(pieces, "packing_pieces"))
+    """Each piece of each document with its token ids (see ``token_pieces``), and its
+    place in a sequence."""
+    pieces = written(token_pieces(docs).withColumn("number", F.monotonically_increasing_id()), "packing_pieces")
+    # Ids take no part in packing. Numbers find them again, also where a doc_id repeats.
+    return pieces.join(pack(pieces.select("number", "length")).drop("length"), "number").drop("number")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Pack all documents into sequences of 2048 tokens; a checksum stands for the ids of each piece."""
+    pieces = token_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(written(pieces, "packing_pieces"))

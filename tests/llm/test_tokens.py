@@ -86,6 +86,20 @@ def test_packed_pieces_fill_sequences(documents):
     assert token_pieces(docs).where("length * 4 != octet_length(ids)").count() == 0
 
 
+def test_packed_pieces_hold_their_tokens(documents):
+    rows = pack_documents(documents([*enumerate(TEXTS), (0, "another text with the id 0"), (None, "no id")])).collect()
+    encode = library(word_bpe())
+    found = {}
+    for r in sorted(rows, key=lambda r: r.piece):
+        if r.doc_id:
+            found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert found == {k: [*encode(text), 0] for k, text in enumerate(TEXTS) if k}
+    short = {tuple(np.frombuffer(r.ids, "<u4").tolist()) for r in rows if r.doc_id in (0, None)}
+    assert {(*encode("another text with the id 0"), 0), (*encode("no id"), 0)} <= short
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+    check_places(rows, 2048)
+
+
 def check_places(rows, capacity):
     sequences = {}
     for r in rows:
