@@ -110,6 +110,17 @@ def test_no_language_is_learned_from_no_labels(documents):
     assert add_language(documents([(1, "text")]), model).first().lang_pred == "und"
 
 
+def made_up_text(seed, words):
+    rng = random.Random(seed)
+    own = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(30)]
+    return " ".join(rng.choices(own, k=words))
+
+
+def test_every_labelled_language_is_learned(documents):
+    docs = documents([(k, made_up_text(k, 60), f"l{k:03}") for k in range(230)])
+    assert add_language(docs, fit_languages(docs)).where("lang = lang_pred").count() == 230
+
+
 def test_digests_tell_edits_from_other_texts(spark, sf_dir):
     texts = [r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").orderBy("doc_id").limit(60).collect()]
     pairs = [(a, a[:len(a) * 5 // 6] + b[:len(a) // 6], b) for a, b in zip(texts, texts[1:])]
