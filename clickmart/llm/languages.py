@@ -26,7 +26,6 @@ from pyspark.sql.window import Window
 from clickmart.llm.tokens import chunks, spread
 
 TRAINING_DOCUMENTS = 400  # labelled documents read for each language
-TRAINING_CHARS = 20_000  # characters used of each of them
 PAIRS, CONTEXTS = 1 << 24, (1 << 24) + (1 << 16)  # where the keys of other terms than triples start
 LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
@@ -138,10 +137,10 @@ def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn every language of ``labelled`` (text, lang) from at most ``documents`` different
-    texts, chosen by a hash and cut to TRAINING_CHARS. Rows without text or language are passed
+    texts, chosen by a hash and read whole. Rows without text or language are passed
     over. Texts are counted where they are; only counts come to the driver."""
     known = labelled.where(F.col("lang").isNotNull() & (F.trim("text") != "")).select(
-        "lang", F.substring("text", 1, TRAINING_CHARS).alias("text"), F.xxhash64("text").alias("draw"))
+        "lang", "text", F.xxhash64("text").alias("draw"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = known.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= documents)
     highest = drawn.groupBy("lang").agg(F.max("draw").alias("highest"))

@@ -121,6 +121,12 @@ def test_every_labelled_language_is_learned(documents):
     assert add_language(docs, fit_languages(docs)).where("lang = lang_pred").count() == 230
 
 
+def test_languages_are_learned_from_whole_texts(documents):
+    header, body = made_up_text(1, 4000), made_up_text(2, 8000)
+    model = fit_languages(documents([(1, header, "a"), (2, f"{header} {body}", "b")]))
+    assert [r.lang_pred for r in add_language(documents([(1, header), (2, body)]), model).collect()] == ["a", "b"]
+
+
 def test_digests_tell_edits_from_other_texts(spark, sf_dir):
     texts = [r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").orderBy("doc_id").limit(60).collect()]
     pairs = [(a, a[:len(a) * 5 // 6] + b[:len(a) // 6], b) for a, b in zip(texts, texts[1:])]
