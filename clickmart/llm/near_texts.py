@@ -1,9 +1,9 @@
 """Join texts whose sets of word n-grams have a Jaccard similarity above a threshold.
 
-Every text gets a MinHash signature, read as the keys of several prefix tries.
-Texts that share a prefix in any trie are candidates. Matched prefixes are shortened
-until pairs at the threshold are found with the target recall. Candidates with
-alike signatures are then verified on their exact n-gram sets.
+Every text gets a MinHash signature, cut into bands. Texts whose values agree at the
+start of any band are candidates. How many values must agree is the same for all
+texts: as many as still find pairs at the threshold with the target recall.
+Candidates with alike signatures are then verified on their exact n-gram sets.
 
 Texts with equal n-gram sets form a class that is compared once, so a text copied
 a million times costs no more than one. No pair of documents is ever a row: large
