@@ -22,7 +22,9 @@ LOG_SLOTS = 14
 
 def approx_distinct(df: DataFrame, keys: list, column: str, alias: str,
                     log_slots: int = LOG_SLOTS) -> DataFrame:
-    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(log_slots))).cast("double").alias(alias))
+    # Sketches pass over empty text, so they count hashes; null ids still don't count.
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(log_slots))).cast("double").alias(alias))
 
 
 def approx_daily_organic_users(sessions: DataFrame, rules: Rules = DEFAULT_RULES,

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the reports, used to test them.
 
-Each constant states in plain SQL what one report returns, over views named
-``sessions``, ``leads``, ``vk_ads`` and ``ya_ads``. Attribution is written
+Each constant states in plain SQL what one report returns, over views named as the
+input tables. Attribution is written
 join-then-rank, the direct reading of the rule, so it checks the
 rank-before-join plan of the Spark code independently. Rates are rounded half
 away from zero with integer arithmetic; correlation guards against constant
@@ -811,6 +811,113 @@ SELECT 'ya' AS platform, ad_id, campaign_id, campaign_name, utm_source, utm_medi
 FROM ya_ads"""
 
 
+# ---------------------------------------------- paths, tags and payments
+
+CONVERSION_PATHS_SQL = f"""WITH {LEADS_CURRENT_STATE_CTE}, purchases AS (
+    SELECT lead_id, visitor_id, created_at, amount FROM current_leads
+    WHERE visitor_id IS NOT NULL AND {PURCHASE}
+), seen AS (
+    SELECT p.lead_id, s.source, MIN(s.visit_date) AS first_visit
+    FROM purchases AS p
+    JOIN sessions AS s ON s.visitor_id = p.visitor_id AND s.visit_date <= p.created_at
+    GROUP BY 1, 2
+), listed AS (
+    SELECT lead_id, list(source ORDER BY first_visit, source ASC NULLS LAST) AS path FROM seen GROUP BY 1
+)
+SELECT COALESCE(l.path, []) AS path, COUNT(*) AS purchases_count, COUNT(DISTINCT p.visitor_id) AS buyers_count,
+       CAST(COALESCE(SUM(p.amount), 0) AS BIGINT) AS revenue
+FROM purchases AS p
+LEFT JOIN listed AS l ON l.lead_id = p.lead_id
+GROUP BY 1"""
+
+UTM_TAG_SPELLINGS_SQL = f"""WITH {ADS_CTE}, tags AS (
+    SELECT source AS s, medium AS m, campaign AS c, 1 AS visits, 0 AS cost FROM sessions
+    UNION ALL
+    SELECT utm_source, utm_medium, utm_campaign, 0, COALESCE(daily_spent, 0) FROM ads
+), cleaned AS (
+    SELECT *, lower(trim(s, ' ')) AS cs, lower(trim(m, ' ')) AS cm, lower(trim(c, ' ')) AS cc FROM tags
+), spelt AS (
+    SELECT s, m, c, cs, cm, cc, SUM(visits) AS visits, SUM(cost) AS cost FROM cleaned GROUP BY ALL
+), clean AS (
+    SELECT cs, cm, cc, SUM(visits) AS visits, SUM(cost) AS cost FROM cleaned GROUP BY ALL
+)
+SELECT x.s AS utm_source, x.m AS utm_medium, x.c AS utm_campaign, x.cs AS clean_source, x.cm AS clean_medium,
+       x.cc AS clean_campaign, CAST(x.visits AS BIGINT) AS visits, CAST(x.cost AS BIGINT) AS total_cost,
+       CAST(y.visits AS BIGINT) AS clean_visits, CAST(y.cost AS BIGINT) AS clean_cost
+FROM spelt AS x
+JOIN clean AS y ON x.cs IS NOT DISTINCT FROM y.cs AND x.cm IS NOT DISTINCT FROM y.cm AND x.cc IS NOT DISTINCT FROM y.cc
+WHERE x.s <> x.cs OR x.m <> x.cm OR x.c <> x.cc"""
+
+CAMPAIGN_MART_BY_ID_SQL = f"""WITH {ATTRIBUTED_CTE}, numbered AS (
+    SELECT row_number() OVER () AS row_id, * FROM attributed
+), owned AS (
+    SELECT a.row_id, arg_min(t.campaign_id, (-epoch(t.valid_from), t.campaign_id)) AS campaign_id
+    FROM numbered AS a
+    JOIN campaign_tags AS t
+        ON lower(trim(t.utm_source, ' ')) = lower(trim(a.utm_source, ' '))
+       AND lower(trim(t.utm_campaign, ' ')) = lower(trim(a.utm_campaign, ' '))
+       AND CAST(a.visit_date AS DATE) >= t.valid_from
+       AND (t.valid_to IS NULL OR CAST(a.visit_date AS DATE) < t.valid_to)
+    GROUP BY 1
+), parts AS (
+    SELECT CAST(a.visit_date AS DATE) AS visit_date, o.campaign_id, 1 AS v, CAST(lead_id IS NOT NULL AS INT) AS l,
+           CAST(lead_id IS NOT NULL AND COALESCE({PURCHASE}, FALSE) AS INT) AS p, amount, NULL AS cost
+    FROM numbered AS a LEFT JOIN owned AS o ON o.row_id = a.row_id
+    UNION ALL SELECT campaign_date, campaign_id, 0, 0, 0, 0, daily_spent FROM vk_ads
+    UNION ALL SELECT campaign_date, campaign_id, 0, 0, 0, 0, daily_spent FROM ya_ads
+)
+SELECT visit_date, campaign_id, CAST(SUM(v) AS BIGINT) AS visitors_count, CAST(SUM(l) AS BIGINT) AS leads_count,
+       CAST(SUM(p) AS BIGINT) AS purchases_count, CAST(COALESCE(SUM(amount) FILTER (WHERE p = 1), 0) AS BIGINT) AS revenue,
+       CAST(SUM(cost) AS BIGINT) AS total_cost
+FROM parts
+GROUP BY 1, 2"""
+
+CAMPAIGN_CASH_MART_SQL = f"""WITH {ATTRIBUTED_CTE}, {ADS_CTE}, once AS (
+    SELECT DISTINCT ON (payment_id) * FROM payments
+), credited AS (
+    SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY visitor_id) AS nth FROM attributed WHERE lead_id IS NOT NULL
+), moved AS (
+    SELECT CAST(p.paid_at AS DATE) AS cash_date, c.utm_source, c.utm_medium, c.utm_campaign, p.amount, NULL AS cost
+    FROM once AS p LEFT JOIN credited AS c ON c.lead_id = p.lead_id AND c.nth = 1
+    UNION ALL
+    SELECT campaign_date, utm_source, utm_medium, utm_campaign, NULL, daily_spent FROM ads
+)
+SELECT cash_date, utm_source, utm_medium, utm_campaign, COUNT(*) FILTER (WHERE amount > 0) AS payments_count,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE amount > 0), 0) AS BIGINT) AS received,
+       CAST(COALESCE(-SUM(amount) FILTER (WHERE amount < 0), 0) AS BIGINT) AS refunded, CAST(SUM(cost) AS BIGINT) AS total_cost
+FROM moved
+GROUP BY 1, 2, 3, 4"""
+
+LEAD_PAYMENT_RECONCILIATION_SQL = f"""WITH {LEADS_CURRENT_STATE_CTE}, sales AS (
+    SELECT lead_id, amount FROM current_leads WHERE {PURCHASE}
+), paid AS (
+    SELECT lead_id, CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS amount, MAX(paid_at) AS last_paid_at
+    FROM (SELECT DISTINCT ON (payment_id) * FROM payments)
+    GROUP BY 1
+)
+SELECT COALESCE(s.lead_id, p.lead_id) AS lead_id, COALESCE(s.lead_id, p.lead_id) IN (SELECT lead_id FROM leads) IS TRUE AS in_crm,
+       s.lead_id IS NOT NULL AS is_sale, s.amount AS sale_amount, COALESCE(p.amount, 0) AS paid_amount,
+       COALESCE(p.amount, 0) - COALESCE(s.amount, 0) AS difference, p.last_paid_at
+FROM sales AS s
+FULL JOIN paid AS p ON p.lead_id = s.lead_id"""
+
+
+def _fault_counts(table: str, missing_key: str, missing_amount: str | None) -> str:
+    """One row for each fault of a table."""
+    own = [("missing_key", missing_key)] + ([("missing_amount", missing_amount)] if missing_amount else [])
+    rows = [f"SELECT '{table}' AS table_name, '{fault}' AS fault, COUNT(*) FILTER (WHERE {when}) AS failed_rows, "
+            f"COUNT(*) AS total_rows FROM {table}" for fault, when in own]
+    rows.append(f"SELECT '{table}', 'repeated_row', (SELECT COUNT(*) FROM {table}) - "
+                f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table})), (SELECT COUNT(*) FROM {table})")
+    return "\nUNION ALL ".join(rows)
+
+
+INPUT_QUALITY_GATE_SQL = "\nUNION ALL ".join([
+    _fault_counts("sessions", "visit_date IS NULL OR medium IS NULL", None),
+    _fault_counts("leads", "visitor_id IS NULL", f"amount IS NULL AND {PURCHASE}"),
+    *[_fault_counts(ads, "utm_medium IS NULL OR utm_campaign IS NULL", "daily_spent IS NULL") for ads in ("vk_ads", "ya_ads")]])
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per report name; continuous and incremental jobs share
     the SQL of the report their final table must equal."""
@@ -819,6 +926,12 @@ def oracle_queries() -> dict[str, str]:
         "last_paid_click_top10": LAST_PAID_CLICK_TOP10_SQL,
         "first_paid_click_attribution": FIRST_PAID_CLICK_ATTRIBUTION_SQL,
         "leads_current_state": LEADS_CURRENT_STATE_SQL,
+        "conversion_paths": CONVERSION_PATHS_SQL,
+        "utm_tag_spellings": UTM_TAG_SPELLINGS_SQL,
+        "campaign_mart_by_id": CAMPAIGN_MART_BY_ID_SQL,
+        "campaign_cash_mart": CAMPAIGN_CASH_MART_SQL,
+        "lead_payment_reconciliation": LEAD_PAYMENT_RECONCILIATION_SQL,
+        "input_quality_gate": INPUT_QUALITY_GATE_SQL,
         "leads_by_click_hour": LEADS_BY_CLICK_HOUR_SQL,
         "reactivated_buyers": REACTIVATED_BUYERS_SQL,
         "first_click_cohorts": FIRST_CLICK_COHORTS_SQL,

@@ -16,9 +16,13 @@ from clickmart.operators import attribution as attr
 from clickmart.operators import diagnostics as diag
 from clickmart.operators import economics as econ
 from clickmart.operators import funnel
+from clickmart.operators import paths
+from clickmart.operators import payments as pay
 from clickmart.operators import quality
+from clickmart.operators import scoring
 from clickmart.operators import sketches
 from clickmart.operators import spend
+from clickmart.operators import tags
 from clickmart.operators import timeseries as ts
 from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.session import new_output_dir
@@ -171,6 +175,28 @@ def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.time_decay_attribution(t.sessions, attributed(t))
 
 
+def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue per sequence of sources before the purchase."""
+    t = load_tables(spark, data_dir)
+    return paths.conversion_paths(t.sessions, t.leads)
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales credited to each source by how many would be lost without it."""
+    t = load_tables(spark, data_dir)
+    return paths.markov_channel_attribution(t.sessions, t.leads)
+
+
+def lead_sale_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How likely each lead ends in a sale. Writes the scores, and in ``evaluation`` beside
+    them the log loss on leads that the models had not seen."""
+    path, t = output or new_output_dir(spark, "lead_sale_scoring"), load_tables(spark, data_dir)
+    scored = scoring.score_leads(written_once(scoring.lead_features(t.sessions, t.leads), "lead_features"))
+    scores = read_table(spark, write_table(scored, f"{path}/scores"), scored.schema)
+    write_table(scoring.log_loss(scores), f"{path}/evaluation")
+    return scores
+
+
 def lead_attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lead-creation day, how many leads receive credit."""
     t = load_tables(spark, data_dir)
@@ -295,6 +321,31 @@ def unmatched_paid_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.unmatched_paid_tags(attributed(t), spend.spend_tags(ad_spend(t)))
 
 
+def utm_tag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags that differ from their clean spelling, with the visits and spend under them."""
+    t = load_tables(spark, data_dir)
+    return tags.utm_tag_spellings(t.sessions, ad_spend(t))
+
+
+def campaign_mart_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart per day and campaign id, so that renamed tags still meet their spend."""
+    t = load_tables(spark, data_dir)
+    ads = [x.select("campaign_id", "campaign_date", "daily_spent") for x in (t.vk_ads, t.ya_ads)]
+    return tags.campaign_mart_by_id(attributed(t), ads[0].unionByName(ads[1]), t.campaign_tags)
+
+
+def campaign_cash_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and refunds per campaign on the day the money moved, beside that day's spend."""
+    t = load_tables(spark, data_dir)
+    return pay.campaign_cash_mart(attributed(t), t.payments, ad_spend(t))
+
+
+def lead_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales in the CRM against the money received for them."""
+    t = load_tables(spark, data_dir)
+    return pay.lead_payment_reconciliation(t.leads, t.payments)
+
+
 # ------------------------------------------------------------ daily series
 
 def daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ than silent nulls. This holds for every file of a folder.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from clickmart.sources.schemas import AD_PLATFORMS, AD_SPEND, INPUT_SCHEMAS, LEADS, PAST_SESSIONS, SESSIONS
+from clickmart.sources.schemas import (
+    AD_PLATFORMS, AD_SPEND, CAMPAIGN_TAGS, INPUT_SCHEMAS, LEADS, PAST_SESSIONS, PAYMENTS, SESSIONS)
 
 
 class SchemaMismatchError(ValueError):
@@ -38,6 +40,9 @@ MAX_NAMED_FILES = 10
 # Footers that one task reads.
 FILES_PER_TASK = 500
 
+# Footers read at the same time where tasks can't read them.
+FOOTERS_AT_ONCE = 32
+
 
 def schema_problems(found: StructType, declared: StructType) -> str:
     """What keeps a file with the schema ``found`` from being read as ``declared``; empty if nothing."""
@@ -67,18 +72,35 @@ def _arrow_opens(path: str) -> bool:
     return True
 
 
+def _missing_columns(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    """Declared columns that are neither in the file nor in its path, where folders are partitioned."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path)), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
+    try:
+        columns = reader.getFooter().getFileMetaData().getSchema()
+        return [name for name in declared.names if f"/{name}=" not in path and not columns.containsField(name)]
+    finally:
+        reader.close()
+
+
 def check_files(table: DataFrame, declared: StructType) -> None:
     """Reject ``table`` if any of its Parquet files does not carry the declared columns.
 
     Tasks read the footers with Arrow. In a store that Arrow can't open, Spark merges
-    the footers instead, which finds conflicting types but not a column that only some
-    files lack.
+    the footers, which finds conflicting types, and each file is asked for its columns
+    through Hadoop, which opens every store that Spark reads.
     """
     spark, files = table.sparkSession, table.inputFiles()
     if not files:
         return
     if not _arrow_opens(files[0]):
         check_schema(spark.read.option("mergeSchema", True).parquet(*files).schema, declared, files[0])
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            missing = pool.map(lambda path: _missing_columns(spark, path, declared), files)
+            found = [f"{path}: missing column {', '.join(names)}" for path, names in zip(files, missing) if names]
+        if found:
+            raise SchemaMismatchError("\n".join(found[:MAX_NAMED_FILES]))
         return
 
     def unfit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,6 +178,14 @@ class Tables:
     def leads(self) -> DataFrame:
         return scan_leads(self.spark, self.data_dir)
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        return read_declared(self.spark, table_path(self.data_dir, "payments"), PAYMENTS)
+
+    @cached_property
+    def campaign_tags(self) -> DataFrame:
+        return read_declared(self.spark, table_path(self.data_dir, "campaign_tags"), CAMPAIGN_TAGS)
+
     @cached_property
     def vk_ads(self) -> DataFrame:
         return scan_ads(self.spark, self.data_dir, "vk_ads")

@@ -68,6 +68,24 @@ PAST_SESSIONS = _struct(
     ("campaign", StringType()),
 )
 
+# One payment or refund (a negative amount), as the payment provider reports it.
+PAYMENTS = _struct(
+    ("payment_id", LongType()),
+    ("lead_id", StringType()),
+    ("payer_id", LongType()),
+    ("paid_at", TimestampNTZType()),
+    ("amount", LongType()),
+)
+
+# One tag that a campaign carried from valid_from up to, but not on, valid_to.
+CAMPAIGN_TAGS = _struct(
+    ("campaign_id", LongType()),
+    ("utm_source", StringType()),
+    ("utm_campaign", StringType()),
+    ("valid_from", DateType()),
+    ("valid_to", DateType()),
+)
+
 UTM = ["utm_source", "utm_medium", "utm_campaign"]
 
 # The attributed-visitor table: one row per visitor with a paid visit.

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("sessions", "past_sessions", "leads", "vk_ads", "ya_ads")
+TABLES = ("sessions", "past_sessions", "leads", "vk_ads", "ya_ads", "payments", "campaign_tags")
 
 
 def _norm(value):
@@ -20,6 +20,8 @@ def _norm(value):
         return round(value, 6)
     if isinstance(value, (dt.datetime, dt.date)):
         return value.isoformat()
+    if isinstance(value, list):
+        return tuple((v is None, _norm(v) if v is not None else 0) for v in value)
     return value
 
 

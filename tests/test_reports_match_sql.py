@@ -9,6 +9,7 @@ import pytest
 
 from clickmart.plans import reports as r
 from clickmart.plans.oracle import oracle_queries
+from clickmart.plans.quality_gate import input_quality_gate
 from clickmart.sources import ingest
 from clickmart.streaming import continuous as stream
 
@@ -19,6 +20,12 @@ REPORTS = {
     "last_paid_click_top10": r.last_paid_click_top10,
     "first_paid_click_attribution": r.first_paid_click_attribution,
     "leads_current_state": r.leads_current_state,
+    "conversion_paths": r.conversion_paths,
+    "utm_tag_spellings": r.utm_tag_spellings,
+    "campaign_mart_by_id": r.campaign_mart_by_id,
+    "campaign_cash_mart": r.campaign_cash_mart,
+    "lead_payment_reconciliation": r.lead_payment_reconciliation,
+    "input_quality_gate": input_quality_gate,
     "leads_by_click_hour": r.leads_by_click_hour,
     "reactivated_buyers": r.reactivated_buyers,
     "first_click_cohorts": r.first_click_cohorts,

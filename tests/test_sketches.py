@@ -25,3 +25,9 @@ def test_estimates_are_close_on_every_row(spark, data_root, dataset):
         found = {tuple(r)[:-1]: r[-1] for r in estimated.collect()}
         assert found.keys() == exact.keys()
         assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_empty_ids_count_and_null_ids_do_not(spark):
+    rows = spark.createDataFrame([(1, ""), (1, ""), (2, None), (3, ""), (3, "a")], "day int, visitor string")
+    found = sketches.approx_distinct(rows, ["day"], "visitor", "n").collect()
+    assert {r.day: round(r.n) for r in found} == {1: 1, 2: 0, 3: 2}

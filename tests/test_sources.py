@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.plans import reports
-from clickmart.sources import ingest
+from clickmart.sources import ingest, readers
 from clickmart.sources.readers import SchemaMismatchError, scan_leads, scan_sessions
 from clickmart.sources.schemas import MART
 from clickmart.sources.sinks import export_csv, read_csv
@@ -49,6 +49,17 @@ def test_rejects_a_folder_with_one_unfit_file(spark, data_root, scratch):
         scan_leads(spark, scratch)
 
 
+def test_rejects_a_file_without_a_column_in_stores_that_arrow_cannot_open(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(readers, "_arrow_opens", lambda path: False)
+    leads = spark.read.parquet(str(data_root / "sf0.001" / "leads.parquet"))
+    folder = f"{scratch}/leads.parquet"
+    leads.repartition(3).write.parquet(folder)
+    assert scan_leads(spark, scratch).count() == leads.count()
+    leads.limit(5).coalesce(1).drop("amount").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatchError, match="part-.*missing column amount"):
+        scan_leads(spark, scratch)
+
+
 def test_csv_round_trip_keeps_text_nulls_and_empty_strings(spark, scratch):
     # made-up labels with separators, quotes, line breaks and non-ASCII text
     rows = [
