@@ -1,4 +1,4 @@
-"""Groups of linked items, and comparing all members of large groups tile by tile."""
+"""Groups of linked items, joins on very common keys, and comparing large groups tile by tile."""
 
 from __future__ import annotations
 
@@ -9,6 +9,22 @@ from pyspark.sql import functions as F
 from clickmart.llm.storage import written
 
 
+COMMON_KEYS = 10_000  # keys that can be common at once, and so the bound on what is broadcast
+
+
+def join_counted(rows: DataFrame, keys: DataFrame, key: str, total: int) -> DataFrame:
+    """Inner join of ``rows``, ``total`` of them, with ``keys``, which has one row per key
+    and in column n how many of ``rows`` carry it.
+
+    No more than COMMON_KEYS keys can each hold over total / COMMON_KEYS rows. Those are
+    broadcast, so their rows stay where they are; only rows of other keys are shuffled.
+    """
+    common = F.col("n") * COMMON_KEYS > total
+    broadcast = F.broadcast(keys.where(common))
+    others = rows.join(broadcast.select(key), key, "left_anti")
+    return rows.join(broadcast, key).unionByName(others.join(keys.where(~common), key)).drop("n")
+
+
 def tile_pairs(rows: DataFrame, group: list[str], member: Column, weight: Column, tile_weight: int) -> DataFrame:
     """Rows (group..., low, high, members) that bring any two members of a group together.
 
@@ -44,12 +60,12 @@ def local_components(n: int, first: np.ndarray, second: np.ndarray) -> np.ndarra
         label = found
 
 
-def _toward_smallest(links: DataFrame, larger: bool) -> DataFrame:
+def _toward_smallest(links: DataFrame, larger: bool, total: int) -> DataFrame:
     """One half-step: every item ties its larger (or smaller) neighbours to its smallest one."""
     if larger:
         links = links.union(links.select("b", "a"))
-    least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    moved = links.join(least, "a").where(F.col("b") > F.col("a") if larger else F.col("b") != F.col("least"))
+    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n")).withColumn("least", F.least("a", "least"))
+    moved = join_counted(links, least, "a", total).where(F.col("b") > F.col("a") if larger else F.col("b") != F.col("least"))
     moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved if larger else moved.union(least.select("a", "least"))
 
@@ -59,8 +75,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     is the smallest item connected to it. ``links`` has integer columns a and b.
 
     Links are drawn toward the smallest neighbours until each component is a star.
-    The number of rounds grows with the logarithm of the size, and no round needs all
-    neighbours of an item in one task.
+    The number of rounds grows with the logarithm of the size. The centre of a large star
+    is a common key, so its neighbours are not brought to one task.
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = written(links, "links")
@@ -70,4 +86,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == state:
             return links.union(links.select("b", "b").distinct()).toDF("item", "component")
         state = now
-        links = written(_toward_smallest(_toward_smallest(links, True), False).where("a != b").distinct(), "links")
+        nearer = written(_toward_smallest(links, True, 2 * now[0]), "links")
+        links = written(_toward_smallest(nearer, False, 2 * now[0]).where("a != b").distinct(), "links")

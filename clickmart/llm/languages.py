@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 from clickmart.llm.tokens import chunks, spread
 
 TRAINING_DOCUMENTS = 400  # labelled documents read for each language
+DRAWS = 64  # groups that a language's documents are ranked in first
 PAIRS, CONTEXTS = 1 << 24, (1 << 24) + (1 << 16)  # where the keys of other terms than triples start
 LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
@@ -141,8 +142,10 @@ def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> L
     over. Texts are counted where they are; only counts come to the driver."""
     known = labelled.where(F.col("lang").isNotNull() & (F.trim("text") != "")).select(
         "lang", "text", F.xxhash64("text").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = known.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= documents)
+    drawn = known.select("lang", "draw").distinct()
+    for group in (["lang", F.pmod("draw", F.lit(DRAWS))], ["lang"]):  # so that no task ranks a whole language
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= documents)
     highest = drawn.groupBy("lang").agg(F.max("draw").alias("highest"))
     sample = known.join(F.broadcast(highest), "lang").where("draw <= highest").dropDuplicates(["lang", "draw"])
     counted = sample.select("lang", "text").mapInArrow(_count_triples, "lang string, triple int, n bigint")

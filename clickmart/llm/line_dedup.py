@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.llm.groups import join_counted
 from clickmart.llm.storage import written
 
 MIN_DOCUMENTS = 10
@@ -28,7 +29,7 @@ def line_hashes(text: Column) -> Column:
         F.octet_length(key) > 0, F.struct(F.xxhash64(key).alias("high"), F.hash(key).alias("low"))))
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, count_copies: bool = True) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, groups: DataFrame | None = None) -> DataFrame:
     """``docs`` with every line dropped from ``text`` whose key occurs in at least
     ``min_documents`` rows; other lines stay in order, joined by line breaks.
 
@@ -36,27 +37,26 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, count
     white space only always stay. A null or empty text is one empty line and
     becomes empty. Rows may repeat, and each counts as a document. Only hashes of
     lines are grouped, so a line in a third of all documents is summed up before it
-    is shuffled.
+    is shuffled, and the rows that hold it stay where they are when it is looked up.
 
-    Without ``count_copies``, texts made of the same lines count as one document, so
-    that a text does not lose its lines only because it was copied often.
+    ``groups`` has rows (doc_id, group), one for each doc_id, which must then be
+    distinct. All documents of a group count as one, so that a text does not lose its
+    lines only because it was copied often.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     # Whole rows travel as one struct, so their other columns may have any names.
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"))
     hashes = F.array_compact(F.array_distinct(line_hashes(F.col("doc.text"))))
-    if count_copies:
-        lines = written(rows.select("doc.doc_id", F.explode(hashes).alias("line")), "line_hashes")
-    else:
-        hashed = rows.select("doc.doc_id", hashes.alias("lines"))
-        whole = F.struct(F.xxhash64("lines").alias("high"), F.hash("lines").alias("low"))
-        lines = written(hashed.select("doc_id", whole.alias("whole"), F.explode("lines").alias("line")), "line_hashes")
-    common = lines.groupBy("line").count().where(F.col("count") >= min_documents).select("line")
-    if not count_copies:
-        # Only lines of enough rows can be in enough different texts.
-        different = lines.join(common, "line").select("line", "whole").distinct()
-        common = different.groupBy("line").count().where(F.col("count") >= min_documents).select("line")
-    drops = lines.join(common, "line").groupBy("doc_id").agg(F.collect_set("line").alias("common"))
+    lines = written(rows.select("doc.doc_id", F.explode(hashes).alias("line")), "line_hashes")
+    total = lines.count()
+    common = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    if groups is not None:
+        # Only lines of enough rows can be in enough groups.
+        found = join_counted(lines, written(common, "frequent_lines"), "line", total).join(groups, "doc_id")
+        different = found.select("line", "group").distinct().groupBy("line").count().where(F.col("count") >= min_documents)
+        common = common.join(different.select("line"), "line", "left_semi")
+    common = written(common, "common_lines")
+    drops = join_counted(lines, common, "line", total).groupBy("doc_id").agg(F.collect_set("line").alias("common"))
     joined = rows.join(drops, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
     all_lines = F.split(F.coalesce("doc.text", F.lit("")), "\n")
     own = F.arrays_zip(all_lines.alias("line"), line_hashes(F.col("doc.text")).alias("hash"))

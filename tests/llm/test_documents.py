@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickmart.llm import digests
+from clickmart.llm import digests, near_texts
 from clickmart.llm.digests import digest, likeness
 from clickmart.llm.embeddings import link_vectors
 from clickmart.llm.groups import connected_components
@@ -27,6 +27,9 @@ def test_common_lines_go(documents):
     assert drop_common_lines(documents([])).count() == 0
     kept = drop_common_lines(documents(rows), min_documents=100)
     assert kept.agg(F.sum("n_dropped")).first()[0] == 0 and set(documents([]).columns) < set(kept.columns)
+    groups = documents([]).sparkSession.range(12).selectExpr("id as doc_id", "id % 9 as group")
+    alike = drop_common_lines(documents(rows[:12]), groups=groups)
+    assert alike.agg(F.sum("n_dropped")).first()[0] == 0  # twelve documents, but nine groups
 
 
 def ngrams(text):
@@ -58,6 +61,21 @@ def test_near_copies_match_brute_force(documents):
     assert all((rows[i].n_links, rows[i].class_id) == (0, i) for i in (900, 901, 902))
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.6])
+def test_links_found_among_crowded_texts(documents, monkeypatch, similarity):
+    """Short notices that differ in a few words: many share prefixes, and tiles are small."""
+    monkeypatch.setattr(near_texts, "TILE_TEXTS", 60)
+    monkeypatch.setattr(near_texts, "TILE_NGRAMS", 60 * 40)
+    rng = random.Random(3)
+    words = [f"w{k}" for k in range(40)]
+    texts = [" ".join(words[:rng.choice([20, 26, 30, 40])] + [f"x{rng.randrange(30)}" for _ in range(rng.choice([0, 1, 3]))])
+             for _ in range(500)]
+    sets = [ngrams(t) for t in texts]
+    expected = [sum(len(a & b) >= similarity * len(a | b) for b in sets) - 1 for a in sets]
+    found = {r.doc_id: r.n_links for r in near_duplicate_classes(documents(list(enumerate(texts))), similarity).collect()}
+    assert sum(found.values()) >= 0.9995 * sum(expected) and all(found[k] <= n for k, n in enumerate(expected))
+
+
 def test_copies_of_null_ids_and_no_documents(documents):
     text = "one two three four five six seven"
     rows = near_duplicate_classes(documents([(5, text), (None, text), (7, text.upper()), (5, text)])).collect()

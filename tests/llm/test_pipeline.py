@@ -33,6 +33,24 @@ def test_text_copied_often_keeps_its_lines_once(spark, documents, tmp_path):
     assert [r.text for r in left if r.doc_id < 100] == [copied] and len(left) == 13
 
 
+def test_one_of_many_near_copies_keeps_its_whole_text(spark, documents, tmp_path):
+    article = [f"sentence {k} of an article that several sites have posted" for k in range(30)]
+    rows = [(k, "\n".join([*article, f"posted by site {k}", "Subscribe now"])) for k in range(12)]
+    rows += [(100 + k, f"text {k} has words {k * k} of its own\nSubscribe now") for k in range(12)]
+    docs = documents(rows).selectExpr("*", "length(text) as n_chars")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), name)
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert left.keys() == {0, *range(100, 112)} and left[0] == "\n".join([*article, "posted by site 0"])
+    assert not any("Subscribe" in text for text in left.values())
+
+
+def test_stages_take_an_empty_table(spark, documents, tmp_path):
+    docs = documents([]).selectExpr("*", "length(text) as n_chars")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
 def test_documents_without_any_label_stay(spark, documents, tmp_path):
     rows = [(1, "a clean text"), (2, "12 !?\nя"), (3, "12 !?"), (4, ""), (5, None)]
     kept = corpus_pipeline.keep_known_languages(spark, documents(rows), str(tmp_path)).collect()
