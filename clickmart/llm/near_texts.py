@@ -312,9 +312,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     candidates = connected_components(candidate_links(classes, similarity))
     wanted = comparable_tiles(classes.join(candidates, classes["class"] == candidates["item"]).select(
         "class", "copies", "first", "n_ngrams", F.col("component").alias("candidate")), similarity)
-    # Many rows may have no id, so the text's hash is part of the key.
+    # Many rows may have no id, so the text's hash is part of the key. The tables are joined
+    # alike at every size; a broadcast would only suit few candidates.
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.xxhash64("text") == F.col("first.text_hash")))
+        wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.xxhash64("text") == F.col("first.text_hash")))
     texts = texts.select("candidate", "class", "copies", "pairs", "size", "part", "text")
     links = written(verified_links(_ngram_sets(texts), similarity), "text_links")
     linked = links.groupBy("class").agg(F.sum("n_linked").alias("n_linked"))
