@@ -27,9 +27,15 @@ def test_common_lines_go(documents):
     assert drop_common_lines(documents([])).count() == 0
     kept = drop_common_lines(documents(rows), min_documents=100)
     assert kept.agg(F.sum("n_dropped")).first()[0] == 0 and set(documents([]).columns) < set(kept.columns)
-    groups = documents([]).sparkSession.range(12).selectExpr("id as doc_id", "id % 9 as group")
-    alike = drop_common_lines(documents(rows[:12]), groups=groups)
-    assert alike.agg(F.sum("n_dropped")).first()[0] == 0  # twelve documents, but nine groups
+
+
+@pytest.mark.parametrize("texts, dropped", [(9, False), (10, True)])
+def test_copies_of_a_text_count_once(documents, texts, dropped):
+    """Every text has five copies that differ in one line, and all share a last line."""
+    rows = [(10 * t + copy, "\n".join([*(f"line {k} of text {t}" for k in range(6)), f"copy {copy}", "share this"]))
+            for t in range(texts) for copy in range(5)]
+    out = drop_common_lines(documents(rows), count_copies=False).collect()
+    assert {r.n_dropped for r in out} == {int(dropped)} and all(("share" in r.text) != dropped for r in out)
 
 
 def ngrams(text):
