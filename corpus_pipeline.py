@@ -24,27 +24,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, doc): ids may repeat or be null, so each row gets a number as its id."""
-    return written(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("doc")), "numbered_rows")
-
-
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten or more different texts share from all texts. Near copies count
-    once, so they keep their lines, and the next stage finds them and keeps one."""
-    rows = _numbered(docs)
-    texts = rows.select("doc_id", "doc.text")
-    groups = near_duplicate_classes(texts).select("doc_id", F.col("class_id").alias("group"))
-    own = rows.select("doc_id", F.col("doc").dropFields("text").alias("doc"), "doc.text")
-    kept = drop_common_lines(own, groups=groups)
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return kept.select(*[changed[c].alias(c) if c in changed else F.col(f"doc.`{c}`") for c in docs.columns])
+    """Remove lines that ten or more different texts share from all texts. Exact and near
+    copies count as one, so they keep their lines, and the next stage finds them and keeps one."""
+    kept = drop_common_lines(docs, count_copies=False)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; where ids
-    repeat or are null, one row of the group stays."""
-    rows = _numbered(docs)
+    """Keep the document with the smallest id of each group of near-duplicates. Ids may
+    repeat or be null, so rows get numbers of their own, and one row of a group stays."""
+    rows = written(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("doc")), "numbered_rows")
     classes = near_duplicate_classes(rows.select("doc_id", "doc.text")).where("n_links > 0")
     linked = written(classes.withColumnRenamed("doc_id", "row").join(
         rows.select(F.col("doc_id").alias("row"), "doc.doc_id"), "row"), "linked_rows")
