@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from clickmart.sources.schemas import AD_SPEND, LEADS, PAST_SESSIONS, SESSIONS
+from clickmart.sources.schemas import AD_SPEND, CAMPAIGN_TAGS, LEADS, PAST_SESSIONS, PAYMENTS, SESSIONS
 
 SUCCESS = "Успешная продажа"
 
@@ -75,10 +75,26 @@ PAST_ROWS = [
 ]
 
 
+PAYMENT_ROWS = [
+    (1, "L5", 10, dt.datetime(2023, 6, 5, 9), 300),
+    (1, "L5", 10, dt.datetime(2023, 6, 5, 9), 300),   # a notice delivered twice
+    (2, "L5", 10, dt.datetime(2023, 6, 9, 9), -100),  # a refund
+    (3, None, 11, dt.datetime(2023, 6, 5, 9), 50),    # no lead
+    (4, "unknown", None, dt.datetime(2023, 6, 5, 9), None),
+]
+
+TAG_ROWS = [
+    (1, "yandex", "A", dt.date(2023, 5, 1), dt.date(2023, 6, 2)),  # matches whatever the case
+    (2, "yandex", "a", dt.date(2023, 6, 1), None),                 # began later, so it wins
+    (3, "vk", "a", dt.date(2023, 5, 1), None),
+]
+
+
 def write_fixture(spark: SparkSession, folder: str) -> str:
     """Write the input tables as Parquet files into ``folder``; return it."""
     for name, rows, schema in (("sessions", SESSION_ROWS, SESSIONS),
                                ("past_sessions", PAST_ROWS, PAST_SESSIONS), ("leads", LEAD_ROWS, LEADS),
-                               ("vk_ads", VK_ROWS, AD_SPEND), ("ya_ads", YA_ROWS, AD_SPEND)):
+                               ("vk_ads", VK_ROWS, AD_SPEND), ("ya_ads", YA_ROWS, AD_SPEND),
+                               ("payments", PAYMENT_ROWS, PAYMENTS), ("campaign_tags", TAG_ROWS, CAMPAIGN_TAGS)):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
