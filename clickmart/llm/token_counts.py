@@ -4,6 +4,10 @@ A document's text is cut into leaves of about a hundred characters, only at spac
 between two words, which no token spans. A segment tree over the leaves keeps
 sums of characters and tokens. An edit encodes only the leaves it touches, with
 the characters next to it, and updates the sums above them.
+
+The leaves are columns of the counted table, so trees outlive a run: store the result
+of ``count_tokens``, and later add a column of edits and give it to ``recount_edited``,
+whose result can be stored and edited again in the same way.
 """
 
 from __future__ import annotations
@@ -11,7 +15,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,7 @@ from clickmart.llm.tokens import TextEncoder, TokenizerFile, byte_bpe, chunks, t
 LEAF_CHARS = 128
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
+LEAVES = ["leaf_chars", "leaf_tokens"]
 EDITS = "array<struct<start: bigint, stop: bigint, text: string>>"
 
 
@@ -33,6 +37,10 @@ def leaves_of(text: str) -> list[str]:
     return [*out, text[begin:]]
 
 
+def _filled(chars: list[int], tokens: list[int]) -> tuple[list[int], list[int]]:
+    return [n for n in chars if n], [t for n, t in zip(chars, tokens) if n]
+
+
 class CountTree:
     """Sums over the leaves of one text, as an implicit binary tree: node k has the
     children 2k and 2k+1, and the leaves are the last half of the nodes."""
@@ -58,6 +66,10 @@ class CountTree:
                 begin, k = begin + self.chars[k], k + 1
         return k, begin
 
+    def leaves(self) -> tuple[list[int], list[int]]:
+        """Characters and tokens of the leaves that hold text."""
+        return _filled(self.chars[self.width:], self.tokens[self.width:])
+
     def set_leaf(self, k: int, chars: int, tokens: int) -> None:
         self.chars[k], self.tokens[k] = chars, tokens
         while k := k // 2:
@@ -88,19 +100,51 @@ def apply_edit(text: str, tree: CountTree, edit: dict, encoder: TextEncoder) ->
         chars, tokens = tree.chars[tree.width:], tree.tokens[tree.width:]
         at = slice(first - tree.width, last - tree.width + 1)
         chars[at], tokens[at] = [len(p) for p in parts], counts.tolist()
-        full = [k for k, n in enumerate(chars) if n]
-        tree = CountTree([chars[k] for k in full], [tokens[k] for k in full])
+        tree = CountTree(*_filled(chars, tokens))
     return text[:start] + inserted + text[stop:], tree, len(region)
 
 
-def recount_edited(docs: DataFrame, tokenizer: TokenizerFile | None = None) -> DataFrame:
-    """Count tokens of column ``text``, then follow the edits in column ``edits``.
+def _fits(text: str, chars: list[int] | None, tokens: list[int] | None) -> bool:
+    """Whether stored leaves can belong to ``text``."""
+    return None not in (chars, tokens) and len(chars) == len(tokens) and sum(chars) == len(text)
+
+
+def count_leaves(texts: list[str], chars: list, tokens: list, encoder: TextEncoder) -> list[int]:
+    """Fill in the leaves of texts that have none stored, or ones of another length than the
+    text. Returns how many characters were encoded for each text."""
+    new = {i: leaves_of(text) for i, text in enumerate(texts) if not _fits(text, chars[i], tokens[i])}
+    _, counts = encoder.encode([leaf for leaves in new.values() for leaf in leaves])
+    end = 0
+    for i, leaves in new.items():
+        begin, end = end, end + len(leaves)
+        chars[i], tokens[i] = [len(leaf) for leaf in leaves], counts[begin:end].tolist()
+    return [len(text) if i in new else 0 for i, text in enumerate(texts)]
+
+
+def count_tokens(docs: DataFrame, tokenizer: TokenizerFile | None = None) -> DataFrame:
+    """Count the tokens of every whole text of ``docs``.
+
+    Returns doc_id, text, n_tokens, and the tree's leaves along the text: leaf_chars and
+    leaf_tokens. A null text counts as empty. Each row is counted by itself, so ids may
+    repeat or be null. Other columns are not kept.
+    """
+    texts = docs.select("doc_id", "text", F.lit(None).cast(EDITS).alias("edits"))
+    return recount_edited(texts, tokenizer).select("doc_id", "text", "n_tokens", "leaf_chars", "leaf_tokens")
+
+
+def recount_edited(counted: DataFrame, tokenizer: TokenizerFile | None = None) -> DataFrame:
+    """Follow the edits in column ``edits`` from the stored counts of each text.
+
+    ``counted`` is a result of this function or of ``count_tokens`` with the same
+    tokenizer. Only the edited regions are encoded. A text without leaf_chars and
+    leaf_tokens, or whose length differs from theirs, is first counted as a whole.
 
     Edits are {start, stop, text}: replace the characters from start up to stop, in
     the text that the edits before it left. Positions outside the text are moved to
     its ends. Returns doc_id, the edited text, n_tokens_before, n_tokens, n_encoded
-    (characters encoded again for the edits) and leaf_tokens (counts along the text).
-    A null text counts as empty, null edits as none. Other columns are not kept.
+    (all characters that were encoded), leaf_chars and leaf_tokens. A null text counts
+    as empty, null edits as none. Each row is followed by itself, so ids may repeat or
+    be null. Other columns are not kept.
     """
     file = tokenizer or byte_bpe()
 
@@ -108,24 +152,26 @@ def recount_edited(docs: DataFrame, tokenizer: TokenizerFile | None = None) -> D
         encoder = text_encoder(file)
         for batch in batches:
             for first, texts in chunks(batch["text"].to_pylist()):
-                leaves = [leaves_of(t) for t in texts]
-                _, counts = encoder.encode([leaf for own in leaves for leaf in own])
-                edges = np.cumsum([0, *map(len, leaves)])
-                rows = []
-                for i, edits in enumerate(batch["edits"].slice(first, len(texts)).to_pylist()):
-                    text, encoded = texts[i], 0
-                    tree = CountTree([len(x) for x in leaves[i]], counts[edges[i]:edges[i + 1]].tolist())
-                    before = tree.tokens[1]
-                    for edit in edits or []:
-                        text, tree, size = apply_edit(text, tree, edit or {"start": 0, "stop": 0, "text": ""}, encoder)
-                        encoded += size
-                    rows.append((text, before, tree.tokens[1], encoded, tree.tokens[tree.width:]))
-                columns = list(zip(*rows))
+                part = batch.slice(first, len(texts))
+                chars, tokens = part["leaf_chars"].to_pylist(), part["leaf_tokens"].to_pylist()
+                encoded = count_leaves(texts, chars, tokens, encoder)
+                before = [sum(own) for own in tokens]
+                for i, edits in enumerate(part["edits"].to_pylist()):
+                    if not edits:
+                        continue
+                    tree = CountTree(chars[i], tokens[i])
+                    for edit in edits:
+                        texts[i], tree, size = apply_edit(texts[i], tree, edit or {"start": 0, "stop": 0, "text": ""}, encoder)
+                        encoded[i] += size
+                    chars[i], tokens[i] = tree.leaves()
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(texts)), pa.array(columns[0], pa.string()),
-                     *(pa.array(c, pa.int64()) for c in columns[1:4]), pa.array(columns[4], pa.list_(pa.int64()))],
-                    ["doc_id", "text", "n_tokens_before", "n_tokens", "n_encoded", "leaf_tokens"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text", F.col("edits").cast(EDITS)).mapInArrow(
+                    [part["doc_id"], pa.array(texts, pa.string()), pa.array(before, pa.int64()),
+                     pa.array([sum(own) for own in tokens], pa.int64()), pa.array(encoded, pa.int64()),
+                     pa.array(chars, pa.list_(pa.int32())), pa.array(tokens, pa.list_(pa.int32()))],
+                    ["doc_id", "text", "n_tokens_before", "n_tokens", "n_encoded", *LEAVES])
+
+    stored = set(LEAVES) <= set(counted.columns)
+    leaves = [(F.col(c) if stored else F.lit(None)).cast("array<int>").alias(c) for c in LEAVES]
+    return counted.select(F.col("doc_id").cast("bigint"), "text", F.col("edits").cast(EDITS), *leaves).mapInArrow(
         count, "doc_id bigint, text string, n_tokens_before bigint, n_tokens bigint, n_encoded bigint,"
-               "leaf_tokens array<bigint>")
+               "leaf_chars array<int>, leaf_tokens array<int>")

@@ -1,6 +1,7 @@
 """Token files, packing, edit-aware counts and byte-level BPE against the public libraries."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from clickmart.llm import byte_pairs, rans
 from clickmart.llm.packing import evolve, fewest_bins, pack, pack_documents, token_pieces
-from clickmart.llm.token_counts import recount_edited
+from clickmart.llm.token_counts import EDITS, count_tokens, recount_edited
 from clickmart.llm.token_files import read_token_files, write_token_files
 from clickmart.llm.tokens import TextEncoder, byte_bpe, word_bpe
 
@@ -132,23 +133,53 @@ def test_evolution_never_adds_bins():
     assert sorted(i for b in second for i in b) == list(range(300))
 
 
-def test_counts_follow_edits(documents):
+def edited(text, edits):
+    text = text or ""
+    for start, stop, new in edits or []:
+        start = min(max(start, 0), len(text))
+        text = text[:start] + new + text[max(stop, start):]
+    return text
+
+
+def test_counts_follow_edits(spark):
     rng = random.Random(5)
     rows, encode = [], library(byte_bpe())
     for i in range(60):
         text = "".join(rng.choice(["word ", "ab", " ", "\n", "1", "'s ", "é", "longer words here "]) for _ in range(rng.choice([0, 3, 900])))
         edits = [(rng.randint(-3, len(text) + 3), rng.randint(0, len(text) + 9), rng.choice(["", " ", "x", "new words " * 40])) for _ in range(4)]
         rows.append((i, text, edits))
-    rows += [(100, None, None), (101, None, [(0, 0, "typed")]), (102, "kept", None)]
-    table = documents([]).sparkSession.createDataFrame(
-        rows, "doc_id bigint, text string, edits array<struct<start: bigint, stop: bigint, text: string>>")
-    for r, (_, text, edits) in zip(recount_edited(table).orderBy("doc_id").collect(), rows):
-        assert r.n_tokens_before == len(encode(text))
-        text = text or ""
-        for start, stop, new in edits or []:
-            start = min(max(start, 0), len(text))
-            text = text[:start] + new + text[max(stop, start):]
-        assert (r.text, r.n_tokens, sum(r.leaf_tokens)) == (text, len(encode(text)), r.n_tokens)
+    rows += [(100, None, None), (101, None, [(0, 0, "typed")]), (102, "kept", None), (102, "kept too", [(0, 4, "")]), (None, "no id", None)]
+    table = spark.createDataFrame(rows, f"doc_id bigint, text string, edits {EDITS}")
+    expected = Counter((i, len(encode(text)), edited(text, edits), len(encode(edited(text, edits)))) for i, text, edits in rows)
+    found = recount_edited(table).collect()
+    assert Counter((r.doc_id, r.n_tokens_before, r.text, r.n_tokens) for r in found) == expected
+    assert all((sum(r.leaf_chars), sum(r.leaf_tokens)) == (len(r.text), r.n_tokens) for r in found)
+    assert recount_edited(table.limit(0)).count() == 0
+
+
+def test_stored_counts_encode_only_what_is_edited(spark, documents, tmp_path):
+    texts = {k: f"{k} " + "some words of a long text " * 2000 for k in range(4)} | {4: "", 5: None}
+    encode, state = library(byte_bpe()), count_tokens(documents([*texts.items()]))
+    changes = [[(30_000, 30_005, "other")], [(0, 0, "At first "), (52_000, 60_000, " at last")], [(10, 40_000, "")]]
+    for step, edits in enumerate(changes):
+        path = str(tmp_path / f"counts{step}")
+        state.write.parquet(path)
+        stored = spark.read.parquet(path)
+        assert {r.doc_id: r.n_tokens for r in stored.collect()} == {k: len(encode(t)) for k, t in texts.items()}
+        rows = spark.createDataFrame([(k, edits if k != 3 else None) for k in texts], f"doc_id bigint, edits {EDITS}")
+        state = recount_edited(stored.join(rows, "doc_id"))
+        texts = {k: edited(t, edits if k != 3 else None) for k, t in texts.items()}
+        found = {r.doc_id: r for r in state.collect()}
+        assert {k: (r.text, r.n_tokens) for k, r in found.items()} == {k: (t, len(encode(t))) for k, t in texts.items()}
+        assert found[3].n_encoded == 0
+        assert all(0 < found[k].n_encoded < 1000 for k in range(3))
+
+
+def test_counts_of_another_text_are_not_used(spark):
+    row = (1, "some longer text", None, [4], [1])
+    table = spark.createDataFrame([row], f"doc_id bigint, text string, edits {EDITS}, leaf_chars array<int>, leaf_tokens array<int>")
+    found = recount_edited(table).first()
+    assert (found.n_tokens, found.n_encoded) == (3, 16)
 
 
 def test_byte_pairs_equal_tiktoken(documents):
