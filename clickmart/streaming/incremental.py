@@ -6,7 +6,9 @@ batch the target equals the full recomputation over every row received so far.
 
 State lives under ``state_dir`` and only ever grows by what changed:
 
-* ``parts/<folder>/<table>`` - the rows that one batch added or changed;
+* ``parts/<folder>/table=<name>/bucket=<n>`` - the rows that one batch added or
+  changed, laid out by a hash of the visitor, or of the day for mart groups;
+* ``layout/buckets=<n>`` - how many buckets the state has, fixed by its first batch;
 * ``commits/<n>.batch=<id>.at=<folder>`` - a marker written once part ``n`` is
   complete; ``commits/<n>.base.at=<folder>`` marks a part that holds the whole
   state and replaces all parts before it.
@@ -25,8 +27,8 @@ How the parts of a table make up its current rows:
 * ``mart`` - mart groups; the newest row of a group counts, and one without
   visitors says that the group is gone.
 
-A batch reads the state of the visitors and groups that it touches, and writes
-only visitors and groups whose rows it changes.
+A batch opens only the buckets of the visitors and days that it touches, and
+writes only visitors and groups whose rows it changes.
 """
 
 from __future__ import annotations
@@ -37,14 +39,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from clickmart.operators.attribution import attribute_visits, latest_visit, paid_sessions
 from clickmart.operators.funnel import MART_COLUMNS, campaign_funnel_counts, join_campaign_costs
 from clickmart.operators.spend import campaign_daily_costs, union_ad_spend
 from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.sources import fs
-from clickmart.sources.schemas import ATTRIBUTION, LEADS, MART, MART_KEY, UTM, with_field
+from clickmart.sources.schemas import ATTRIBUTION, LEADS, MART, MART_KEY, UTM
 from clickmart.sources.sinks import write_table
 
 VISITS_STATE = StructType([
@@ -59,23 +61,37 @@ MART_TABLES = {**ATTRIBUTION_TABLES, "costs": COSTS_STATE, "mart": MART}
 
 FUNNEL_COUNTS = ["visitors_count", "leads_count", "purchases_count", "revenue"]
 
+# What a batch adds to the counts of mart groups; only the batch itself reads it.
+CHANGES = StructType([MART[c] for c in [*MART_KEY, *FUNNEL_COUNTS]])
+
+# Columns that the folders of a part add to its rows.
+PLACE = [StructField("part", StringType()), StructField("table", StringType()), StructField("bucket", IntegerType())]
+
 # Parts that may pile up before they are merged into one.
 MAX_PARTS = 24
 
-COMMIT = re.compile(r"(?P<version>\d+)\.(batch=(?P<batch>-?\d+)|base)\.at=(?P<folder>\w+)")
+# Buckets of a new state. One bucket of all parts should fit a few tasks.
+BUCKETS = 16
+
+COMMIT = re.compile(r"(?P<version>\d+)\.(batch=(?P<batch>-?\d+)|base)\.at=(?P<folder>part=\w+)")
 
 
 class StateLog:
     """The committed parts of a few named tables, and one new part being written."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, tables: dict[str, StructType]):
+    def __init__(self, spark: SparkSession, state_dir: str, tables: dict[str, StructType], buckets: int = BUCKETS):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.tables = tables
         found = (COMMIT.fullmatch(name) for name in fs.list_names(spark, f"{self.root}/commits"))
         self.commits = sorted((m for m in found if m), key=lambda m: int(m["version"]))
         self.version = int(self.commits[-1]["version"]) + 1 if self.commits else 0
-        self.folder = uuid.uuid4().hex
+        self.folder = f"part={uuid.uuid4().hex}"
+        layout = self._numbers(f"{self.root}/layout", "buckets=")
+        self.buckets, self.laid_out = (layout[0], True) if layout else (buckets, False)
+
+    def _numbers(self, path: str, prefix: str) -> list[int]:
+        return [int(name.removeprefix(prefix)) for name in fs.list_names(self.spark, path) if name.startswith(prefix)]
 
     def applied(self) -> set[int]:
         """Ids of the applied batches."""
@@ -87,22 +103,36 @@ class StateLog:
         return [m["folder"] for m in self.commits[bases[-1] if bases else 0:]]
 
     def _read(self, folders: list[str], table: str) -> DataFrame:
-        schema = with_field(self.tables[table], "_version", LongType())
+        fields = [*self.tables[table], StructField("_version", LongType())]
         if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(
-            *[f"{self.root}/parts/{folder}/{table}" for folder in folders])
+            return self.spark.createDataFrame([], StructType([*fields, *PLACE]))
+        return self.spark.read.schema(StructType([*fields, *PLACE])).option("basePath", f"{self.root}/parts").parquet(
+            *[f"{self.root}/parts/{folder}/table={table}" for folder in folders])
 
-    def rows(self, table: str) -> DataFrame:
-        """All committed rows of a table, with the ``_version`` that wrote them."""
-        return self._read(self.live(), table)
+    def rows(self, table: str, buckets: list[int] | None = None) -> DataFrame:
+        """All committed rows of a table, or those in some buckets, with the ``_version`` that wrote them."""
+        rows = self._read(self.live(), table)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.drop(*[f.name for f in PLACE])
 
     def add(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table of the new part and read it back."""
-        stamped = rows.select(*self.tables[table].fieldNames(),
-                              F.lit(self.version).cast("bigint").alias("_version"))
-        write_table(stamped, f"{self.root}/parts/{self.folder}/{table}")
-        return self._read([self.folder], table)
+        if not self.laid_out:
+            fs.write_marker(self.spark, f"{self.root}/layout/buckets={self.buckets}")
+            self.laid_out = True
+        names = self.tables[table].fieldNames()
+        key = "visitor_id" if "visitor_id" in names else "visit_date"
+        placed = rows.select(*names, F.lit(self.version).cast("bigint").alias("_version"),
+                             F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int").alias("bucket"))
+        # One task writes a bucket, or several small ones; a large bucket is split.
+        write_table(placed.hint("rebalance", "bucket"), f"{self.root}/parts/{self.folder}/table={table}", ["bucket"])
+        return self._read([self.folder], table).drop(*[f.name for f in PLACE])
+
+    def touched(self, *tables: str) -> list[int]:
+        """The buckets in which the new part has rows of these tables."""
+        return sorted({n for table in tables
+                       for n in self._numbers(f"{self.root}/parts/{self.folder}/table={table}", "bucket=")})
 
     def commit(self, batch_id: int | None) -> None:
         """Make the new part count: as a batch, or without an id as the whole state."""
@@ -125,6 +155,10 @@ def _current_mart(log: StateLog) -> DataFrame:
     return _newest(log.rows("mart"), MART_KEY).where("visitors_count > 0")
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*MART_KEY).agg(*[F.sum(c).alias(c) for c in FUNNEL_COUNTS])
+
+
 def _costs_per_key(costs: DataFrame) -> DataFrame:
     return costs.groupBy(*MART_KEY).agg(F.sum("total_cost").alias("total_cost"))
 
@@ -168,12 +202,14 @@ def _advance_attribution(log: StateLog, sessions: DataFrame, leads: DataFrame,
     new_leads = log.add("leads", leads.where(known).select(*LEADS.fieldNames()).distinct())
     touched = new_visits.select("visitor_id").unionByName(new_leads.select("visitor_id")).distinct()
 
+    buckets = log.touched("visits", "leads")
+
     def of_touched(rows: DataFrame) -> DataFrame:
         return rows.join(touched, "visitor_id", "left_semi")
 
-    visits = latest_visit(of_touched(log.rows("visits").unionByName(new_visits)))
-    pool = of_touched(log.rows("leads").unionByName(new_leads))
-    before = _newest(of_touched(log.rows("target")), ["visitor_id"])
+    visits = latest_visit(of_touched(log.rows("visits", buckets).unionByName(new_visits)))
+    pool = of_touched(log.rows("leads", buckets).unionByName(new_leads))
+    before = _newest(of_touched(log.rows("target", buckets)), ["visitor_id"])
     after = log.add("target", attribute_visits(visits, pool).subtract(before))
     return before.join(after, "visitor_id", "left_semi"), after.drop("_version")
 
@@ -186,9 +222,12 @@ def _finish(log: StateLog, batch_id: int) -> None:
 
 def apply_attribution_batch(spark: SparkSession, state_dir: str, batch_id: int,
                             sessions: DataFrame, leads: DataFrame,
-                            rules: Rules = DEFAULT_RULES) -> bool:
-    """Apply one batch of visits and leads; False if it was applied before."""
-    log = StateLog(spark, state_dir, ATTRIBUTION_TABLES)
+                            rules: Rules = DEFAULT_RULES, buckets: int = BUCKETS) -> bool:
+    """Apply one batch of visits and leads; False if it was applied before.
+
+    ``buckets`` lays out a new state; an existing one keeps its own number.
+    """
+    log = StateLog(spark, state_dir, ATTRIBUTION_TABLES, buckets)
     if batch_id in log.applied():
         return False
     _advance_attribution(log, sessions, leads, rules)
@@ -217,14 +256,16 @@ def _of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def apply_mart_batch(spark: SparkSession, state_dir: str, batch_id: int, sessions: DataFrame,
-                     leads: DataFrame, ads: DataFrame, rules: Rules = DEFAULT_RULES) -> bool:
+                     leads: DataFrame, ads: DataFrame, rules: Rules = DEFAULT_RULES,
+                     buckets: int = BUCKETS) -> bool:
     """Apply one batch of visits, leads and spend rows to the campaign mart.
 
     The funnel counts of a group are sums over its visitors, so a group's new
     counts are its last ones, less what the changed visitors gave before the
     batch, plus what they give now. A group left without visitors disappears.
+    ``buckets`` lays out a new state; an existing one keeps its own number.
     """
-    log = StateLog(spark, state_dir, MART_TABLES)
+    log = StateLog(spark, state_dir, {**MART_TABLES, "changes": CHANGES}, buckets)
     if batch_id in log.applied():
         return False
     before, after = _advance_attribution(log, sessions, leads, rules)
@@ -233,13 +274,13 @@ def apply_mart_batch(spark: SparkSession, state_dir: str, batch_id: int, session
     gained = campaign_funnel_counts(after, rules)
     lost = campaign_funnel_counts(before, rules).select(
         *MART_KEY, *[(-F.col(c)).alias(c) for c in FUNNEL_COUNTS])
-    groups = reduce(DataFrame.unionByName, [
-        rows.select(*MART_KEY) for rows in (gained, lost, new_costs)]).distinct()
+    changes = log.add("changes", _add_up(gained.unionByName(lost))).drop("_version")
+    groups = changes.select(*MART_KEY).unionByName(new_costs.select(*MART_KEY)).distinct()
+    days = log.touched("changes", "costs")
 
-    last = _newest(_of_groups(log.rows("mart"), groups), MART_KEY)
-    counts = reduce(DataFrame.unionByName, [last.select(*MART_KEY, *FUNNEL_COUNTS), gained, lost]).groupBy(
-        *MART_KEY).agg(*[F.sum(c).alias(c) for c in FUNNEL_COUNTS])
-    costs = _costs_per_key(_of_groups(log.rows("costs").unionByName(new_costs), groups))
+    last = _newest(_of_groups(log.rows("mart", days), groups), MART_KEY)
+    counts = _add_up(last.select(*MART_KEY, *FUNNEL_COUNTS).unionByName(changes))
+    costs = _costs_per_key(_of_groups(log.rows("costs", days).unionByName(new_costs), groups))
     log.add("mart", join_campaign_costs(counts, costs).subtract(last.select(*MART_COLUMNS)))
     _finish(log, batch_id)
     return True

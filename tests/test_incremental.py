@@ -1,10 +1,14 @@
 """Incremental and streaming jobs end equal to the full recomputation,
 whatever the batch split, and survive stops and restarts."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickmart.operators.attribution import attribute_last_paid_click
 from clickmart.plans import reports as r
 from clickmart.sources.readers import load_tables
 from clickmart.streaming import continuous as stream
@@ -110,6 +114,33 @@ def test_a_batch_writes_only_what_it_changes(spark, sources, scratch):
     assert log.rows("target").where("_version = 2").count() == log.rows("mart").where("_version = 2").count() == 0
 
 
+def test_a_batch_opens_only_the_buckets_it_touches(spark, sources, scratch):
+    t = load_tables(spark, sources[0])
+    state = f"{scratch}/state"
+    apply_mart_batch(spark, state, 0, t.sessions, t.leads, t.vk_ads, buckets=5)
+    click = t.sessions.where("medium = 'cpc'").limit(1).withColumn("visit_date", F.lit("2031-01-01 10:00:00").cast("timestamp_ntz"))
+    log = StateLog(spark, state, MART_TABLES)
+    assert log.buckets == 5
+    plan = log.rows("target", [2])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = 2", plan)
+    visitor = click.first().visitor_id
+    own = spark.range(1).select(F.pmod(F.xxhash64(F.lit(visitor)), F.lit(5)).alias("n")).first().n
+    # Damaged on purpose: a batch that opened any of these files would fail.
+    others = [f for table in ("visits", "leads", "target") for f in Path(state).glob(f"parts/*/table={table}/bucket=*/*.parquet")
+              if f.parent.name != f"bucket={own}"]
+    assert len(others) >= 12
+    kept = {f: f.read_bytes() for f in others}
+    for f in others:
+        f.write_bytes(b"damaged")
+        f.with_name(f".{f.name}.crc").unlink(missing_ok=True)
+    assert apply_mart_batch(spark, state, 1, click, t.leads.limit(0), t.vk_ads.limit(0), buckets=7)
+    for f, content in kept.items():
+        f.write_bytes(content)
+    credited = attribute_last_paid_click(t.sessions.unionByName(click), t.leads)
+    ok, why = same_rows(mart_target(spark, state).collect(), r.mart_from(credited, t.vk_ads).collect())
+    assert ok, why
+
+
 def test_merged_parts_hold_the_same_state(spark, sources, scratch):
     t = load_tables(spark, sources[1])
     batches = list(zip(range(N_BATCHES), split(t.sessions, 1), split(t.leads, 2),
