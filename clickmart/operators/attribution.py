@@ -17,7 +17,7 @@ adaptive execution split a visitor with very many leads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.predicates import is_paid
@@ -123,6 +123,12 @@ def join_visits_to_leads(visits: DataFrame, leads: DataFrame, how: str = "left")
         *[F.col(f"v.{c}") for c in visits.columns], *[F.col(f"l.{c}") for c in LEAD_COLUMNS])
 
 
+def lead_key() -> Column:
+    """All lead columns as a struct whose minimum is the lead that gets the credit."""
+    return F.struct("created_at", *[
+        column for c in LEAD_COLUMNS if c != "created_at" for column in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+
+
 def first_lead_after_visit(visits: DataFrame, leads: DataFrame) -> DataFrame:
     """For each visitor in ``visits`` (one row each), the first lead at or after the visit.
 
@@ -131,15 +137,7 @@ def first_lead_after_visit(visits: DataFrame, leads: DataFrame) -> DataFrame:
     Visitors without such a lead are absent.
     """
     matched = join_visits_to_leads(visits.select("visitor_id", "visit_date"), leads, how="inner")
-    key = F.struct(
-        F.col("created_at"),
-        F.col("lead_id").isNull().alias("n1"), F.col("lead_id"),
-        F.col("amount").isNull().alias("n2"), F.col("amount"),
-        F.col("closing_reason").isNull().alias("n3"), F.col("closing_reason"),
-        F.col("status_id").isNull().alias("n4"), F.col("status_id"),
-        F.col("learning_format").isNull().alias("n5"), F.col("learning_format"),
-    )
-    best = matched.groupBy("visitor_id").agg(F.min(key).alias("_lead"))
+    best = matched.groupBy("visitor_id").agg(F.min(lead_key()).alias("_lead"))
     return best.select("visitor_id", *[F.col(f"_lead.{c}").alias(c) for c in LEAD_COLUMNS])
 
 

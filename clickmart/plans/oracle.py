@@ -902,6 +902,67 @@ FROM sales AS s
 FULL JOIN paid AS p ON p.lead_id = s.lead_id"""
 
 
+CROSS_DEVICE_ATTRIBUTION_SQL = f"""WITH RECURSIVE {PAID_CTE}, links AS (
+    SELECT 'a' || visitor_id AS x, 'b' || lead_id AS y FROM leads WHERE visitor_id IS NOT NULL AND lead_id IS NOT NULL
+    UNION SELECT 'b' || lead_id, 'c' || payer_id FROM payments WHERE lead_id IS NOT NULL AND payer_id IS NOT NULL
+), both_ways AS (
+    SELECT x, y FROM links UNION SELECT y, x FROM links
+), reached AS (
+    SELECT x AS visitor, x AS id FROM links WHERE x LIKE 'a%'
+    UNION
+    SELECT r.visitor, w.y FROM reached AS r JOIN both_ways AS w ON w.x = r.id
+), people AS (
+    SELECT id, substr(MIN(visitor), 2) AS person_id, COUNT(*) AS visitors FROM reached GROUP BY 1
+), person_leads AS (
+    SELECT p.person_id, l.* FROM leads AS l JOIN people AS p ON p.id = 'b' || l.lead_id
+), visits AS (
+    SELECT COALESCE(p.person_id, v.visitor_id) AS person_id, COALESCE(p.visitors, 1) AS visitor_ids_count, v.*
+    FROM paid AS v LEFT JOIN people AS p ON p.id = 'a' || v.visitor_id
+)
+SELECT DISTINCT ON (v.person_id) v.person_id, v.visitor_ids_count, v.visitor_id, v.visit_date, v.utm_source, v.utm_medium,
+       v.utm_campaign, l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id, l.learning_format
+FROM visits AS v
+LEFT JOIN person_leads AS l ON l.person_id = v.person_id AND l.created_at >= v.visit_date
+ORDER BY v.person_id, v.visit_date DESC NULLS FIRST, v.utm_source NULLS LAST, v.utm_medium NULLS LAST, v.utm_campaign NULLS LAST,
+         v.visitor_id, l.created_at NULLS LAST, l.lead_id NULLS LAST, l.amount NULLS LAST, l.closing_reason NULLS LAST,
+         l.status_id NULLS LAST, l.learning_format NULLS LAST"""
+
+# Attribution is computed anew for every day, over the rows known by then.
+CAMPAIGN_MART_HISTORY_SQL = f"""WITH {PAID_CTE}, days AS (
+    SELECT CAST(visit_date AS DATE) AS day FROM sessions WHERE visit_date IS NOT NULL
+    UNION SELECT CAST(created_at AS DATE) FROM leads WHERE created_at IS NOT NULL
+), clicks AS (
+    SELECT DISTINCT ON (d.day, p.visitor_id) d.day, p.*
+    FROM days AS d JOIN paid AS p ON p.visit_date < d.day + 1
+    ORDER BY d.day, p.visitor_id, p.visit_date DESC, p.utm_source NULLS LAST, p.utm_medium NULLS LAST, p.utm_campaign NULLS LAST
+), credited AS (
+    SELECT DISTINCT ON (c.day, c.visitor_id) c.*, l.* EXCLUDE (visitor_id)
+    FROM clicks AS c
+    LEFT JOIN leads AS l ON l.visitor_id = c.visitor_id AND l.created_at >= c.visit_date AND l.created_at < c.day + 1
+    ORDER BY c.day, c.visitor_id, l.created_at NULLS LAST, l.lead_id NULLS LAST, l.amount NULLS LAST,
+             l.closing_reason NULLS LAST, l.status_id NULLS LAST, l.learning_format NULLS LAST
+), shown AS (
+    SELECT day, struct_pack(d := CAST(visit_date AS DATE), s := utm_source, m := utm_medium, c := utm_campaign) AS campaign,
+           COUNT(*) AS visitors, COUNT(lead_id) AS leads,
+           COUNT(*) FILTER (WHERE lead_id IS NOT NULL AND {PURCHASE}) AS purchases,
+           COALESCE(SUM(amount) FILTER (WHERE lead_id IS NOT NULL AND {PURCHASE}), 0) AS revenue
+    FROM credited
+    GROUP BY 1, 2
+), every_day AS (
+    SELECT g.campaign, d.day, struct_pack(v := COALESCE(s.visitors, 0), l := COALESCE(s.leads, 0),
+                                          p := COALESCE(s.purchases, 0), r := COALESCE(s.revenue, 0)) AS figures
+    FROM (SELECT DISTINCT campaign FROM shown) AS g
+    CROSS JOIN days AS d
+    LEFT JOIN shown AS s ON s.day = d.day AND s.campaign IS NOT DISTINCT FROM g.campaign
+), compared AS (
+    SELECT *, lag(figures) OVER (PARTITION BY campaign ORDER BY day) AS earlier FROM every_day
+)
+SELECT campaign.d AS visit_date, campaign.s AS utm_source, campaign.m AS utm_medium, campaign.c AS utm_campaign, day AS as_of_date,
+       figures.v AS visitors_count, figures.l AS leads_count, figures.p AS purchases_count, CAST(figures.r AS BIGINT) AS revenue
+FROM compared
+WHERE figures <> COALESCE(earlier, struct_pack(v := 0, l := 0, p := 0, r := 0))"""
+
+
 def _fault_counts(table: str, missing_key: str, missing_amount: str | None) -> str:
     """One row for each fault of a table."""
     own = [("missing_key", missing_key)] + ([("missing_amount", missing_amount)] if missing_amount else [])
@@ -931,6 +992,8 @@ def oracle_queries() -> dict[str, str]:
         "campaign_mart_by_id": CAMPAIGN_MART_BY_ID_SQL,
         "campaign_cash_mart": CAMPAIGN_CASH_MART_SQL,
         "lead_payment_reconciliation": LEAD_PAYMENT_RECONCILIATION_SQL,
+        "cross_device_attribution": CROSS_DEVICE_ATTRIBUTION_SQL,
+        "campaign_mart_history": CAMPAIGN_MART_HISTORY_SQL,
         "input_quality_gate": INPUT_QUALITY_GATE_SQL,
         "leads_by_click_hour": LEADS_BY_CLICK_HOUR_SQL,
         "reactivated_buyers": REACTIVATED_BUYERS_SQL,

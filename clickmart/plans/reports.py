@@ -16,8 +16,10 @@ from clickmart.operators import attribution as attr
 from clickmart.operators import diagnostics as diag
 from clickmart.operators import economics as econ
 from clickmart.operators import funnel
+from clickmart.operators import history
 from clickmart.operators import paths
 from clickmart.operators import payments as pay
+from clickmart.operators import people
 from clickmart.operators import quality
 from clickmart.operators import scoring
 from clickmart.operators import sketches
@@ -28,7 +30,7 @@ from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.session import new_output_dir
 from clickmart.sources.readers import Tables, load_tables, scan_ad_spend, scan_leads, scan_sessions
 from clickmart.sources.schemas import ATTRIBUTION, MART, UTM
-from clickmart.sources.sinks import export_csv, read_csv, read_table, write_table
+from clickmart.sources.sinks import export_csv, read_csv, read_table, write_table, written_once
 
 TOP10_COLUMNS = attr.ATTRIBUTED_COLUMNS[:-1]
 
@@ -39,11 +41,6 @@ def ad_spend(t: Tables) -> DataFrame:
     return spend.union_ad_spend(t.vk_ads, t.ya_ads)
 
 
-def written_once(df: DataFrame, job: str) -> DataFrame:
-    """``df`` as a stored table, for results that are both exported and returned."""
-    return read_table(df.sparkSession, write_table(df, new_output_dir(df.sparkSession, job)), df.schema)
-
-
 def attributed(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return attr.attribute_last_paid_click(t.sessions, t.leads, rules)
 
@@ -93,6 +90,12 @@ def first_click_cohorts(spark: SparkSession, data_dir: str,
                                     t.leads, ad_spend(t), rules)
 
 
+def cross_device_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each person's last paid click on any device with the first lead at or after it."""
+    t = load_tables(spark, data_dir)
+    return people.attribute_people(t.sessions, t.leads, t.payments)
+
+
 def last_paid_click_top10(spark: SparkSession, data_dir: str, output: str | None = None,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ten attributed visitors with the largest deals; exported as CSV."""
@@ -210,6 +213,18 @@ def campaign_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.campaign_funnel_counts(attributed(load_tables(spark, data_dir)))
 
 
+def campaign_mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign-day of the mart showed at the end of every day on which it changed."""
+    t = load_tables(spark, data_dir)
+    return history.campaign_mart_history(t.sessions, t.leads)
+
+
+def recent_click_lead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads that the clicks of the last fourteen days have brought and are still expected to bring."""
+    t = load_tables(spark, data_dir)
+    return history.recent_click_lead_forecast(t.sessions, t.leads)
+
+
 def campaign_daily_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per day and utm triple over both platforms, with the row count."""
     return spend.campaign_daily_costs(ad_spend(load_tables(spark, data_dir)), with_rows=True)

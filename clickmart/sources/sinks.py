@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from clickmart.session import new_output_dir
 from clickmart.sources import fs
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -51,6 +52,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a stored table in the shared folder, for results that are used more than once."""
+    return read_table(df.sparkSession, write_table(df, new_output_dir(df.sparkSession, job)), df.schema)
+
+
 def publish(spark: SparkSession, staged: str, dest: str) -> None:
     """Move a completed folder to ``dest``, keeping any previous one aside."""
     if fs.exists(spark, dest):

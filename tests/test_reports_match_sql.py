@@ -25,6 +25,8 @@ REPORTS = {
     "campaign_mart_by_id": r.campaign_mart_by_id,
     "campaign_cash_mart": r.campaign_cash_mart,
     "lead_payment_reconciliation": r.lead_payment_reconciliation,
+    "cross_device_attribution": r.cross_device_attribution,
+    "campaign_mart_history": r.campaign_mart_history,
     "input_quality_gate": input_quality_gate,
     "leads_by_click_hour": r.leads_by_click_hour,
     "reactivated_buyers": r.reactivated_buyers,
