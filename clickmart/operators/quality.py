@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.predicates import is_paid, is_purchase, is_successful_sale, to_day
+from clickmart.functions.predicates import is_paid, is_purchase, is_successful_sale, to_day, week_start
 from clickmart.rules import DEFAULT_RULES, Rules
 
 
@@ -56,6 +56,24 @@ def top_visitors_by_visits(sessions: DataFrame, n: int = 20, rules: Rules = DEFA
     return per_visitor.orderBy(F.col("visits").desc(), F.col("visitor_id").asc_nulls_last()).limit(n)
 
 
+def automated_visitors(sessions: DataFrame, day_visits: int = 100, week_hours: int = 20) -> DataFrame:
+    """Visitor ids that behave like automated clients, with what gave them away.
+
+    People sleep and tire. An id counts as automated if it made ``day_visits`` visits on
+    some day, or came at ``week_hours`` different hours of the clock within some week.
+    Visits without a time or a visitor id tell nothing. Visits are counted per day and
+    hours kept as bits, so an id with most of the traffic is small before it is shuffled.
+    """
+    hour = F.expr("shiftleft(1, hour(visit_date))")
+    days = sessions.where("visitor_id is not null and visit_date is not null").groupBy(
+        "visitor_id", to_day("visit_date").alias("day")).agg(F.count("*").alias("visits"), F.bit_or(hour).alias("hours"))
+    weeks = days.groupBy("visitor_id", week_start("day").alias("week")).agg(
+        F.max("visits").alias("visits"), F.bit_count(F.bit_or("hours")).alias("hours"))
+    return weeks.groupBy("visitor_id").agg(
+        F.max("visits").alias("most_visits_a_day"), F.max("hours").alias("most_hours_a_week")).where(
+        (F.col("most_visits_a_day") >= day_visits) | (F.col("most_hours_a_week") >= week_hours))
+
+
 def leads_current_state(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One whole row per lead_id: the latest state that the export shows.
 

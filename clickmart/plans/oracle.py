@@ -927,6 +927,16 @@ ORDER BY v.person_id, v.visit_date DESC NULLS FIRST, v.utm_source NULLS LAST, v.
          v.visitor_id, l.created_at NULLS LAST, l.lead_id NULLS LAST, l.amount NULLS LAST, l.closing_reason NULLS LAST,
          l.status_id NULLS LAST, l.learning_format NULLS LAST"""
 
+# The mart over a visit log from which automated visitors were taken out first.
+AUTOMATED_TRAFFIC_FILTER_SQL = """WITH automated AS (
+    SELECT visitor_id FROM sessions GROUP BY visitor_id, CAST(visit_date AS DATE)
+    HAVING COUNT(visit_date) >= 100
+    UNION
+    SELECT visitor_id FROM sessions GROUP BY visitor_id, date_trunc('week', visit_date)
+    HAVING COUNT(DISTINCT hour(visit_date)) >= 20
+), """ + CAMPAIGN_PERFORMANCE_MART_SQL.removeprefix("WITH ").replace(
+    "FROM sessions\n", "FROM sessions ANTI JOIN automated USING (visitor_id)\n")
+
 # Attribution is computed anew for every day, over the rows known by then.
 CAMPAIGN_MART_HISTORY_SQL = f"""WITH {PAID_CTE}, days AS (
     SELECT CAST(visit_date AS DATE) AS day FROM sessions WHERE visit_date IS NOT NULL
@@ -992,6 +1002,7 @@ def oracle_queries() -> dict[str, str]:
         "campaign_mart_by_id": CAMPAIGN_MART_BY_ID_SQL,
         "campaign_cash_mart": CAMPAIGN_CASH_MART_SQL,
         "lead_payment_reconciliation": LEAD_PAYMENT_RECONCILIATION_SQL,
+        "automated_traffic_filter": AUTOMATED_TRAFFIC_FILTER_SQL,
         "cross_device_attribution": CROSS_DEVICE_ATTRIBUTION_SQL,
         "campaign_mart_history": CAMPAIGN_MART_HISTORY_SQL,
         "input_quality_gate": INPUT_QUALITY_GATE_SQL,

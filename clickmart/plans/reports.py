@@ -238,6 +238,20 @@ def campaign_performance_mart(spark: SparkSession, data_dir: str, output: str |
     return funnel.rank_campaigns_by_revenue(read_table(spark, path, MART))
 
 
+def automated_traffic_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The mart without automated visitors. Writes their ids with the signs that gave them
+    away, the attribution without them, and the mart.
+
+    Attribution has one row per visitor, so they are dropped there and not from the visit log.
+    """
+    path, t = output or new_output_dir(spark, "automated_traffic_filter"), load_tables(spark, data_dir)
+    found = quality.automated_visitors(t.sessions)
+    automated = read_table(spark, write_table(found, f"{path}/automated_visitors"), found.schema)
+    write_table(attributed(t).join(automated, "visitor_id", "left_anti"), f"{path}/attribution")
+    write_table(mart_from(read_table(spark, f"{path}/attribution", ATTRIBUTION), ad_spend(t)), f"{path}/mart")
+    return funnel.rank_campaigns_by_revenue(read_table(spark, f"{path}/mart", MART))
+
+
 def campaign_top15_by_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The fifteen campaign-days with the most revenue; exported as CSV."""
     top = funnel.rank_campaigns_by_revenue(mart(load_tables(spark, data_dir)), 15)

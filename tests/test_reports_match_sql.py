@@ -25,6 +25,7 @@ REPORTS = {
     "campaign_mart_by_id": r.campaign_mart_by_id,
     "campaign_cash_mart": r.campaign_cash_mart,
     "lead_payment_reconciliation": r.lead_payment_reconciliation,
+    "automated_traffic_filter": r.automated_traffic_filter,
     "cross_device_attribution": r.cross_device_attribution,
     "campaign_mart_history": r.campaign_mart_history,
     "input_quality_gate": input_quality_gate,
@@ -94,6 +95,7 @@ REPORTS = {
 }
 
 ORDERED = {
+    "automated_traffic_filter",
     "last_paid_click_top10", "campaign_performance_mart", "campaign_top15_by_revenue",
     "lead_to_payment_conversion", "channel_spend_daily", "spend_organic_lag_correlation",
     "lag_correlation_by_platform", "top_visitors_by_visits", "stream_channel_spend_daily",
