@@ -1,9 +1,11 @@
 """Physical-plan properties that matter at scale."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
+from clickmart.operators.diagnostics import touches_before_lead
 from clickmart.plans import reports as r
 from clickmart.sources.readers import load_tables
 
@@ -41,6 +43,21 @@ def test_visit_log_is_shuffled_once(spark, tables):
     assert "ReusedExchange" in text
 
 
+def test_a_visitor_is_spread_by_day_before_visits_meet_leads(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(touches_before_lead(tables.sessions, tables.leads))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The lines above a scan of the log, up to its first shuffle.
+    lines = text.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "sessions.parquet" in line]
+    assert scans
+    for scan in scans:
+        shuffle = next(line for line in reversed(lines[:scan]) if "Exchange hashpartitioning" in line)
+        assert re.search(r"hashpartitioning\(visitor_id#\d+, day#\d+", shuffle), shuffle
+
+
 def test_filters_and_columns_reach_the_scan(spark, tables):
     text = plan_text(r.attributed(tables))
     assert "PushedFilters: [IsNotNull(medium), Not(EqualTo(medium,organic))" in text
