@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.operators.attribution import (
-    ATTRIBUTED_COLUMNS, LEAD_COLUMNS, first_lead_after_visit, latest_paid_visit_for_attribution, visit_order)
+    LEAD_COLUMNS, VISIT_COLUMNS, latest_paid_visit_for_attribution, lead_key, visit_order)
 from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.sources.sinks import written_once
 
@@ -43,7 +43,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select(
             F.col("a").alias("b"), F.least("a", "least").alias("least"))
-        nearer = written_once(links.join(least, "b").select("a", F.col("least").alias("b")).distinct(), "person_links")
+        # Repeated links change no minimum; the end of the round drops them.
+        nearer = written_once(links.join(least, "b").select("a", F.col("least").alias("b")), "person_links")
         least = nearer.groupBy("a").agg(F.min("b").alias("least"))
         moved = nearer.join(least, "a").where("b != least").select("b", "least")
         links = written_once(moved.union(least).distinct().toDF("a", "b"), "person_links")
@@ -81,8 +82,12 @@ def attribute_people(sessions: DataFrame, leads: DataFrame, payments: DataFrame,
     visits = visits.withColumn("_place", F.row_number().over(latest)).where("_place = 1").drop("_place")
 
     own_leads = leads.withColumn("node", _node(LEAD, "lead_id")).join(people, "node").select(
-        F.col("person_id").alias("visitor_id"), *LEAD_COLUMNS)
-    chosen = first_lead_after_visit(visits.select(F.col("person_id").alias("visitor_id"), "visit_date"), own_leads)
-    return visits.join(chosen.withColumnRenamed("visitor_id", "person_id"), "person_id", "left").join(
-        own_ids, "person_id", "left").select(
-        "person_id", F.coalesce("visitor_ids_count", F.lit(1).cast("bigint")).alias("visitor_ids_count"), *ATTRIBUTED_COLUMNS)
+        F.col("person_id").alias("_lead_person"), *LEAD_COLUMNS)
+    # Visits meet the leads once: a person's rows all carry the same visit.
+    after = (F.col("person_id") == F.col("_lead_person")) & (F.col("created_at") >= F.col("visit_date"))
+    credited = visits.join(own_leads, after, "left").groupBy("person_id").agg(
+        F.first(F.struct(*VISIT_COLUMNS)).alias("_visit"),
+        F.min(F.when(F.col("created_at").isNotNull(), lead_key())).alias("_lead"))
+    return credited.join(own_ids, "person_id", "left").select(
+        "person_id", F.coalesce("visitor_ids_count", F.lit(1).cast("bigint")).alias("visitor_ids_count"),
+        *[F.col(f"_visit.{c}").alias(c) for c in VISIT_COLUMNS], *[F.col(f"_lead.{c}").alias(c) for c in LEAD_COLUMNS])

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from clickmart.operators import people
+from clickmart.sources.readers import load_tables
 from clickmart.sources.schemas import LEADS, PAYMENTS, SESSIONS
 
 DAY = dt.datetime(2025, 3, 1)
@@ -61,3 +62,9 @@ def test_without_links_every_visitor_is_a_person(spark):
     none = [spark.createDataFrame([], schema) for schema in (LEADS, PAYMENTS)]
     found = people.attribute_people(spark.createDataFrame([visit("a", 1), visit("b", 1)], SESSIONS), *none).collect()
     assert sorted((r.person_id, r.visitor_ids_count) for r in found) == [("a", 1), ("b", 1)]
+
+
+def test_the_visit_log_is_read_once(spark, data_root):
+    t = load_tables(spark, str(data_root / "sf0.001"))
+    plan = people.attribute_people(t.sessions, t.leads, t.payments)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "sessions.parquet" in line for line in plan.splitlines()) == 1
