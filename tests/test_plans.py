@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from clickmart.operators.diagnostics import touches_before_lead
+from clickmart.operators.scoring import lead_features
 from clickmart.plans import reports as r
 from clickmart.sources.readers import load_tables
 
@@ -43,18 +44,20 @@ def test_visit_log_is_shuffled_once(spark, tables):
     assert "ReusedExchange" in text
 
 
-def test_a_visitor_is_spread_by_day_before_visits_meet_leads(spark, tables):
+@pytest.mark.parametrize("report", [touches_before_lead, lead_features])
+def test_a_visitor_is_spread_by_day_before_visits_meet_leads(spark, tables, report):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(touches_before_lead(tables.sessions, tables.leads))
+        lines = plan_text(report(tables.sessions, tables.leads)).splitlines()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # The lines above a scan of the log, up to its first shuffle.
-    lines = text.splitlines()
+    # Each scan of the log with the steps above it, up to the first shuffle.
     scans = [i for i, line in enumerate(lines) if "FileScan" in line and "sessions.parquet" in line]
-    assert scans
-    for scan in scans:
-        shuffle = next(line for line in reversed(lines[:scan]) if "Exchange hashpartitioning" in line)
+    starts = [max(i for i in range(scan) if "Exchange hashpartitioning" in lines[i]) for scan in scans]
+    # Visits that are reduced to one row per visitor before the shuffle may go by visitor.
+    whole = [lines[start] for start, scan in zip(starts, scans) if "partial_min" not in "".join(lines[start:scan])]
+    assert whole
+    for shuffle in whole:
         assert re.search(r"hashpartitioning\(visitor_id#\d+, day#\d+", shuffle), shuffle
 
 
