@@ -40,6 +40,17 @@ def visit_order() -> list:
     ]
 
 
+def visit_key(prefix: str = "") -> Column:
+    """A visit's time and labels as a struct whose minimum comes first under ``visit_order``.
+
+    ``prefix`` stands before the column names, as in ``"row."``.
+    """
+    date = F.col(f"{prefix}visit_date")
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - date
+    return F.struct(age.isNotNull().alias("timed"), age.alias("age"), date.alias("visit_date"), *[
+        column for c in UTM for column in (F.col(f"{prefix}{c}").isNull().alias(f"no_{c}"), F.col(f"{prefix}{c}").alias(c))])
+
+
 def first_visit_order() -> list:
     """Order of visits for first-click credit, best first: earliest time (an
     unknown time counts as latest, so it wins only when no visit has a time),
@@ -96,14 +107,11 @@ def latest_visit(paid: DataFrame) -> DataFrame:
 def latest_paid_visit_with_count(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The latest paid visit of each visitor plus the visitor's paid visit count.
 
-    The visit is the least key that sorts as ``visit_order`` does, so one
-    aggregation, partly done before the shuffle, gives both.
+    The visit is the one with the least ``visit_key``, so one aggregation, partly
+    done before the shuffle, gives both.
     """
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("visit_date")
-    key = F.struct(age.isNotNull().alias("timed"), age.alias("age"), "visit_date", *[
-        column for c in UTM for column in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
     best = paid_sessions(sessions, rules).groupBy("visitor_id").agg(
-        F.min(key).alias("_visit"), F.count(F.lit(1)).alias("paid_visits"))
+        F.min(visit_key()).alias("_visit"), F.count(F.lit(1)).alias("paid_visits"))
     return best.select("visitor_id", *[f"_visit.{c}" for c in VISIT_COLUMNS[1:]], "paid_visits")
 
 

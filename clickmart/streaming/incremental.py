@@ -22,7 +22,8 @@ How the parts of a table make up its current rows:
 
 * ``visits`` - each batch's best paid visit per visitor; the best one counts;
 * ``leads`` - the leads as they came;
-* ``target`` - attributed visitors; the newest row of a visitor counts;
+* ``target`` - attributed visitors; the newest row of a visitor counts. For the
+  mart, a row also holds the one that it replaced;
 * ``costs`` - spend per mart key; all rows add up;
 * ``mart`` - mart groups; the newest row of a group counts, and one without
   visitors says that the group is gone.
@@ -41,12 +42,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from clickmart.operators.attribution import attribute_visits, latest_visit, paid_sessions
+from clickmart.operators.attribution import (
+    LEAD_COLUMNS, VISIT_COLUMNS, latest_visit, lead_key, paid_sessions, visit_key)
 from clickmart.operators.funnel import MART_COLUMNS, campaign_funnel_counts, join_campaign_costs
 from clickmart.operators.spend import campaign_daily_costs, union_ad_spend
 from clickmart.rules import DEFAULT_RULES, Rules
 from clickmart.sources import fs
-from clickmart.sources.schemas import ATTRIBUTION, LEADS, MART, MART_KEY, UTM
+from clickmart.sources.schemas import ATTRIBUTION, LEADS, MART, MART_KEY, UTM, with_field
 from clickmart.sources.sinks import write_table
 
 VISITS_STATE = StructType([
@@ -57,7 +59,10 @@ COSTS_STATE = StructType([StructField("visit_date", DateType()),
                           StructField("total_cost", LongType())])
 
 ATTRIBUTION_TABLES = {"visits": VISITS_STATE, "leads": LEADS, "target": ATTRIBUTION}
-MART_TABLES = {**ATTRIBUTION_TABLES, "costs": COSTS_STATE, "mart": MART}
+
+# The mart also needs to know which row of its visitor a target row replaced.
+MART_TABLES = {**ATTRIBUTION_TABLES, "target": with_field(ATTRIBUTION, "replaced", ATTRIBUTION),
+               "costs": COSTS_STATE, "mart": MART}
 
 FUNNEL_COUNTS = ["visitors_count", "leads_count", "purchases_count", "revenue"]
 
@@ -148,7 +153,7 @@ def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _current_target(log: StateLog) -> DataFrame:
-    return _newest(log.rows("target"), ["visitor_id"])
+    return _newest(log.rows("target").select(*ATTRIBUTION.fieldNames(), "_version"), ["visitor_id"])
 
 
 def _current_mart(log: StateLog) -> DataFrame:
@@ -174,7 +179,7 @@ def merge_parts(spark: SparkSession, state_dir: str, tables: dict[str, StructTyp
     best = visits.select("visitor_id", F.col("visit_date").alias("_visited"), F.lit(True).alias("_known"))
     leads = log.rows("leads").drop("_version").distinct().join(best, "visitor_id", "left")
     log.add("leads", leads.where("_known is null or created_at >= _visited"))
-    log.add("target", _current_target(log))
+    log.add("target", _current_target(log).withColumn("replaced", F.lit(None).cast(ATTRIBUTION)))
     if "mart" in tables:
         log.add("costs", _costs_per_key(log.rows("costs")))
         log.add("mart", _current_mart(log))
@@ -191,27 +196,36 @@ def unused_folders(spark: SparkSession, state_dir: str) -> list[str]:
                   for name in set(fs.list_names(spark, f"{log.root}/parts")) - set(log.live()))
 
 
-def _advance_attribution(log: StateLog, sessions: DataFrame, leads: DataFrame,
-                         rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """Add a batch's visits and leads, and the target rows that they change.
+def _advance_attribution(log: StateLog, sessions: DataFrame, leads: DataFrame, rules: Rules) -> DataFrame:
+    """Add a batch's visits and leads, and the target rows that they change; return those rows.
 
-    Returns the changed visitors' rows before and after the batch.
+    A visitor's last target row holds the best visit so far, so earlier visits are not
+    read again. Every later step joins or groups by the visitor, so the state is
+    shuffled once.
     """
     known = F.col("visitor_id").isNotNull()
     new_visits = log.add("visits", latest_visit(paid_sessions(sessions, rules).where(known)))
     new_leads = log.add("leads", leads.where(known).select(*LEADS.fieldNames()).distinct())
     touched = new_visits.select("visitor_id").unionByName(new_leads.select("visitor_id")).distinct()
-
     buckets = log.touched("visits", "leads")
 
     def of_touched(rows: DataFrame) -> DataFrame:
         return rows.join(touched, "visitor_id", "left_semi")
 
-    visits = latest_visit(of_touched(log.rows("visits", buckets).unionByName(new_visits)))
-    pool = of_touched(log.rows("leads", buckets).unionByName(new_leads))
-    before = _newest(of_touched(log.rows("target", buckets)), ["visitor_id"])
-    after = log.add("target", attribute_visits(visits, pool).subtract(before))
-    return before.join(after, "visitor_id", "left_semi"), after.drop("_version")
+    row = F.struct(*ATTRIBUTION.fieldNames())
+    last = of_touched(log.rows("target", buckets)).groupBy("visitor_id").agg(F.max_by(row, "_version").alias("replaced"))
+    clicks = new_visits.select("visitor_id", visit_key().alias("_click"))
+    best = F.least("_click", F.when(F.col("replaced").isNotNull(), visit_key("replaced.")))
+    visits = touched.join(last, "visitor_id", "left").join(clicks, "visitor_id", "left").select(
+        "visitor_id", "replaced", best.alias("_visit")).where("_visit is not null")
+    pool = of_touched(log.rows("leads", buckets).unionByName(new_leads)).select(
+        F.col("visitor_id").alias("_lead_visitor"), lead_key().alias("_lead"))
+    eligible = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("_lead.created_at") >= F.col("_visit.visit_date"))
+    credited = visits.join(pool, eligible, "left").groupBy("visitor_id").agg(
+        F.first("replaced").alias("replaced"), F.first("_visit").alias("_visit"), F.min("_lead").alias("_lead"))
+    after = credited.select("visitor_id", *[f"_visit.{c}" for c in VISIT_COLUMNS[1:]],
+                            *[f"_lead.{c}" for c in LEAD_COLUMNS], "replaced")
+    return log.add("target", after.where(~row.eqNullSafe(F.col("replaced"))))
 
 
 def _finish(log: StateLog, batch_id: int) -> None:
@@ -268,7 +282,8 @@ def apply_mart_batch(spark: SparkSession, state_dir: str, batch_id: int, session
     log = StateLog(spark, state_dir, {**MART_TABLES, "changes": CHANGES}, buckets)
     if batch_id in log.applied():
         return False
-    before, after = _advance_attribution(log, sessions, leads, rules)
+    after = _advance_attribution(log, sessions, leads, rules)
+    before = after.where("replaced is not null").select("replaced.*")
     new_costs = log.add("costs", campaign_daily_costs(ads.select("campaign_date", *UTM, "daily_spent")))
 
     gained = campaign_funnel_counts(after, rules)

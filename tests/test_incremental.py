@@ -141,6 +141,28 @@ def test_a_batch_opens_only_the_buckets_it_touches(spark, sources, scratch):
     assert ok, why
 
 
+def later_click(sessions):
+    """A paid visit that takes the credit of one known visitor."""
+    return sessions.where("medium = 'cpc' and visitor_id is not null and visit_date is not null").orderBy("visitor_id").limit(1).withColumn(
+        "visit_date", F.lit("2031-01-01 10:00:00").cast("timestamp_ntz"))
+
+
+def test_a_batch_does_not_read_earlier_visits_again(spark, sources, scratch):
+    t = load_tables(spark, sources[2])
+    state, click = f"{scratch}/state", later_click(t.sessions)
+    apply_attribution_batch(spark, state, 0, t.sessions, t.leads)
+    # Damaged on purpose: a batch that opened any of these files would fail.
+    earlier = list(Path(state).glob("parts/*/table=visits/bucket=*/*.parquet"))
+    assert earlier
+    for f in earlier:
+        f.write_bytes(b"damaged")
+        f.with_name(f".{f.name}.crc").unlink(missing_ok=True)
+    assert apply_attribution_batch(spark, state, 1, click, t.leads.limit(0))
+    expected = attribute_last_paid_click(t.sessions.unionByName(click), t.leads)
+    ok, why = same_rows(attribution_target(spark, state).collect(), expected.collect())
+    assert ok, why
+
+
 def test_merged_parts_hold_the_same_state(spark, sources, scratch):
     t = load_tables(spark, sources[1])
     batches = list(zip(range(N_BATCHES), split(t.sessions, 1), split(t.leads, 2),
