@@ -163,6 +163,16 @@ def test_a_batch_does_not_read_earlier_visits_again(spark, sources, scratch):
     assert ok, why
 
 
+def test_a_changed_visitor_keeps_the_row_that_was_replaced(spark, sources, scratch):
+    t = load_tables(spark, sources[2])
+    state, click = f"{scratch}/state", later_click(t.sessions)
+    apply_mart_batch(spark, state, 0, t.sessions, t.leads, t.vk_ads)
+    apply_mart_batch(spark, state, 1, click, t.leads.limit(0), t.vk_ads.limit(0))
+    changed = StateLog(spark, state, MART_TABLES).rows("target").where("_version = 1").collect()
+    before = r.attributed(t).where(F.col("visitor_id") == click.first().visitor_id).collect()
+    assert [row.replaced for row in changed] == before
+
+
 def test_merged_parts_hold_the_same_state(spark, sources, scratch):
     t = load_tables(spark, sources[1])
     batches = list(zip(range(N_BATCHES), split(t.sessions, 1), split(t.leads, 2),
