@@ -75,6 +75,10 @@ PLACE = [StructField("part", StringType()), StructField("table", StringType()),
 # Parts that may pile up before they are merged into one.
 MAX_PARTS = 24
 
+# Bytes of visits and leads from which a batch is matched with the state by hash instead of by
+# sorting both. Smaller batches are left to Spark, which can send them to all tasks.
+LARGE_BATCH = 32 * 1024 * 1024
+
 # Buckets of a new state. One bucket of all parts should fit a few tasks.
 BUCKETS = 16
 
@@ -139,6 +143,10 @@ class StateLog:
         return sorted({n for table in tables
                        for n in self._numbers(f"{self.root}/parts/{self.folder}/table={table}", "bucket=")})
 
+    def written(self, *tables: str) -> int:
+        """Bytes that the new part holds of these tables."""
+        return sum(fs.size(self.spark, f"{self.root}/parts/{self.folder}/table={table}") for table in tables)
+
     def commit(self, batch_id: int | None) -> None:
         """Make the new part count: as a batch, or without an id as the whole state."""
         kind = "base" if batch_id is None else f"batch={batch_id}"
@@ -201,22 +209,27 @@ def _advance_attribution(log: StateLog, sessions: DataFrame, leads: DataFrame, r
 
     A visitor's last target row holds the best visit so far, so earlier visits are not
     read again. Every later step joins or groups by the visitor, so the state is
-    shuffled once.
+    shuffled once. A large batch is matched by hash, with one row per visitor in
+    memory, so the state is not sorted.
     """
     known = F.col("visitor_id").isNotNull()
     new_visits = log.add("visits", latest_visit(paid_sessions(sessions, rules).where(known)))
     new_leads = log.add("leads", leads.where(known).select(*LEADS.fieldNames()).distinct())
     touched = new_visits.select("visitor_id").unionByName(new_leads.select("visitor_id")).distinct()
     buckets = log.touched("visits", "leads")
+    large = log.written("visits", "leads") >= LARGE_BATCH
+
+    def lookup(visitors: DataFrame) -> DataFrame:
+        return visitors.hint("shuffle_hash") if large else visitors
 
     def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "visitor_id", "left_semi")
+        return rows.join(lookup(touched), "visitor_id", "left_semi")
 
     row = F.struct(*ATTRIBUTION.fieldNames())
     last = of_touched(log.rows("target", buckets)).groupBy("visitor_id").agg(F.max_by(row, "_version").alias("replaced"))
     clicks = new_visits.select("visitor_id", visit_key().alias("_click"))
     best = F.least("_click", F.when(F.col("replaced").isNotNull(), visit_key("replaced.")))
-    visits = touched.join(last, "visitor_id", "left").join(clicks, "visitor_id", "left").select(
+    visits = touched.join(lookup(last), "visitor_id", "left").join(lookup(clicks), "visitor_id", "left").select(
         "visitor_id", "replaced", best.alias("_visit")).where("_visit is not null")
     pool = of_touched(log.rows("leads", buckets).unionByName(new_leads)).select(
         F.col("visitor_id").alias("_lead_visitor"), lead_key().alias("_lead"))

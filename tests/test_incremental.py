@@ -12,6 +12,7 @@ from clickmart.operators.attribution import attribute_last_paid_click
 from clickmart.plans import reports as r
 from clickmart.sources.readers import load_tables
 from clickmart.streaming import continuous as stream
+from clickmart.streaming import incremental
 from clickmart.streaming.incremental import (
     ATTRIBUTION_TABLES, MART_TABLES, StateLog, _advance_attribution, apply_attribution_batch, apply_mart_batch,
     attribution_target, mart_target, merge_attribution_batches, merge_parts, unused_folders, upsert_mart_batches,
@@ -163,6 +164,25 @@ def test_a_batch_does_not_read_earlier_visits_again(spark, sources, scratch):
     assert ok, why
 
 
+def test_a_large_batch_is_matched_without_sorting_the_state(spark, sources, scratch, monkeypatch):
+    t = load_tables(spark, sources[2])
+    plans, add = [], StateLog.add
+
+    def noted(log, table, rows):
+        if table == "target":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return add(log, table, rows)
+
+    monkeypatch.setattr(StateLog, "add", noted)
+    monkeypatch.setattr(incremental, "LARGE_BATCH", 0)
+    batches = list(zip(range(N_BATCHES), split(t.sessions, 7), split(t.leads, 11)))
+    got = merge_attribution_batches(spark, batches, f"{scratch}/state")
+    assert len(plans) == N_BATCHES
+    assert all(re.search(r"ShuffledHashJoin .*LeftSemi, BuildRight", plan) for plan in plans[1:])
+    ok, why = same_rows(got.collect(), r.attributed(t).collect())
+    assert ok, why
+
+
 def test_a_changed_visitor_keeps_the_row_that_was_replaced(spark, sources, scratch):
     t = load_tables(spark, sources[2])
     state, click = f"{scratch}/state", later_click(t.sessions)
