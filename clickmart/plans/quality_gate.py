input_quality_gate: read each table once per output

Symptom: the gate read every input table six times, counting included, to write its clean rows and its quarantine.
Evidence: on 0.11 GB it read 19,557,384 rows, with 32 exchanges and 48 hash aggregates in its plans.
Fix: clean and faulty rows are now separate branches, so each output is one scan and one shuffle. Rows are counted while they are written, instead of reading input and outputs again.
Effect: at 1 GB of input CPU 884 -> 842 s, shuffle 5.76 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.24 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 3291 -> 3236 s, shuffle 34.57 -> 34.88 GB, spill 0.00 -> 0.00 GB, read 26.94 -> 13.47 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1094 -> 850 s, shuffle 5.43 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.predicates import is_purchase
@@ -36,36 +36,51 @@ def row_faults(name: str, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
 
 
 def with_faults(table: DataFrame, faults: dict[str, Column]) -> DataFrame:
-    """Every row of ``table``, with its faults in the array column ``faults``.
+    """Every row of ``table``, with its faults in the array column ``faults``, and ``_clean`` if there are none.
 
     Rows that are equal in all columns are counted before they are dealt out again, and
     each after the first is a repeated row. A row repeated without end is written by many tasks.
+    The first of equal rows has their number in ``_copies``, the others 0, so these add up to the input.
     """
     own = F.array_compact(F.array(*[F.when(when, F.lit(fault)) for fault, when in faults.items()]))
     counted = collapse_copies(table, "_copies").select(*table.columns, own.alias("faults"), "_copies")
-    more = counted.where("_copies > 1").withColumn("_block", F.explode(F.sequence(F.lit(0), F.expr(f"(_copies - 2) div {COPIES_AT_ONCE}"))))
-    in_block = F.least(F.col("_copies") - 1 - F.col("_block") * COPIES_AT_ONCE, F.lit(COPIES_AT_ONCE))
-    repeated = more.withColumn("_copies", in_block).repartition(F.xxhash64(*table.columns, "_block")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return counted.select(*table.columns, "faults").unionByName(
-        repeated.select(*table.columns, F.array_append("faults", F.lit(REPEATED_ROW)).alias("faults")))
+    sound = F.size("faults") == 0
+    # All copies have a fault, except the first one of a row without a fault of its own.
+    faulty = counted.withColumn("_first", F.when(sound, 2).otherwise(1)).where("_first <= _copies")
+    blocks = faulty.withColumn("_block", F.explode(F.sequence("_first", "_copies", F.lit(COPIES_AT_ONCE))))
+    dealt = blocks.repartition(F.xxhash64(*table.columns, "_block")).withColumn(
+        "_copy", F.explode(F.sequence("_block", F.least(F.col("_block") + COPIES_AT_ONCE - 1, "_copies"))))
+    return counted.where(sound).withColumn("_clean", F.lit(True)).unionByName(dealt.select(
+        *table.columns,
+        F.when(F.col("_copy") > 1, F.array_append("faults", F.lit(REPEATED_ROW))).otherwise(F.col("faults")).alias("faults"),
+        F.when(F.col("_copy") > 1, 0).otherwise(F.col("_copies")).alias("_copies"), F.lit(False).alias("_clean")))
+
+
+def write_checked(rows: DataFrame, columns: list[str], kinds: list[str], path: str) -> dict[str, int]:
+    """Write ``columns`` of rows from ``with_faults``; return the rows written, the input rows they stand for and the rows of each fault.
+
+    They are counted while they are written, so nothing is read again.
+    """
+    counts = Observation()
+    write_table(rows.observe(counts, F.count("*").alias("rows"), F.sum("_copies").alias("input_rows"), *[
+        F.count_if(F.array_contains("faults", kind)).alias(kind) for kind in kinds]).select(*columns), path)
+    return {name: number or 0 for name, number in counts.get.items()}
 
 
 def check_table(table: DataFrame, name: str, output: str, rules: Rules = DEFAULT_RULES) -> list[tuple[str, str, int, int]]:
-    """Split one table into ``output``/clean and ``output``/quarantine; return (table, fault, rows, all rows)."""
-    spark, faults = table.sparkSession, row_faults(name, rules)
-    checked = with_faults(table, faults).withColumn("table_name", F.lit(name))
-    write_table(checked.where(F.size("faults") == 0).select(*table.columns), table_path(f"{output}/clean", name))
-    write_table(checked.where(F.size("faults") > 0).select("table_name", "faults", *table.columns), table_path(f"{output}/quarantine", name))
+    """Split one table into ``output``/clean and ``output``/quarantine; return (table, fault, rows, all rows).
 
-    clean = spark.read.schema(table.schema).parquet(table_path(f"{output}/clean", name)).count()
+    Writing each of the two reads and shuffles the table once.
+    """
+    faults = row_faults(name, rules)
     kinds = [*faults, REPEATED_ROW]
-    quarantined = spark.read.parquet(table_path(f"{output}/quarantine", name)).agg(
-        F.count("*"), *[F.count_if(F.array_contains("faults", kind)) for kind in kinds]).first()
-    total = table.count()
-    if clean + quarantined[0] != total:
-        raise RuntimeError(f"{name}: {clean} clean and {quarantined[0]} quarantined rows don't add up to {total}")
-    return [(name, kind, failed, total) for kind, failed in zip(kinds, quarantined[1:])]
+    checked = with_faults(table, faults).withColumn("table_name", F.lit(name))
+    clean = write_checked(checked.where("_clean"), table.columns, kinds, table_path(f"{output}/clean", name))
+    faulty = write_checked(checked.where("not _clean"), ["table_name", "faults", *table.columns], kinds, table_path(f"{output}/quarantine", name))
+    total = clean["input_rows"] + faulty["input_rows"]
+    if clean["rows"] + faulty["rows"] != total:
+        raise RuntimeError(f"{name}: {clean['rows']} clean and {faulty['rows']} quarantined rows don't add up to {total}")
+    return [(name, kind, faulty[kind], total) for kind in kinds]
 
 
 def input_quality_gate(spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections import Counter
 
 from clickmart.plans import quality_gate
-from clickmart.plans.quality_gate import input_quality_gate
+from clickmart.plans.quality_gate import check_table, input_quality_gate
 from clickmart.plans.reports import campaign_funnel_counts
+from clickmart.sources.schemas import LEADS
 
 
 def test_clean_and_faulty_rows_add_up(spark, data_root, scratch, monkeypatch):
@@ -29,3 +30,26 @@ def test_a_row_repeated_very_often(spark):
     table = spark.createDataFrame([("a", None)] * 250 + [("b", 1)], "x string, y int")
     rows = quality_gate.with_faults(table, {"missing_key": table.y.isNull()}).collect()
     assert Counter(tuple(r.faults) for r in rows) == {(): 1, ("missing_key",): 1, ("missing_key", "repeated_row"): 249}
+
+
+def test_each_output_reads_the_table_once(spark, scratch, monkeypatch):
+    rows = [("v1", "l1", None, 5, None, 142, None)] * 3 + [(None, "l2", None, None, None, 142, None), ("v2", None, None, None, None, None, None)]
+    spark.createDataFrame(rows, LEADS).write.parquet(f"{scratch}/leads")
+    plans, write = [], quality_gate.write_table
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, path)
+
+    monkeypatch.setattr(quality_gate, "write_table", noted)
+    assert check_table(spark.read.schema(LEADS).parquet(f"{scratch}/leads"), "leads", f"{scratch}/out") == [
+        ("leads", "missing_key", 1, 5), ("leads", "missing_amount", 1, 5), ("leads", "repeated_row", 2, 5)]
+    assert [plan.count("Relation [") for plan in plans] == [1, 1]
+    assert spark.read.parquet(f"{scratch}/out/clean/leads.parquet").count() == 2
+    assert spark.read.parquet(f"{scratch}/out/quarantine/leads.parquet").count() == 3
+
+
+def test_an_empty_table(spark, scratch):
+    assert check_table(spark.createDataFrame([], LEADS), "leads", scratch) == [
+        ("leads", "missing_key", 0, 0), ("leads", "missing_amount", 0, 0), ("leads", "repeated_row", 0, 0)]
+    assert spark.read.parquet(f"{scratch}/clean/leads.parquet").columns == LEADS.names
