@@ -215,7 +215,8 @@ def _advance_attribution(log: StateLog, sessions: DataFrame, leads: DataFrame, r
     known = F.col("visitor_id").isNotNull()
     new_visits = log.add("visits", latest_visit(paid_sessions(sessions, rules).where(known)))
     new_leads = log.add("leads", leads.where(known).select(*LEADS.fieldNames()).distinct())
-    touched = new_visits.select("visitor_id").unionByName(new_leads.select("visitor_id")).distinct()
+    # Some joins below add this filter by themselves; with it here, all of them use one shuffle of the visitors.
+    touched = new_visits.select("visitor_id").unionByName(new_leads.select("visitor_id")).where(known).distinct()
     buckets = log.touched("visits", "leads")
     large = log.written("visits", "leads") >= LARGE_BATCH
 

@@ -183,6 +183,25 @@ def test_a_large_batch_is_matched_without_sorting_the_state(spark, sources, scra
     assert ok, why
 
 
+def test_the_visitors_of_a_batch_are_gathered_once(spark, sources, scratch, monkeypatch):
+    t = load_tables(spark, sources[2])
+    plans, add = [], StateLog.add
+
+    def noted(log, table, rows):
+        if table == "target":
+            rows.collect()  # only a plan that has run shows what it used again
+            plans.append(rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0])
+        return add(log, table, rows)
+
+    monkeypatch.setattr(StateLog, "add", noted)
+    batches = list(zip(range(N_BATCHES), split(t.sessions, 7), split(t.leads, 11)))
+    got = merge_attribution_batches(spark, batches, f"{scratch}/state")
+    ids = r"FileScan parquet \[visitor_id#\d+L?(,part#\d+,table#\d+,bucket#\d+)?\]"
+    assert [len(re.findall(ids, plan)) for plan in plans[1:]] == [2] * (N_BATCHES - 1)  # new visits and new leads
+    ok, why = same_rows(got.collect(), r.attributed(t).collect())
+    assert ok, why
+
+
 def test_a_changed_visitor_keeps_the_row_that_was_replaced(spark, sources, scratch):
     t = load_tables(spark, sources[2])
     state, click = f"{scratch}/state", later_click(t.sessions)
